@@ -83,9 +83,10 @@ def wide_view(spark: SparkSession, folder: str,
     return star_join(load_tables(spark, folder), RETAIL_STAR, columns)
 
 
-# The wide view as SQL over tables registered under their source names, used
-# by the tests as an independent statement of what the view returns.
-WIDE_VIEW_SQL = """
+# The wide view in SQL, over tables named by the placeholders.  Stored views
+# in the warehouse are defined from it; the tests also run it, with plain
+# source names, in an independent engine as a statement of what the view is.
+WIDE_VIEW_TEMPLATE = """
 SELECT
   f.fact_id, f.customer_key,
   d.full_date, d.day_of_week, d.week, d.month, d.year,
@@ -98,17 +99,25 @@ SELECT
   f.quantity, f.revenue, f.spend_per_txn, f.views_before_purchase,
   f.discount_amount, f.visits, f.membership_txn_count,
   f.demo_customer_count, f.return_rate
-FROM fact_purchases f
-LEFT JOIN dim_date d ON f.date_key = d.date_key
-LEFT JOIN dim_location l ON f.location_key = l.location_key
-LEFT JOIN dim_customer c ON f.customer_key = c.customer_key
-LEFT JOIN dim_product p ON f.product_key = p.product_key
-LEFT JOIN dim_discount dc ON f.discount_key = dc.discount_key
-LEFT JOIN dim_socio s ON f.socio_key = s.socio_key
-LEFT JOIN dim_demo dm ON f.demo_key = dm.demo_key
+FROM {fact_purchases} f
+LEFT JOIN {dim_date} d ON f.date_key = d.date_key
+LEFT JOIN {dim_location} l ON f.location_key = l.location_key
+LEFT JOIN {dim_customer} c ON f.customer_key = c.customer_key
+LEFT JOIN {dim_product} p ON f.product_key = p.product_key
+LEFT JOIN {dim_discount} dc ON f.discount_key = dc.discount_key
+LEFT JOIN {dim_socio} s ON f.socio_key = s.socio_key
+LEFT JOIN {dim_demo} dm ON f.demo_key = dm.demo_key
 """
 
 
+def wide_view_sql(qualify=lambda name: name) -> str:
+    """The wide view's SELECT with each table name passed through ``qualify``."""
+    return WIDE_VIEW_TEMPLATE.format(**{t: qualify(t) for t in SOURCE_TABLES})
+
+
+WIDE_VIEW_SQL = wide_view_sql()
+
+
 def with_wide(select_sql: str) -> str:
     """Prefix a query over ``w`` with the wide view as a named subquery."""
     return f"WITH w AS ({WIDE_VIEW_SQL})\n{select_sql.strip()}\n"
