@@ -7,7 +7,9 @@
 * :func:`entity_count` and :func:`entity_share` - distinct customers and the
   share of them per attribute value.
 
-Every row of the input counts with its multiplicity.  A NULL grouping value
+Every row of the input counts with its multiplicity; with ``weight`` (an
+integer column, as :func:`starkit.operators.star.star_join` produces in
+``weight`` mode) a row counts as that many identical rows.  A NULL grouping value
 is a group of its own.  Grouped outputs that carry an order are sorted
 ascending with NULLs last (Spark compares strings by code point).
 """
@@ -19,8 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starkit.functions.measures import (conversion_pct, exact_mean, percent_of,
-                                        revenue_per_row)
+from starkit.functions.measures import (conversion_pct, exact_mean, percent_of, ratio_of,
+                                        revenue_per_row, row_count, value_count, weighted_sum)
 
 Cols = str | Sequence[str] | None
 
@@ -43,57 +45,86 @@ def _aggregate(df: DataFrame, by: Cols, *exprs: Column) -> DataFrame:
 
 
 def average(df: DataFrame, value: str = "spend_per_txn", by: Cols = None,
-            name: str = "avg_spend", order: bool = False) -> DataFrame:
+            name: str = "avg_spend", order: bool = False,
+            weight: str | None = None) -> DataFrame:
     """Exact mean of the non-null ``value``s per group (one row when
     ungrouped, also for empty input)."""
-    out = _aggregate(df, by, exact_mean(value).alias(name))
+    out = _aggregate(df, by, exact_mean(value, weight).alias(name))
     return ordered(out, by) if order else out
 
 
 def conversion_rate(df: DataFrame, visits: str = "visits", by: Cols = None,
-                    name: str = "conversion_pct", order: bool = False) -> DataFrame:
+                    name: str = "conversion_pct", order: bool = False,
+                    weight: str | None = None) -> DataFrame:
     """100 x rows / sum of visits per group; NULL for a zero or NULL total."""
-    out = _aggregate(df, by, conversion_pct(visits).alias(name))
+    out = _aggregate(df, by, conversion_pct(visits, weight).alias(name))
     return ordered(out, by) if order else out
 
 
 def revenue_per_txn(df: DataFrame, revenue: str = "revenue", by: Cols = None,
-                    name: str = "revenue_per_txn", order: bool = False) -> DataFrame:
+                    name: str = "revenue_per_txn", order: bool = False,
+                    weight: str | None = None) -> DataFrame:
     """Exact revenue total / rows per group; rows without revenue still count."""
-    out = _aggregate(df, by, revenue_per_row(revenue).alias(name))
+    out = _aggregate(df, by, revenue_per_row(revenue, weight).alias(name))
     return ordered(out, by) if order else out
 
 
 def kpi_breakdown(df: DataFrame, by: Cols, spend: str = "spend_per_txn",
-                  visits: str = "visits", revenue: str = "revenue") -> DataFrame:
+                  visits: str = "visits", revenue: str = "revenue",
+                  weight: str | None = None) -> DataFrame:
     """Rows, average spend, conversion and revenue per transaction for each
     distinct ``by`` tuple, in a single aggregation."""
     return _aggregate(
         df, by,
-        F.count(F.lit(1)).alias("rows"),
-        exact_mean(spend).alias("avg_spend"),
-        conversion_pct(visits).alias("conversion_pct"),
-        revenue_per_row(revenue).alias("revenue_per_txn"))
+        row_count(weight).alias("rows"),
+        exact_mean(spend, weight).alias("avg_spend"),
+        conversion_pct(visits, weight).alias("conversion_pct"),
+        revenue_per_row(revenue, weight).alias("revenue_per_txn"))
+
+
+def partial_measures(df: DataFrame, by: Sequence[str], spend: str = "spend_per_txn",
+                     visits: str = "visits", revenue: str | None = None,
+                     weight: str | None = None) -> DataFrame:
+    """Decomposable partial aggregates per ``by`` tuple: rows, exact spend
+    sum and count, visit sum (and revenue sum).  Coarser groupings are
+    exact roll-ups of these."""
+    exprs = [row_count(weight).alias("rows"),
+             weighted_sum(spend, weight).alias("spend_sum"),
+             value_count(spend, weight).alias("spend_count"),
+             weighted_sum(visits, weight).alias("visits_sum")]
+    if revenue is not None:
+        exprs.append(weighted_sum(revenue, weight).alias("revenue_sum"))
+    return df.groupBy(*by).agg(*exprs)
+
+
+def rolled_measures(with_revenue: bool = False) -> list[Column]:
+    """KPIs of a group of partial-measure rows (see :func:`partial_measures`),
+    with the same arithmetic as the direct aggregates."""
+    exprs = [F.sum("rows").cast("long").alias("rows"),
+             ratio_of(F.sum("spend_sum"), F.sum("spend_count")).alias("avg_spend"),
+             ratio_of(F.sum("rows"), F.sum("visits_sum"), 100.0).alias("conversion_pct")]
+    if with_revenue:
+        exprs.append(ratio_of(F.sum("revenue_sum"), F.sum("rows")).alias("revenue_per_txn"))
+    return exprs
 
 
 def kpi_cube(df: DataFrame, dims: Sequence[str], spend: str = "spend_per_txn",
-             visits: str = "visits") -> DataFrame:
+             visits: str = "visits", weight: str | None = None) -> DataFrame:
     """Spend and conversion for every subset of ``dims`` (an OLAP cube).
 
     ``rolled_up`` adds 2**i when ``dims[i]`` is rolled up, which tells a
-    subtotal from a genuine NULL group.  Spark expands each row once per
-    subset before the map-side partial aggregation, so the shuffle carries
-    only partial aggregates.
+    subtotal from a genuine NULL group.  The rows are first aggregated to
+    partial measures per full ``dims`` tuple (map-side combined), and the
+    cube expands only those few partial rows, not every input row.
     """
+    dims = list(dims)
     rolled: Column = F.lit(0)
     for i, c in enumerate(dims):
         rolled = rolled + F.grouping(c).cast("int") * F.lit(2 ** i)
-    return (df.cube(*dims)
-              .agg(rolled.cast("int").alias("rolled_up"),
-                   F.count(F.lit(1)).alias("rows"),
-                   exact_mean(spend).alias("avg_spend"),
-                   conversion_pct(visits).alias("conversion_pct"))
-              .select(*dims, "rolled_up", "rows", "avg_spend", "conversion_pct"))
+    fine = partial_measures(df, dims, spend, visits, weight=weight)
+    return (fine.cube(*dims)
+                .agg(rolled.cast("int").alias("rolled_up"), *rolled_measures())
+                .select(*dims, "rolled_up", "rows", "avg_spend", "conversion_pct"))
 
 
 def entity_count(df: DataFrame, key: str = "customer_key",

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starkit.functions.measures import (conversion_pct, exact_mean, percent_of,
-                                        two_decimal_text)
-from starkit.operators.kpis import ordered
+from starkit.functions.measures import percent_of, two_decimal_text
+from starkit.operators.kpis import ordered, partial_measures, rolled_measures
 
 MONTHS = list(range(1, 13))
 
@@ -59,69 +58,58 @@ def headline_text(named_values: Sequence[tuple[str, DataFrame, str]]) -> DataFra
     return out.select("kpi", "value", two_decimal_text("value").alias("text"))
 
 
-# Grouping sets of the eight-KPI report, by the KPIs that read them.
-_REPORT_SETS = {
-    "overall": [],
-    "discount": ["discount_used"],
-    "status": ["customer_status"],
-    "month": ["year", "month"],
-}
+REPORT_GRAIN = ("discount_used", "customer_status", "year", "month")
 
 
 def kpi_report(wide: DataFrame, key: str = "customer_key", share_by: str = "education",
-               spend: str = "spend_per_txn", visits: str = "visits") -> DataFrame:
+               spend: str = "spend_per_txn", visits: str = "visits",
+               weight: str | None = None, distinct_rows: DataFrame | None = None) -> DataFrame:
     """The eight KPI results as one long table (kpi, label, year, month, value).
 
-    Spend and conversion for all their groupings come from one aggregation
-    over grouping sets, so the wide rows are read and shuffled once for all
-    six of them; the customer count and the customer share come from the
-    distinct (customer, education) tuples.
+    Spend and conversion are aggregated once to partial measures per
+    (discount use, status, year, month), combined map-side; the six spend
+    and conversion results are roll-ups of those few rows over grouping
+    sets.  The customer count and share come from the distinct (customer,
+    ``share_by``) tuples of ``distinct_rows`` (default: ``wide``).
     """
-    cols = ["discount_used", "customer_status", "year", "month"]
-    sets = [[F.col(c) for c in s] for s in _REPORT_SETS.values()]
-    grouped = wide.groupingSets(sets, *cols).agg(
-        F.grouping_id(*cols).alias("_gid"),
-        exact_mean(spend).alias("avg_spend"),
-        conversion_pct(visits).alias("conversion_pct"))
+    grain = list(REPORT_GRAIN)
+    fine = partial_measures(wide, grain, spend, visits, weight=weight)
+    sets = [[], ["discount_used"], ["customer_status"], ["year", "month"]]
+    grouped = fine.groupingSets([[F.col(c) for c in g] for g in sets], *grain).agg(
+        F.grouping_id(*grain).alias("_gid"), *rolled_measures())
 
     def gid(members: list[str]) -> int:
-        bits = 0
-        for i, c in enumerate(cols):
-            if c not in members:
-                bits |= 1 << (len(cols) - 1 - i)
-        return bits
-
-    def rows(kpi: str, members: list[str], value: str, label: Column | None = None,
-             dated: bool = False) -> DataFrame:
-        lab = label if label is not None else F.lit(None).cast("string")
-        yr = F.col("year") if dated else F.lit(None).cast("int")
-        mo = F.col("month") if dated else F.lit(None).cast("int")
+        return sum(1 << (len(grain) - 1 - i) for i, c in enumerate(grain) if c not in members)
+
+    none_s, none_i = F.lit(None).cast("string"), F.lit(None).cast("int")
+
+    def rows(kpi: str, members: list[str], value: str) -> DataFrame:
+        dated = members == ["year", "month"]
+        label = F.col(members[0]).cast("string") if members and not dated else none_s
         return grouped.where(F.col("_gid") == gid(members)).select(
-            F.lit(kpi).alias("kpi"), lab.cast("string").alias("label"),
-            yr.alias("year"), mo.alias("month"), F.col(value).cast("double").alias("value"))
+            F.lit(kpi).alias("kpi"), label.alias("label"),
+            (F.col("year") if dated else none_i).alias("year"),
+            (F.col("month") if dated else none_i).alias("month"),
+            F.col(value).cast("double").alias("value"))
 
-    tuples = wide.select(key, share_by).distinct()
+    source = wide if distinct_rows is None else distinct_rows
+    tuples = source.select(key, share_by).distinct()
     customers = tuples.agg(F.count_distinct(F.col(key)).alias("n"))
     shares = (tuples.groupBy(share_by).agg(F.count(F.lit(1)).alias("_tuples"))
                     .select(F.lit(f"customer_share_by_{share_by}").alias("kpi"),
                             F.col(share_by).cast("string").alias("label"),
-                            F.lit(None).cast("int").alias("year"),
-                            F.lit(None).cast("int").alias("month"),
+                            none_i.alias("year"), none_i.alias("month"),
                             percent_of("_tuples", customers.scalar()).alias("value")))
-    count_row = customers.select(F.lit("customer_count").alias("kpi"),
-                                 F.lit(None).cast("string").alias("label"),
-                                 F.lit(None).cast("int").alias("year"),
-                                 F.lit(None).cast("int").alias("month"),
+    count_row = customers.select(F.lit("customer_count").alias("kpi"), none_s.alias("label"),
+                                 none_i.alias("year"), none_i.alias("month"),
                                  F.col("n").cast("double").alias("value"))
     parts = [
         rows("avg_spend_overall", [], "avg_spend"),
-        rows("avg_spend_by_discount", ["discount_used"], "avg_spend", F.col("discount_used")),
-        rows("avg_spend_by_customer_status", ["customer_status"], "avg_spend",
-             F.col("customer_status")),
+        rows("avg_spend_by_discount", ["discount_used"], "avg_spend"),
+        rows("avg_spend_by_customer_status", ["customer_status"], "avg_spend"),
         rows("conversion_overall", [], "conversion_pct"),
-        rows("conversion_by_discount", ["discount_used"], "conversion_pct",
-             F.col("discount_used")),
-        rows("conversion_by_month", ["year", "month"], "conversion_pct", dated=True),
+        rows("conversion_by_discount", ["discount_used"], "conversion_pct"),
+        rows("conversion_by_month", ["year", "month"], "conversion_pct"),
         count_row,
         shares,
     ]

@@ -83,23 +83,61 @@ def attach(fact: DataFrame, dim: DataFrame, dimension: Dimension,
         *[fact[c] for c in fact.columns], *[side[c] for c in cols])
 
 
+MULTIPLICITY_MODES = ("fan_out", "weight", "ignore")
+WEIGHT = "_weight"
+
+
 def star_join(tables: Mapping[str, DataFrame], schema: StarSchema,
               columns: Iterable[str] | None = None,
+              multiplicity: str = "fan_out",
               max_broadcast_rows: int = DEFAULT_MAX_ROWS,
               max_broadcast_bytes: int = DEFAULT_MAX_BYTES) -> DataFrame:
     """The wide view: the fact left-joined to its dimensions, projected to
-    ``columns`` (default: all wide columns, in order)."""
+    ``columns`` (default: all wide columns, in order).
+
+    Dimensions that provide a requested column are joined whole, so their
+    repeated keys multiply rows as in the full view.  A dimension none of
+    whose columns is requested is handled by ``multiplicity``:
+
+    * ``fan_out`` - joined on its key alone, reproducing the view's rows;
+    * ``weight`` - only its keys stored more than once are joined, as
+      (key, copies), and the output gets an integer ``_weight`` column, the
+      number of view rows each output row stands for.  The (key, copies)
+      side holds just the repeated keys, so it stays small enough to
+      broadcast long after the dimension itself has outgrown that;
+    * ``ignore`` - left out, for consumers that count distinct values and
+      are unaffected by repeated rows.
+
+    Unique-key dimensions without requested columns are always left out.
+    """
+    if multiplicity not in MULTIPLICITY_MODES:
+        raise ValueError(f"multiplicity must be one of {MULTIPLICITY_MODES}")
     wanted = list(schema.wide_columns if columns is None else columns)
     unknown = [c for c in wanted if c not in schema.wide_columns]
     if unknown:
         raise ValueError(f"not wide-view columns: {unknown}")
     out = tables[schema.fact]
-    for dimension in schema.dimensions:
+    weight = None
+    for i, dimension in enumerate(schema.dimensions):
         needed = [c for c in dimension.columns if c in wanted]
-        if not needed and dimension.unique_key:
+        if not needed and (dimension.unique_key or multiplicity == "ignore"):
+            continue
+        dim = tables[dimension.name]
+        if not needed and multiplicity == "weight":
+            copies = f"_copies_{i}"
+            side = (dim.where(F.col(dimension.key).isNotNull())
+                       .groupBy(F.col(dimension.key).alias(dimension.fact_key))
+                       .agg(F.count(F.lit(1)).alias(copies))
+                       .where(F.col(copies) > 1))
+            side = broadcast_if_small(side, max_broadcast_rows, max_broadcast_bytes)
+            out = out.join(side, on=dimension.fact_key, how="left")
+            factor = F.coalesce(F.col(copies), F.lit(1)).cast("long")
+            weight = factor if weight is None else weight * factor
             continue
-        side = tables[dimension.name].select(
-            F.col(dimension.key).alias(dimension.fact_key), *needed)
+        side = dim.select(F.col(dimension.key).alias(dimension.fact_key), *needed)
         side = broadcast_if_small(side, max_broadcast_rows, max_broadcast_bytes)
         out = out.join(side, on=dimension.fact_key, how="left")
+    if multiplicity == "weight":
+        return out.select(*wanted, (weight if weight is not None else F.lit(1).cast("long"))
+                          .alias(WEIGHT))
     return out.select(*wanted)

@@ -1,8 +1,11 @@
 """KPI jobs over the retail wide view, each a function of (spark, folder).
 
-Each job asks the star join only for the columns it reads, so unused
-unique-key dimensions are not joined and the Parquet scans read only those
-columns.  Beside each job is its statement in SQL over tables registered
+Each job asks the star join only for the columns it reads, so the Parquet
+scans read only those columns and unused unique-key dimensions are not
+joined.  Sums and counts use weighted wide rows: a customer or product key
+stored k times makes its fact rows count k times without joining the whole
+dimension.  Distinct counts skip dimensions they do not read, since repeated
+rows cannot change them.  Beside each job is its statement in SQL over tables registered
 under their source names; the tests run that SQL in an independent engine
 and compare.
 """
@@ -13,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starkit.operators import kpis
-from starkit.plans.retail import wide_view, with_wide
+from starkit.plans.retail import WEIGHT, distinct_wide, weighted_wide, with_wide
 
 # SQL building blocks, written to give the same doubles as the DataFrame
 # expressions: exact sums, one cast to double, then the division.
@@ -46,11 +49,27 @@ ORDER BY {", ".join(f"{c} ASC NULLS LAST" for c in by)}
 """)
 
 
+def _avg(spark: SparkSession, folder: str, by: list[str], order: bool = False) -> DataFrame:
+    wide = weighted_wide(spark, folder, by + ["spend_per_txn"])
+    return kpis.average(wide, by=by, order=order, weight=WEIGHT)
+
+
+def _conversion(spark: SparkSession, folder: str, by: list[str],
+                order: bool = False) -> DataFrame:
+    wide = weighted_wide(spark, folder, by + ["visits"])
+    return kpis.conversion_rate(wide, by=by, order=order, weight=WEIGHT)
+
+
+def _revenue(spark: SparkSession, folder: str, by: list[str], order: bool = False) -> DataFrame:
+    wide = weighted_wide(spark, folder, by + ["revenue"])
+    return kpis.revenue_per_txn(wide, by=by, order=order, weight=WEIGHT)
+
+
 # ---------------------------------------------------------------- average spend
 
 def avg_spend_overall(spark: SparkSession, folder: str) -> DataFrame:
     """Mean of the stored per-row spend over all wide rows (one row)."""
-    return kpis.average(wide_view(spark, folder, ["spend_per_txn"]))
+    return _avg(spark, folder, [])
 
 
 AVG_SPEND_OVERALL_SQL = _grouped_sql(MEAN_SPEND_SQL, "avg_spend", [], False)
@@ -58,8 +77,7 @@ AVG_SPEND_OVERALL_SQL = _grouped_sql(MEAN_SPEND_SQL, "avg_spend", [], False)
 
 def avg_spend_by_discount(spark: SparkSession, folder: str) -> DataFrame:
     """Average spend per discount-use value; unmatched discounts form NULL."""
-    return kpis.average(wide_view(spark, folder, ["discount_used", "spend_per_txn"]),
-                        by="discount_used")
+    return _avg(spark, folder, ["discount_used"])
 
 
 AVG_SPEND_BY_DISCOUNT_SQL = _grouped_sql(MEAN_SPEND_SQL, "avg_spend", ["discount_used"], False)
@@ -67,8 +85,7 @@ AVG_SPEND_BY_DISCOUNT_SQL = _grouped_sql(MEAN_SPEND_SQL, "avg_spend", ["discount
 
 def avg_spend_by_customer_status(spark: SparkSession, folder: str) -> DataFrame:
     """Average spend of new against returning customers."""
-    return kpis.average(wide_view(spark, folder, ["customer_status", "spend_per_txn"]),
-                        by="customer_status")
+    return _avg(spark, folder, ["customer_status"])
 
 
 AVG_SPEND_BY_CUSTOMER_STATUS_SQL = _grouped_sql(
@@ -78,7 +95,7 @@ AVG_SPEND_BY_CUSTOMER_STATUS_SQL = _grouped_sql(
 def avg_spend_by_discount_and_status(spark: SparkSession, folder: str) -> DataFrame:
     """Average spend for each (discount use, customer status) combination."""
     by = ["discount_used", "customer_status"]
-    return kpis.average(wide_view(spark, folder, by + ["spend_per_txn"]), by=by)
+    return _avg(spark, folder, by)
 
 
 AVG_SPEND_BY_DISCOUNT_AND_STATUS_SQL = _grouped_sql(
@@ -87,7 +104,7 @@ AVG_SPEND_BY_DISCOUNT_AND_STATUS_SQL = _grouped_sql(
 
 def avg_spend_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Average spend per product category."""
-    return kpis.average(wide_view(spark, folder, ["category", "spend_per_txn"]), by="category")
+    return _avg(spark, folder, ["category"])
 
 
 AVG_SPEND_BY_CATEGORY_SQL = _grouped_sql(MEAN_SPEND_SQL, "avg_spend", ["category"], False)
@@ -96,7 +113,7 @@ AVG_SPEND_BY_CATEGORY_SQL = _grouped_sql(MEAN_SPEND_SQL, "avg_spend", ["category
 def avg_spend_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Average spend per calendar month, in time order."""
     by = ["year", "month"]
-    return kpis.average(wide_view(spark, folder, by + ["spend_per_txn"]), by=by, order=True)
+    return _avg(spark, folder, by, order=True)
 
 
 AVG_SPEND_BY_MONTH_SQL = _grouped_sql(MEAN_SPEND_SQL, "avg_spend", ["year", "month"], True)
@@ -106,7 +123,7 @@ AVG_SPEND_BY_MONTH_SQL = _grouped_sql(MEAN_SPEND_SQL, "avg_spend", ["year", "mon
 
 def conversion_overall(spark: SparkSession, folder: str) -> DataFrame:
     """Purchases as a percentage of visits over all wide rows (one row)."""
-    return kpis.conversion_rate(wide_view(spark, folder, ["visits"]))
+    return _conversion(spark, folder, [])
 
 
 CONVERSION_OVERALL_SQL = _grouped_sql(CONVERSION_SQL, "conversion_pct", [], False)
@@ -114,8 +131,7 @@ CONVERSION_OVERALL_SQL = _grouped_sql(CONVERSION_SQL, "conversion_pct", [], Fals
 
 def conversion_by_discount(spark: SparkSession, folder: str) -> DataFrame:
     """Conversion rate per discount-use value."""
-    return kpis.conversion_rate(wide_view(spark, folder, ["discount_used", "visits"]),
-                                by="discount_used")
+    return _conversion(spark, folder, ["discount_used"])
 
 
 CONVERSION_BY_DISCOUNT_SQL = _grouped_sql(CONVERSION_SQL, "conversion_pct", ["discount_used"], False)
@@ -124,7 +140,7 @@ CONVERSION_BY_DISCOUNT_SQL = _grouped_sql(CONVERSION_SQL, "conversion_pct", ["di
 def conversion_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Conversion rate per calendar month, in time order; absent months stay absent."""
     by = ["year", "month"]
-    return kpis.conversion_rate(wide_view(spark, folder, by + ["visits"]), by=by, order=True)
+    return _conversion(spark, folder, by, order=True)
 
 
 CONVERSION_BY_MONTH_SQL = _grouped_sql(CONVERSION_SQL, "conversion_pct", ["year", "month"], True)
@@ -132,7 +148,7 @@ CONVERSION_BY_MONTH_SQL = _grouped_sql(CONVERSION_SQL, "conversion_pct", ["year"
 
 def conversion_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """Conversion rate per country of purchase."""
-    return kpis.conversion_rate(wide_view(spark, folder, ["country", "visits"]), by="country")
+    return _conversion(spark, folder, ["country"])
 
 
 CONVERSION_BY_COUNTRY_SQL = _grouped_sql(CONVERSION_SQL, "conversion_pct", ["country"], False)
@@ -140,8 +156,7 @@ CONVERSION_BY_COUNTRY_SQL = _grouped_sql(CONVERSION_SQL, "conversion_pct", ["cou
 
 def conversion_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
     """Conversion rate per ISO weekday (1 = Monday)."""
-    return kpis.conversion_rate(wide_view(spark, folder, ["day_of_week", "visits"]),
-                                by="day_of_week", order=True)
+    return _conversion(spark, folder, ["day_of_week"], order=True)
 
 
 CONVERSION_BY_WEEKDAY_SQL = _grouped_sql(CONVERSION_SQL, "conversion_pct", ["day_of_week"], True)
@@ -150,7 +165,7 @@ CONVERSION_BY_WEEKDAY_SQL = _grouped_sql(CONVERSION_SQL, "conversion_pct", ["day
 def conversion_by_discount_and_month(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly conversion trend, separately with and without a discount."""
     by = ["discount_used", "year", "month"]
-    return kpis.conversion_rate(wide_view(spark, folder, by + ["visits"]), by=by, order=True)
+    return _conversion(spark, folder, by, order=True)
 
 
 CONVERSION_BY_DISCOUNT_AND_MONTH_SQL = _grouped_sql(
@@ -165,7 +180,8 @@ def conversion_one_year(spark: SparkSession, folder: str, year: int = 2023) -> D
     an inner one.
     """
     monthly = kpis.conversion_rate(
-        wide_view(spark, folder, ["year", "month", "visits"]), by=["year", "month"])
+        weighted_wide(spark, folder, ["year", "month", "visits"]), by=["year", "month"],
+        weight=WEIGHT)
     return (monthly.where(F.col("year") == F.lit(year))
                    .select("month", "conversion_pct")
                    .orderBy(F.asc_nulls_last("month")))
@@ -182,7 +198,7 @@ SELECT month, conversion_pct FROM (
 
 def revenue_per_transaction(spark: SparkSession, folder: str) -> DataFrame:
     """Total revenue / number of wide rows (one row)."""
-    return kpis.revenue_per_txn(wide_view(spark, folder, ["revenue"]))
+    return _revenue(spark, folder, [])
 
 
 REVENUE_PER_TRANSACTION_SQL = _grouped_sql(REVENUE_PER_TXN_SQL, "revenue_per_txn", [], False)
@@ -190,8 +206,7 @@ REVENUE_PER_TRANSACTION_SQL = _grouped_sql(REVENUE_PER_TXN_SQL, "revenue_per_txn
 
 def revenue_per_transaction_by_discount(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue per transaction for each discount-use value."""
-    return kpis.revenue_per_txn(wide_view(spark, folder, ["discount_used", "revenue"]),
-                                by="discount_used")
+    return _revenue(spark, folder, ["discount_used"])
 
 
 REVENUE_PER_TRANSACTION_BY_DISCOUNT_SQL = _grouped_sql(
@@ -201,7 +216,7 @@ REVENUE_PER_TRANSACTION_BY_DISCOUNT_SQL = _grouped_sql(
 def revenue_per_transaction_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue per transaction per calendar month, in time order."""
     by = ["year", "month"]
-    return kpis.revenue_per_txn(wide_view(spark, folder, by + ["revenue"]), by=by, order=True)
+    return _revenue(spark, folder, by, order=True)
 
 
 REVENUE_PER_TRANSACTION_BY_MONTH_SQL = _grouped_sql(
@@ -216,8 +231,8 @@ BREAKDOWN_COLUMNS = ("year", "discount_used", "customer_status")
 def kpi_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, spend, conversion and revenue per (year, discount use, status)."""
     by = list(BREAKDOWN_COLUMNS)
-    wide = wide_view(spark, folder, by + ["spend_per_txn", "visits", "revenue"])
-    return kpis.kpi_breakdown(wide, by)
+    wide = weighted_wide(spark, folder, by + ["spend_per_txn", "visits", "revenue"])
+    return kpis.kpi_breakdown(wide, by, weight=WEIGHT)
 
 
 KPI_BREAKDOWN_SQL = with_wide(f"""
@@ -233,7 +248,8 @@ CUBE_COLUMNS = ("discount_used", "customer_status", "year")
 def kpi_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Spend and conversion over discount use, status and year, every subtotal."""
     dims = list(CUBE_COLUMNS)
-    return kpis.kpi_cube(wide_view(spark, folder, dims + ["spend_per_txn", "visits"]), dims)
+    return kpis.kpi_cube(weighted_wide(spark, folder, dims + ["spend_per_txn", "visits"]), dims,
+                         weight=WEIGHT)
 
 
 KPI_CUBE_SQL = with_wide(f"""
@@ -249,14 +265,14 @@ FROM w GROUP BY CUBE (discount_used, customer_status, year)
 
 def customer_count(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct non-NULL customer keys of the fact rows."""
-    return kpis.entity_count(wide_view(spark, folder, ["customer_key"]))
+    return kpis.entity_count(distinct_wide(spark, folder, ["customer_key"]))
 
 
 CUSTOMER_COUNT_SQL = with_wide("SELECT COUNT(DISTINCT customer_key) AS customers FROM w")
 
 
 def _share(spark: SparkSession, folder: str, by: list[str]) -> DataFrame:
-    return kpis.entity_share(wide_view(spark, folder, ["customer_key"] + by), by=by)
+    return kpis.entity_share(distinct_wide(spark, folder, ["customer_key"] + by), by=by)
 
 
 def customer_share_by_education(spark: SparkSession, folder: str) -> DataFrame:
@@ -330,7 +346,7 @@ FROM tuples GROUP BY age_group
 
 def distinct_customer_education_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """The distinct (customer, education) pairs the education share counts."""
-    return kpis.distinct_tuples(wide_view(spark, folder, ["customer_key", "education"]),
+    return kpis.distinct_tuples(distinct_wide(spark, folder, ["customer_key", "education"]),
                                 "customer_key", ["education"])
 
 
@@ -340,7 +356,7 @@ DISTINCT_CUSTOMER_EDUCATION_PAIRS_SQL = with_wide(
 
 def years_present(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct years of the wide view, NULL included when a row has no date."""
-    return wide_view(spark, folder, ["year"]).distinct()
+    return distinct_wide(spark, folder, ["year"]).distinct()
 
 
 YEARS_PRESENT_SQL = with_wide("SELECT DISTINCT year FROM w")
@@ -350,16 +366,16 @@ YEARS_PRESENT_SQL = with_wide("SELECT DISTINCT year FROM w")
 
 def approx_customer_count(spark: SparkSession, folder: str) -> DataFrame:
     """Sketch estimate of the distinct-customer count (about 1% error)."""
-    return kpis.approx_entity_count(wide_view(spark, folder, ["customer_key"]))
+    return kpis.approx_entity_count(distinct_wide(spark, folder, ["customer_key"]))
 
 
 def approx_customer_share_by_education(spark: SparkSession, folder: str) -> DataFrame:
     """Sketch estimate of the customer share per education level."""
     return kpis.approx_entity_share(
-        wide_view(spark, folder, ["customer_key", "education"]), by=["education"])
+        distinct_wide(spark, folder, ["customer_key", "education"]), by=["education"])
 
 
 def approx_customer_share_by_age(spark: SparkSession, folder: str) -> DataFrame:
     """Sketch estimate of the customer share per age group."""
     return kpis.approx_entity_share(
-        wide_view(spark, folder, ["customer_key", "age_group"]), by=["age_group"])
+        distinct_wide(spark, folder, ["customer_key", "age_group"]), by=["age_group"])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starkit.operators import reports
 from starkit.plans import kpi_queries as kq
-from starkit.plans.retail import wide_view, with_wide
+from starkit.plans.retail import WEIGHT, distinct_wide, weighted_wide, with_wide
 from starkit.plans.warehouse_jobs import refreshed_wide_view
 from starkit.warehouse import warehouse_for
 
@@ -17,6 +17,7 @@ MISSING_LABEL = "Unknown"
 
 REPORT_COLUMNS = ["discount_used", "customer_status", "year", "month", "customer_key",
                   "education", "spend_per_txn", "visits"]
+MEASURE_COLUMNS = ["discount_used", "customer_status", "year", "month", "spend_per_txn", "visits"]
 
 
 def report_spend_by_discount(spark: SparkSession, folder: str,
@@ -78,7 +79,9 @@ def headline_kpi_text(spark: SparkSession, folder: str) -> DataFrame:
 
 def kpi_report(spark: SparkSession, folder: str) -> DataFrame:
     """The eight KPI results over the source tables as one long table."""
-    return reports.kpi_report(wide_view(spark, folder, REPORT_COLUMNS))
+    measures = weighted_wide(spark, folder, MEASURE_COLUMNS)
+    tuples = distinct_wide(spark, folder, ["customer_key", "education"])
+    return reports.kpi_report(measures, weight=WEIGHT, distinct_rows=tuples)
 
 
 def kpi_report_run(spark: SparkSession, folder: str) -> DataFrame:

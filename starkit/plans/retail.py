@@ -9,11 +9,11 @@ repeated key multiplies the fact rows that carry it.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starkit.operators.star import Dimension, StarSchema, star_join
+from starkit.operators.star import WEIGHT, Dimension, StarSchema, star_join
 from starkit.sources.files import read_tables
 
 FACT_TABLE = "fact_purchases"
@@ -71,16 +71,29 @@ WIDE_VIEW_NAME = "fact_with_dim"
 SOURCE_TABLES = RETAIL_STAR.table_names
 
 
-def load_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """Lazy scans of the eight source tables in ``folder``."""
+def load_tables(spark: SparkSession, folder: str) -> Mapping[str, DataFrame]:
+    """The eight source tables in ``folder``, each opened on first use."""
     return read_tables(spark, folder, SOURCE_TABLES)
 
 
 def wide_view(spark: SparkSession, folder: str,
-              columns: Iterable[str] | None = None) -> DataFrame:
+              columns: Iterable[str] | None = None,
+              multiplicity: str = "fan_out") -> DataFrame:
     """The wide view over the source tables in ``folder``, limited to
-    ``columns`` so that unused unique-key dimensions are not joined."""
-    return star_join(load_tables(spark, folder), RETAIL_STAR, columns)
+    ``columns``; see :func:`starkit.operators.star.star_join` for how
+    dimensions without requested columns are handled."""
+    return star_join(load_tables(spark, folder), RETAIL_STAR, columns, multiplicity)
+
+
+def weighted_wide(spark: SparkSession, folder: str, columns: Iterable[str]) -> DataFrame:
+    """Wide rows for sums and counts: ``columns`` plus ``_weight``, the
+    number of view rows each row stands for."""
+    return wide_view(spark, folder, columns, "weight")
+
+
+def distinct_wide(spark: SparkSession, folder: str, columns: Iterable[str]) -> DataFrame:
+    """Wide rows for distinct counts, where repeated rows make no difference."""
+    return wide_view(spark, folder, columns, "ignore")
 
 
 # The wide view in SQL, over tables named by the placeholders.  Stored views
