@@ -16,11 +16,13 @@ ascending with NULLs last (Spark compares strings by code point).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starkit.operators.broadcast import DEFAULT_MAX_BYTES, DEFAULT_MAX_ROWS, measure_side
+from starkit.operators.star import WEIGHT, StarSchema, star_join
 from starkit.functions.measures import (conversion_pct, exact_mean, percent_of, ratio_of,
                                         revenue_per_row, row_count, value_count, weighted_sum)
 
@@ -117,14 +119,84 @@ def kpi_cube(df: DataFrame, dims: Sequence[str], spend: str = "spend_per_txn",
     partial measures per full ``dims`` tuple (map-side combined), and the
     cube expands only those few partial rows, not every input row.
     """
+    return cube_of_partials(partial_measures(df, list(dims), spend, visits, weight=weight), dims)
+
+
+def star_partials(tables: Mapping[str, DataFrame], schema: StarSchema, by: Cols,
+                  spend: str = "spend_per_txn", visits: str = "visits",
+                  revenue: str = "revenue",
+                  max_broadcast_rows: int = DEFAULT_MAX_ROWS,
+                  max_broadcast_bytes: int = DEFAULT_MAX_BYTES) -> DataFrame:
+    """Partial measures of the star's wide view per ``by`` tuple (see
+    :func:`partial_measures`), planned for a fact table far larger than
+    any dimension.
+
+    Dimensions whose needed columns are measured small are broadcast into
+    the fact scan.  A dimension that provides a ``by`` column but is too
+    big to broadcast is joined only after aggregation: the fact rows are
+    first reduced to partial measures per (its key, the other ``by``
+    columns), combined map-side, so a hot key (one customer with a third of
+    all purchases) leaves each map task as one row; only those partial rows
+    are shuffled to the join and summed up afterwards.  The measures are
+    sums and counts, so the result is exact, a repeated dimension key
+    multiplying its partials just as it multiplies rows.
+    """
+    cols = _names(by)
+    deferred = []
+    for d in schema.dimensions:
+        needed = [c for c in d.columns if c in cols]
+        if needed:
+            side = tables[d.name].select(d.key, *needed)
+            if not measure_side(side, max_broadcast_rows, max_broadcast_bytes).bounded:
+                deferred.append(d)
+    early = [c for c in cols if all(c not in d.columns for d in deferred)]
+    wide = star_join(tables, schema, early + [spend, visits, revenue], "weight",
+                     max_broadcast_rows, max_broadcast_bytes,
+                     deferred=[d.name for d in deferred])
+    if not deferred:
+        return partial_measures(wide, cols, spend, visits, revenue, weight=WEIGHT)
+    keys = [d.fact_key for d in deferred if d.fact_key not in early]
+    partial = partial_measures(wide, early + keys, spend, visits, revenue, weight=WEIGHT)
+    for d in deferred:
+        needed = [c for c in d.columns if c in cols]
+        side = tables[d.name].select(F.col(d.key).alias(d.fact_key), *needed)
+        partial = partial.join(side, on=d.fact_key, how="left")
+    return partial.groupBy(*cols).agg(*[F.sum(c).alias(c) for c in PARTIAL_COLUMNS])
+
+
+PARTIAL_COLUMNS = ("rows", "spend_sum", "spend_count", "visits_sum", "revenue_sum")
+
+
+def kpis_of_partials(partials: DataFrame, by: Cols) -> DataFrame:
+    """Rows, average spend, conversion and revenue per transaction from
+    partial measures already at the ``by`` grain."""
+    return partials.select(
+        *_names(by), F.col("rows").cast("long").alias("rows"),
+        ratio_of("spend_sum", "spend_count").alias("avg_spend"),
+        ratio_of("rows", "visits_sum", 100.0).alias("conversion_pct"),
+        ratio_of("revenue_sum", "rows").alias("revenue_per_txn"))
+
+
+def star_kpis(tables: Mapping[str, DataFrame], schema: StarSchema, by: Cols,
+              max_broadcast_rows: int = DEFAULT_MAX_ROWS,
+              max_broadcast_bytes: int = DEFAULT_MAX_BYTES) -> DataFrame:
+    """Rows, average spend, conversion and revenue per transaction of the
+    star's wide view per ``by`` tuple (one row when ``by`` is empty), via
+    :func:`star_partials`."""
+    partials = star_partials(tables, schema, by, max_broadcast_rows=max_broadcast_rows,
+                             max_broadcast_bytes=max_broadcast_bytes)
+    return kpis_of_partials(partials, by)
+
+
+def cube_of_partials(partials: DataFrame, dims: Sequence[str]) -> DataFrame:
+    """The cube of :func:`kpi_cube` from partial measures at the ``dims`` grain."""
     dims = list(dims)
     rolled: Column = F.lit(0)
     for i, c in enumerate(dims):
         rolled = rolled + F.grouping(c).cast("int") * F.lit(2 ** i)
-    fine = partial_measures(df, dims, spend, visits, weight=weight)
-    return (fine.cube(*dims)
-                .agg(rolled.cast("int").alias("rolled_up"), *rolled_measures())
-                .select(*dims, "rolled_up", "rows", "avg_spend", "conversion_pct"))
+    return (partials.cube(*dims)
+                    .agg(rolled.cast("int").alias("rolled_up"), *rolled_measures())
+                    .select(*dims, "rolled_up", "rows", "avg_spend", "conversion_pct"))
 
 
 def entity_count(df: DataFrame, key: str = "customer_key",

@@ -63,17 +63,21 @@ REPORT_GRAIN = ("discount_used", "customer_status", "year", "month")
 
 def kpi_report(wide: DataFrame, key: str = "customer_key", share_by: str = "education",
                spend: str = "spend_per_txn", visits: str = "visits",
-               weight: str | None = None, distinct_rows: DataFrame | None = None) -> DataFrame:
+               weight: str | None = None, distinct_rows: DataFrame | None = None,
+               partials: DataFrame | None = None) -> DataFrame:
     """The eight KPI results as one long table (kpi, label, year, month, value).
 
     Spend and conversion are aggregated once to partial measures per
     (discount use, status, year, month), combined map-side; the six spend
     and conversion results are roll-ups of those few rows over grouping
     sets.  The customer count and share come from the distinct (customer,
-    ``share_by``) tuples of ``distinct_rows`` (default: ``wide``).
+    ``share_by``) tuples of ``distinct_rows`` (default: ``wide``).  Partial
+    measures already at the report grain may be passed as ``partials``.
     """
     grain = list(REPORT_GRAIN)
-    fine = partial_measures(wide, grain, spend, visits, weight=weight)
+    if partials is None:
+        partials = partial_measures(wide, grain, spend, visits, weight=weight)
+    fine = partials
     sets = [[], ["discount_used"], ["customer_status"], ["year", "month"]]
     grouped = fine.groupingSets([[F.col(c) for c in g] for g in sets], *grain).agg(
         F.grouping_id(*grain).alias("_gid"), *rolled_measures())

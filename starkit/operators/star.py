@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starkit.operators.broadcast import (DEFAULT_MAX_BYTES, DEFAULT_MAX_ROWS,
-                                         broadcast_if_small)
+                                         broadcast_if_small, measure_side)
 
 
 @dataclass(frozen=True)
@@ -91,7 +91,8 @@ def star_join(tables: Mapping[str, DataFrame], schema: StarSchema,
               columns: Iterable[str] | None = None,
               multiplicity: str = "fan_out",
               max_broadcast_rows: int = DEFAULT_MAX_ROWS,
-              max_broadcast_bytes: int = DEFAULT_MAX_BYTES) -> DataFrame:
+              max_broadcast_bytes: int = DEFAULT_MAX_BYTES,
+              deferred: Iterable[str] = ()) -> DataFrame:
     """The wide view: the fact left-joined to its dimensions, projected to
     ``columns`` (default: all wide columns, in order).
 
@@ -100,15 +101,21 @@ def star_join(tables: Mapping[str, DataFrame], schema: StarSchema,
     whose columns is requested is handled by ``multiplicity``:
 
     * ``fan_out`` - joined on its key alone, reproducing the view's rows;
-    * ``weight`` - only its keys stored more than once are joined, as
-      (key, copies), and the output gets an integer ``_weight`` column, the
-      number of view rows each output row stands for.  The (key, copies)
-      side holds just the repeated keys, so it stays small enough to
-      broadcast long after the dimension itself has outgrown that;
+    * ``weight`` - the output gets an integer ``_weight`` column, the
+      number of view rows each output row stands for.  While the key column
+      is measured small it is broadcast and joined, repeating rows as the
+      view does (weight 1).  Beyond that only the keys stored more than
+      once are joined, as (key, copies), and multiply the weight; that side
+      holds just the repeated keys, so it stays small enough to broadcast
+      long after the dimension itself has outgrown that, and otherwise it
+      is shuffled like any large join side;
     * ``ignore`` - left out, for consumers that count distinct values and
       are unaffected by repeated rows.
 
     Unique-key dimensions without requested columns are always left out.
+    Dimensions named in ``deferred`` are not joined at all; their foreign
+    key is kept in the output instead, for a caller that joins them after
+    aggregating (see :func:`starkit.operators.kpis.star_kpis`).
     """
     if multiplicity not in MULTIPLICITY_MODES:
         raise ValueError(f"multiplicity must be one of {MULTIPLICITY_MODES}")
@@ -116,14 +123,25 @@ def star_join(tables: Mapping[str, DataFrame], schema: StarSchema,
     unknown = [c for c in wanted if c not in schema.wide_columns]
     if unknown:
         raise ValueError(f"not wide-view columns: {unknown}")
+    deferred = set(deferred)
     out = tables[schema.fact]
     weight = None
+    kept_keys = []
     for i, dimension in enumerate(schema.dimensions):
+        if dimension.name in deferred:
+            kept_keys.append(dimension.fact_key)
+            continue
         needed = [c for c in dimension.columns if c in wanted]
         if not needed and (dimension.unique_key or multiplicity == "ignore"):
             continue
         dim = tables[dimension.name]
         if not needed and multiplicity == "weight":
+            keys = dim.select(F.col(dimension.key).alias(dimension.fact_key))
+            if measure_side(keys, max_broadcast_rows, max_broadcast_bytes).bounded:
+                # The key column alone is small: joining it reproduces the
+                # repeated rows directly, with no aggregation stage.
+                out = out.join(F.broadcast(keys), on=dimension.fact_key, how="left")
+                continue
             copies = f"_copies_{i}"
             side = (dim.where(F.col(dimension.key).isNotNull())
                        .groupBy(F.col(dimension.key).alias(dimension.fact_key))
@@ -137,7 +155,8 @@ def star_join(tables: Mapping[str, DataFrame], schema: StarSchema,
         side = dim.select(F.col(dimension.key).alias(dimension.fact_key), *needed)
         side = broadcast_if_small(side, max_broadcast_rows, max_broadcast_bytes)
         out = out.join(side, on=dimension.fact_key, how="left")
+    keys = [k for k in kept_keys if k not in wanted]
     if multiplicity == "weight":
-        return out.select(*wanted, (weight if weight is not None else F.lit(1).cast("long"))
-                          .alias(WEIGHT))
-    return out.select(*wanted)
+        return out.select(*wanted, *keys,
+                          (weight if weight is not None else F.lit(1).cast("long")).alias(WEIGHT))
+    return out.select(*wanted, *keys)

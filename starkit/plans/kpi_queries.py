@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starkit.operators import kpis
-from starkit.plans.retail import WEIGHT, distinct_wide, weighted_wide, with_wide
+from starkit.plans.retail import RETAIL_STAR, distinct_wide, load_tables, with_wide
 
 # SQL building blocks, written to give the same doubles as the DataFrame
 # expressions: exact sums, one cast to double, then the division.
@@ -49,20 +49,23 @@ ORDER BY {", ".join(f"{c} ASC NULLS LAST" for c in by)}
 """)
 
 
+def _kpi(spark: SparkSession, folder: str, by: list[str], value: str,
+         order: bool) -> DataFrame:
+    out = kpis.star_kpis(load_tables(spark, folder), RETAIL_STAR, by).select(*by, value)
+    return kpis.ordered(out, by) if order else out
+
+
 def _avg(spark: SparkSession, folder: str, by: list[str], order: bool = False) -> DataFrame:
-    wide = weighted_wide(spark, folder, by + ["spend_per_txn"])
-    return kpis.average(wide, by=by, order=order, weight=WEIGHT)
+    return _kpi(spark, folder, by, "avg_spend", order)
 
 
 def _conversion(spark: SparkSession, folder: str, by: list[str],
                 order: bool = False) -> DataFrame:
-    wide = weighted_wide(spark, folder, by + ["visits"])
-    return kpis.conversion_rate(wide, by=by, order=order, weight=WEIGHT)
+    return _kpi(spark, folder, by, "conversion_pct", order)
 
 
 def _revenue(spark: SparkSession, folder: str, by: list[str], order: bool = False) -> DataFrame:
-    wide = weighted_wide(spark, folder, by + ["revenue"])
-    return kpis.revenue_per_txn(wide, by=by, order=order, weight=WEIGHT)
+    return _kpi(spark, folder, by, "revenue_per_txn", order)
 
 
 # ---------------------------------------------------------------- average spend
@@ -179,9 +182,7 @@ def conversion_one_year(spark: SparkSession, folder: str, year: int = 2023) -> D
     Catalyst pushes it below the join to the calendar and the join becomes
     an inner one.
     """
-    monthly = kpis.conversion_rate(
-        weighted_wide(spark, folder, ["year", "month", "visits"]), by=["year", "month"],
-        weight=WEIGHT)
+    monthly = _conversion(spark, folder, ["year", "month"])
     return (monthly.where(F.col("year") == F.lit(year))
                    .select("month", "conversion_pct")
                    .orderBy(F.asc_nulls_last("month")))
@@ -231,8 +232,7 @@ BREAKDOWN_COLUMNS = ("year", "discount_used", "customer_status")
 def kpi_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, spend, conversion and revenue per (year, discount use, status)."""
     by = list(BREAKDOWN_COLUMNS)
-    wide = weighted_wide(spark, folder, by + ["spend_per_txn", "visits", "revenue"])
-    return kpis.kpi_breakdown(wide, by, weight=WEIGHT)
+    return kpis.star_kpis(load_tables(spark, folder), RETAIL_STAR, by)
 
 
 KPI_BREAKDOWN_SQL = with_wide(f"""
@@ -248,8 +248,8 @@ CUBE_COLUMNS = ("discount_used", "customer_status", "year")
 def kpi_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Spend and conversion over discount use, status and year, every subtotal."""
     dims = list(CUBE_COLUMNS)
-    return kpis.kpi_cube(weighted_wide(spark, folder, dims + ["spend_per_txn", "visits"]), dims,
-                         weight=WEIGHT)
+    partials = kpis.star_partials(load_tables(spark, folder), RETAIL_STAR, dims)
+    return kpis.cube_of_partials(partials, dims)
 
 
 KPI_CUBE_SQL = with_wide(f"""

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from starkit.operators import reports
 from starkit.plans import kpi_queries as kq
-from starkit.plans.retail import WEIGHT, distinct_wide, weighted_wide, with_wide
+from starkit.operators.kpis import star_partials
+from starkit.plans.retail import RETAIL_STAR, distinct_wide, load_tables, with_wide
 from starkit.plans.warehouse_jobs import refreshed_wide_view
 from starkit.warehouse import warehouse_for
 
@@ -17,7 +18,6 @@ MISSING_LABEL = "Unknown"
 
 REPORT_COLUMNS = ["discount_used", "customer_status", "year", "month", "customer_key",
                   "education", "spend_per_txn", "visits"]
-MEASURE_COLUMNS = ["discount_used", "customer_status", "year", "month", "spend_per_txn", "visits"]
 
 
 def report_spend_by_discount(spark: SparkSession, folder: str,
@@ -79,9 +79,9 @@ def headline_kpi_text(spark: SparkSession, folder: str) -> DataFrame:
 
 def kpi_report(spark: SparkSession, folder: str) -> DataFrame:
     """The eight KPI results over the source tables as one long table."""
-    measures = weighted_wide(spark, folder, MEASURE_COLUMNS)
+    partials = star_partials(load_tables(spark, folder), RETAIL_STAR, list(reports.REPORT_GRAIN))
     tuples = distinct_wide(spark, folder, ["customer_key", "education"])
-    return reports.kpi_report(measures, weight=WEIGHT, distinct_rows=tuples)
+    return reports.kpi_report(tuples, partials=partials)
 
 
 def kpi_report_run(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Physical plans: pruned scans, pushed filters, broadcast only when
 measured small, no Python in the row path."""
 
+import contextlib
 import re
 
 import pytest
@@ -14,6 +15,21 @@ from tests.conftest import data_folder
 FOLDER = data_folder("sf0.01")
 
 
+@contextlib.contextmanager
+def spark_conf(spark, settings):
+    old = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
 def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
@@ -73,3 +89,41 @@ def test_broadcast_only_within_limits(spark):
 def test_cube_aggregates_before_expanding(spark):
     text = plan_text(kq.kpi_cube(spark, FOLDER))
     assert text.index("Expand") < text.rindex("HashAggregate")
+
+
+def test_large_dimensions_are_joined_after_aggregation(spark):
+    from starkit.operators.kpis import star_kpis
+    from starkit.plans.retail import RETAIL_STAR, load_tables
+
+    from tests.conftest import as_bag
+
+    tables = load_tables(spark, data_folder("odd"))
+    by = ["customer_status", "category", "discount_used"]
+    expected = as_bag(star_kpis(tables, RETAIL_STAR, by).collect())
+    # limits below the customer and product dimensions' sizes force the large-table plan,
+    # and Spark's own size-based broadcast is switched off as it would be for huge tables
+    with spark_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                            "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}):
+        large = star_kpis(tables, RETAIL_STAR, by, max_broadcast_rows=100)
+        text = plan_text(large)
+        got = as_bag(large.collect())
+    joins = [i for i in (text.find("SortMergeJoin"), text.find("ShuffledHashJoin")) if i >= 0]
+    assert joins, "expected a shuffled join"
+    assert "HashAggregate" in text[min(joins):]
+    assert got == expected
+
+
+def test_weights_stand_for_repeated_keys_of_large_dimensions(spark):
+    from starkit.operators import kpis
+    from starkit.operators.star import WEIGHT, star_join
+    from starkit.plans.retail import RETAIL_STAR, load_tables
+
+    from tests.conftest import as_bag
+
+    tables = load_tables(spark, data_folder("odd"))
+    cols = ["year", "spend_per_txn", "visits", "revenue"]
+    fanned = star_join(tables, RETAIL_STAR, cols)
+    weighted = star_join(tables, RETAIL_STAR, cols, "weight", max_broadcast_rows=100)
+    assert "_copies_" in " ".join(weighted._jdf.queryExecution().analyzed().toString().split())
+    assert as_bag(kpis.kpi_breakdown(weighted, ["year"], weight=WEIGHT).collect()) == \
+        as_bag(kpis.kpi_breakdown(fanned, ["year"]).collect())
