@@ -11,9 +11,10 @@ double-counts a file's rows, and rows count as often as they occur.
   not by the data, so it is written out whole (complete mode) after every
   micro-batch; every KPI is a roll-up of it, and a back-dated row simply
   updates its own month.
-* Distinct customers and distinct (customer, attribute) tuples are kept by
-  streaming de-duplication, whose state holds each distinct key once; only
-  the small counts derived from it are written out.
+* Distinct customers and distinct (customer, attribute) tuples are kept
+  as a streaming aggregation of each tuple to the time it was first seen
+  (map-side combined, so a hot key is not shuffled row by row); each
+  micro-batch writes only how many tuples it saw first.
 
 Results are written by ``foreachBatch`` in overwrite mode: a micro-batch
 that is replayed after a failure rewrites the same result, so the sink is
@@ -117,22 +118,63 @@ def _update_fine_grain(stream: DataFrame, dimensions: Mapping[str, DataFrame],
     return stream.sparkSession.read.parquet(folders.result("fine_grain"))
 
 
+def _run_new_key_counts(keyed: DataFrame, keys: Sequence[str], by: Sequence[str],
+                        folders: StreamFolders, part: str) -> DataFrame:
+    """Count, per ``by`` value, the ``keys`` tuples seen for the first time,
+    and return the running totals.
+
+    The stream is aggregated per tuple to the time it was first seen.  That
+    aggregation is combined map-side, so a hot key leaves each task as one
+    row, and its state holds each distinct tuple once.  Spark evaluates
+    ``current_timestamp()`` as the micro-batch's timestamp, recorded in the
+    offset log, so a tuple is new in a batch exactly when its first-seen
+    time equals that timestamp, also when the batch is replayed (batches
+    run one after another, each taking well over the timestamp's one
+    millisecond resolution, so no two share a timestamp).  Each
+    batch writes only its counts of new tuples, to its own folder in
+    overwrite mode; the totals are sums over those folders.
+    """
+    target = folders.result(part)
+    first_seen = (keyed.select(*keys, F.current_timestamp().alias("seen"))
+                       .groupBy(*keys).agg(F.min("seen").alias("first_seen"))
+                       .withColumn("batch_time", F.current_timestamp()))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        fresh = batch.where(F.col("first_seen") == F.col("batch_time"))
+        counts = (fresh.groupBy(*by).agg(F.count(F.lit(1)).alias("new"))
+                  if by else fresh.agg(F.count(F.lit(1)).alias("new")))
+        counts.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+
+    query = (first_seen.writeStream.outputMode("update")
+             .foreachBatch(write)
+             .option("checkpointLocation", folders.checkpoint(part))
+             .trigger(availableNow=True)
+             .start())
+    query.awaitTermination()
+    spark = keyed.sparkSession
+    try:
+        found = spark.read.parquet(target)
+    except Exception:
+        return spark.createDataFrame([], "new long" if not by else
+                                     ", ".join([f"{c} string" for c in by] + ["new long"]))
+    return (found.groupBy(*by).agg(F.sum("new").alias("new")) if by
+            else found.agg(F.sum("new").alias("new")))
+
+
 def _update_customer_count(stream: DataFrame, folders: StreamFolders,
                            key: str = "customer_key") -> DataFrame:
-    distinct_keys = (stream.select(key).where(F.col(key).isNotNull())
-                           .dropDuplicates([key]))
-    _run_complete(distinct_keys.groupBy().agg(F.count(F.lit(1)).alias("customers")),
-                  folders, "customer_count")
-    return stream.sparkSession.read.parquet(folders.result("customer_count"))
+    keyed = stream.select(key).where(F.col(key).isNotNull())
+    totals = _run_new_key_counts(keyed, [key], [], folders, "customer_count")
+    return totals.select(F.col("new").alias("customers"))
 
 
 def _update_tuple_counts(stream: DataFrame, dimensions: Mapping[str, DataFrame],
                          folders: StreamFolders, by: Sequence[str],
                          key: str = "customer_key") -> DataFrame:
     part = "tuples_by_" + "_".join(by)
-    tuples = wide_stream(stream, dimensions, [key, *by]).dropDuplicates([key, *by])
-    _run_complete(tuples.groupBy(*by).agg(F.count(F.lit(1)).alias("tuples")), folders, part)
-    return stream.sparkSession.read.parquet(folders.result(part))
+    keyed = wide_stream(stream, dimensions, [key, *by])
+    totals = _run_new_key_counts(keyed, [key, *by], list(by), folders, part)
+    return totals.select(*by, F.col("new").alias("tuples"))
 
 
 def _empty_safe_count(counts: DataFrame) -> DataFrame:
