@@ -1,9 +1,13 @@
 """Broadcast a join side only when its size is measured to be small.
 
-The check reads at most ``max_rows + 1`` rows of the candidate side (a
-``limit`` stops the scan early), so it stays cheap even when the side turns
-out to be huge.  A side over either limit is joined the ordinary way: Spark
-shuffles both sides and AQE splits skewed partitions at run time.
+The check counts the candidate side's rows and bytes over at most
+``max_rows + 1`` rows (a ``limit`` stops each task early).  For a side that
+is a plain scan of stored tables, the stored size of its input files is
+looked up first (file metadata only, nothing is read): a side whose files
+are far larger than the byte limit is refused without scanning a row, so
+the check costs little even on a huge, many-partition table.  A side over
+either limit is joined the ordinary way: Spark shuffles both sides and AQE
+splits skewed partitions at run time.
 """
 
 from __future__ import annotations
@@ -16,6 +20,9 @@ from pyspark.sql import types as T
 
 DEFAULT_MAX_ROWS = 2_000_000
 DEFAULT_MAX_BYTES = 64 * 1024 * 1024
+# Stored (compressed, all columns) bytes a scanned side may have before its
+# rows are counted at all, as a multiple of the in-memory byte limit.
+STORED_BYTES_FACTOR = 4
 
 
 @dataclass(frozen=True)
@@ -46,10 +53,23 @@ def _row_bytes(df: DataFrame) -> Column:
     return total.cast("long")
 
 
+def stored_bytes(df: DataFrame, files: tuple[str, ...]) -> int:
+    """Total stored size of ``files``, from file metadata alone (the
+    ``binaryFile`` source does not read contents unless asked to)."""
+    if not files:
+        return 0
+    sizes = df.sparkSession.read.format("binaryFile").load(list(files)).select("length")
+    return int(sizes.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0])
+
+
 def measure_side(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS,
-                 max_bytes: int = DEFAULT_MAX_BYTES) -> SideSize:
+                 max_bytes: int = DEFAULT_MAX_BYTES, scan: bool = False) -> SideSize:
     """Row count and byte size of ``df``, reading at most ``max_rows + 1`` rows.
 
+    With ``scan`` (``df`` only selects and filters stored tables) the stored
+    size of its input files is checked first, and a side whose files exceed
+    ``STORED_BYTES_FACTOR`` times ``max_bytes`` is refused unread.
+
     Results are remembered per plan and input file list, so re-running a
     query over unchanged inputs does not measure again; rewritten files have
     new names and are measured afresh.
@@ -58,9 +78,15 @@ def measure_side(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS,
         files = tuple(sorted(df.inputFiles()))
     except Exception:
         files = ()
-    key = (df.semanticHash(), files, max_rows, max_bytes)
+    key = (df.semanticHash(), files, max_rows, max_bytes, scan)
     if key in _measured:
         return _measured[key]
+    if scan and files:
+        on_disk = stored_bytes(df, files)
+        if on_disk > STORED_BYTES_FACTOR * max_bytes:
+            result = SideSize(-1, on_disk, False)
+            _measured[key] = result
+            return result
     row = (df.limit(max_rows + 1)
              .agg(F.count(F.lit(1)).alias("rows"),
                   F.coalesce(F.sum(_row_bytes(df)), F.lit(0)).alias("bytes"))
@@ -72,8 +98,8 @@ def measure_side(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS,
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS,
-                       max_bytes: int = DEFAULT_MAX_BYTES) -> DataFrame:
+                       max_bytes: int = DEFAULT_MAX_BYTES, scan: bool = False) -> DataFrame:
     """``F.broadcast(df)`` when it is measured within both limits, else ``df``."""
-    if measure_side(df, max_rows, max_bytes).bounded:
+    if measure_side(df, max_rows, max_bytes, scan).bounded:
         return F.broadcast(df)
     return df

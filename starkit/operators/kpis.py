@@ -147,7 +147,7 @@ def star_partials(tables: Mapping[str, DataFrame], schema: StarSchema, by: Cols,
         needed = [c for c in d.columns if c in cols]
         if needed:
             side = tables[d.name].select(d.key, *needed)
-            if not measure_side(side, max_broadcast_rows, max_broadcast_bytes).bounded:
+            if not measure_side(side, max_broadcast_rows, max_broadcast_bytes, scan=True).bounded:
                 deferred.append(d)
     early = [c for c in cols if all(c not in d.columns for d in deferred)]
     wide = star_join(tables, schema, early + [spend, visits, revenue], "weight",

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starkit.functions.measures import percent_of, two_decimal_text
-from starkit.operators.kpis import ordered, partial_measures, rolled_measures
+from starkit.functions.measures import label_or, percent_of, two_decimal_text
+from starkit.operators.kpis import partial_measures, rolled_measures
 
 MONTHS = list(range(1, 13))
 
@@ -23,9 +23,8 @@ def category_series(df: DataFrame, label: str, value: str, missing_label: str |
     """
     if drop_missing:
         df = df.where(F.col(label).isNotNull() & F.col(value).isNotNull())
-    text = F.col(label).cast("string")
-    if missing_label is not None:
-        text = F.coalesce(text, F.lit(missing_label))
+    text = (F.col(label).cast("string") if missing_label is None
+            else label_or(label, missing_label))
     return df.select(text.alias("label"), F.col(value).alias("value"))
 
 
@@ -122,6 +121,3 @@ def kpi_report(wide: DataFrame, key: str = "customer_key", share_by: str = "educ
         out = out.unionByName(p)
     return out
 
-
-def ordered_points(df: DataFrame, by: Sequence[str]) -> DataFrame:
-    return ordered(df, list(by))

@@ -78,7 +78,7 @@ def attach(fact: DataFrame, dim: DataFrame, dimension: Dimension,
     """
     cols = list(dimension.columns if columns is None else columns)
     side = dim.select(F.col(dimension.key).alias(dimension.fact_key), *cols)
-    side = broadcast_if_small(side, max_broadcast_rows, max_broadcast_bytes)
+    side = broadcast_if_small(side, max_broadcast_rows, max_broadcast_bytes, scan=True)
     return fact.join(side, on=dimension.fact_key, how="left").select(
         *[fact[c] for c in fact.columns], *[side[c] for c in cols])
 
@@ -137,7 +137,7 @@ def star_join(tables: Mapping[str, DataFrame], schema: StarSchema,
         dim = tables[dimension.name]
         if not needed and multiplicity == "weight":
             keys = dim.select(F.col(dimension.key).alias(dimension.fact_key))
-            if measure_side(keys, max_broadcast_rows, max_broadcast_bytes).bounded:
+            if measure_side(keys, max_broadcast_rows, max_broadcast_bytes, scan=True).bounded:
                 # The key column alone is small: joining it reproduces the
                 # repeated rows directly, with no aggregation stage.
                 out = out.join(F.broadcast(keys), on=dimension.fact_key, how="left")
@@ -153,7 +153,7 @@ def star_join(tables: Mapping[str, DataFrame], schema: StarSchema,
             weight = factor if weight is None else weight * factor
             continue
         side = dim.select(F.col(dimension.key).alias(dimension.fact_key), *needed)
-        side = broadcast_if_small(side, max_broadcast_rows, max_broadcast_bytes)
+        side = broadcast_if_small(side, max_broadcast_rows, max_broadcast_bytes, scan=True)
         out = out.join(side, on=dimension.fact_key, how="left")
     keys = [k for k in kept_keys if k not in wanted]
     if multiplicity == "weight":

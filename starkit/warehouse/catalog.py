@@ -14,10 +14,11 @@ external tables of one catalog database.
 
 from __future__ import annotations
 
+import contextlib
 import hashlib
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -108,6 +109,13 @@ class Warehouse:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {select_sql}")
         return self.spark.table(self.qualified(name))
 
+    def replace_table_with_sql(self, name: str, df: DataFrame, select_sql: str) -> int:
+        """Replace table ``name`` with the result of ``select_sql``, which reads
+        ``df`` under the temporary name ``{source}``; the name is released
+        afterwards.  Returns the rows written."""
+        with temporary_view(df) as source:
+            return self.replace_table(name, self.spark.sql(select_sql.format(source=source)))
+
     # ------------------------------------------------------------ inspection
     def relations(self) -> list[tuple[str, str]]:
         """(name, kind) of every stored table and view; temporary names excluded."""
@@ -172,6 +180,19 @@ class Warehouse:
         return self.table(name)
 
 
+@contextlib.contextmanager
+def temporary_view(df: DataFrame, name: str | None = None) -> Iterator[str]:
+    """Expose ``df`` to SQL under a temporary name for the duration of the
+    block, then release the name.  Only this session sees it, and it never
+    appears among the warehouse's relations."""
+    view = name or f"tmp_{uuid.uuid4().hex[:12]}"
+    df.createOrReplaceTempView(view)
+    try:
+        yield view
+    finally:
+        df.sparkSession.catalog.dropTempView(view)
+
+
 def warehouse_for(spark: SparkSession, source_folder: str, name: str = "retail",
                   location: str | None = None) -> Warehouse:
     """The warehouse mirroring one source folder.

@@ -127,3 +127,13 @@ def test_weights_stand_for_repeated_keys_of_large_dimensions(spark):
     assert "_copies_" in " ".join(weighted._jdf.queryExecution().analyzed().toString().split())
     assert as_bag(kpis.kpi_breakdown(weighted, ["year"], weight=WEIGHT).collect()) == \
         as_bag(kpis.kpi_breakdown(fanned, ["year"]).collect())
+
+
+def test_large_stored_side_is_refused_without_counting_rows(spark):
+    from starkit.operators.broadcast import measure_side
+
+    fact = spark.read.parquet(f"{FOLDER}/fact_purchases.parquet")
+    refused = measure_side(fact, max_bytes=1024, scan=True)
+    assert not refused.bounded and refused.rows == -1 and refused.bytes > 4 * 1024
+    counted = measure_side(fact.select("fact_id"), max_bytes=1 << 30, scan=True)
+    assert counted.bounded and counted.rows == fact.count()

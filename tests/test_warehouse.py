@@ -104,3 +104,13 @@ def test_merge_by_key_replaces_rows_of_changed_keys(spark, warehouse):
     warehouse.merge_by_key("dim_customer", repeated, "customer_key")
     merged = warehouse.merge_by_key("dim_customer", repeated, "customer_key")
     assert as_bag(merged.collect()) == as_bag(customers.collect())
+
+
+def test_replace_with_sql_through_a_temporary_name(spark, warehouse):
+    source = load_tables(spark, data_folder("sf0.001"))["dim_discount"]
+    rows = warehouse.replace_table_with_sql(
+        "discounts", source, "SELECT * FROM {source} WHERE discount_used IS NOT NULL")
+    assert rows == source.count()
+    assert [t.name for t in spark.catalog.listTables() if t.isTemporary and
+            t.name.startswith("tmp_")] == []
+    assert as_bag(warehouse.table("discounts").collect()) == as_bag(source.collect())
