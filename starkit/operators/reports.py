@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starkit.functions.measures import label_or, percent_of, two_decimal_text
@@ -77,23 +77,44 @@ def kpi_report(wide: DataFrame, key: str = "customer_key", share_by: str = "educ
     if partials is None:
         partials = partial_measures(wide, grain, spend, visits, weight=weight)
     fine = partials
-    sets = [[], ["discount_used"], ["customer_status"], ["year", "month"]]
+    sets = [["discount_used"], ["customer_status"], ["year", "month"]]
     grouped = fine.groupingSets([[F.col(c) for c in g] for g in sets], *grain).agg(
         F.grouping_id(*grain).alias("_gid"), *rolled_measures())
+    # A global aggregate gives the overall row even for empty input.
+    total = fine.agg(*rolled_measures())
 
     def gid(members: list[str]) -> int:
         return sum(1 << (len(grain) - 1 - i) for i, c in enumerate(grain) if c not in members)
 
     none_s, none_i = F.lit(None).cast("string"), F.lit(None).cast("int")
 
-    def rows(kpi: str, members: list[str], value: str) -> DataFrame:
-        dated = members == ["year", "month"]
-        label = F.col(members[0]).cast("string") if members and not dated else none_s
-        return grouped.where(F.col("_gid") == gid(members)).select(
-            F.lit(kpi).alias("kpi"), label.alias("label"),
-            (F.col("year") if dated else none_i).alias("year"),
-            (F.col("month") if dated else none_i).alias("month"),
-            F.col(value).cast("double").alias("value"))
+    def results(*pairs: tuple[str, str]) -> Column:
+        return F.array(*[F.struct(F.lit(k).alias("kpi"), F.col(v).cast("double").alias("value"))
+                         for k, v in pairs])
+
+    # Each grouping set yields the KPIs read from it; one pass over the
+    # grouped rows (a filter per KPI would be pushed below the aggregation
+    # and make Spark aggregate once per KPI).
+    discount, status, month = (gid(m) for m in sets)
+    g = F.col("_gid")
+    per_set = (F.when(g == discount, results(("avg_spend_by_discount", "avg_spend"),
+                                             ("conversion_by_discount", "conversion_pct")))
+                .when(g == status, results(("avg_spend_by_customer_status", "avg_spend")))
+                .when(g == month, results(("conversion_by_month", "conversion_pct"))))
+    label = (F.when(g == discount, F.col("discount_used"))
+              .when(g == status, F.col("customer_status")).cast("string"))
+    dated = g == month
+    measures = grouped.select(
+        F.explode(per_set).alias("r"), label.alias("label"),
+        F.when(dated, F.col("year")).cast("int").alias("year"),
+        F.when(dated, F.col("month")).cast("int").alias("month"),
+    ).select(F.col("r.kpi").alias("kpi"), "label", "year", "month",
+             F.col("r.value").alias("value"))
+    overall = total.select(
+        F.explode(results(("avg_spend_overall", "avg_spend"),
+                          ("conversion_overall", "conversion_pct"))).alias("r")
+    ).select(F.col("r.kpi").alias("kpi"), none_s.alias("label"), none_i.alias("year"),
+             none_i.alias("month"), F.col("r.value").alias("value"))
 
     source = wide if distinct_rows is None else distinct_rows
     tuples = source.select(key, share_by).distinct()
@@ -106,18 +127,5 @@ def kpi_report(wide: DataFrame, key: str = "customer_key", share_by: str = "educ
     count_row = customers.select(F.lit("customer_count").alias("kpi"), none_s.alias("label"),
                                  none_i.alias("year"), none_i.alias("month"),
                                  F.col("n").cast("double").alias("value"))
-    parts = [
-        rows("avg_spend_overall", [], "avg_spend"),
-        rows("avg_spend_by_discount", ["discount_used"], "avg_spend"),
-        rows("avg_spend_by_customer_status", ["customer_status"], "avg_spend"),
-        rows("conversion_overall", [], "conversion_pct"),
-        rows("conversion_by_discount", ["discount_used"], "conversion_pct"),
-        rows("conversion_by_month", ["year", "month"], "conversion_pct"),
-        count_row,
-        shares,
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return overall.unionByName(measures).unionByName(count_row).unionByName(shares)
 

@@ -110,3 +110,24 @@ def test_headline_text(spark):
               ("d", spark.createDataFrame([(1e7,)], "v double"), "v")]
     texts = {r.kpi: r.text for r in reports.headline_text(frames).collect()}
     assert texts == {"a": "1234.57", "b": None, "c": "-0.00", "d": "10000000.00"}
+
+
+def test_kpi_report_rows(spark, wide):
+    from starkit.operators.reports import kpi_report
+
+    rows = {(r.kpi, r.label, r.year, r.month): r.value for r in kpi_report(wide).collect()}
+    assert rows[("avg_spend_overall", None, None, None)] == pytest.approx(35)
+    assert rows[("conversion_overall", None, None, None)] == pytest.approx(28)
+    assert rows[("avg_spend_by_discount", "No", None, None)] == pytest.approx(40)
+    assert rows[("conversion_by_month", None, 2024, 1)] == pytest.approx(200)
+    assert rows[("customer_count", None, None, None)] == 4.0
+    assert rows[("customer_share_by_education", "Tertiary", None, None)] == pytest.approx(75)
+    assert len(rows) == 2 + 3 + 3 + 3 + 4 + 1 + 3
+
+
+def test_kpi_report_on_empty_input_keeps_the_single_rows(spark):
+    from starkit.operators.reports import kpi_report
+
+    empty = star_join(fixture_tables(spark, empty_fact=True), RETAIL_STAR)
+    rows = {r.kpi: r.value for r in kpi_report(empty).collect()}
+    assert rows == {"avg_spend_overall": None, "conversion_overall": None, "customer_count": 0.0}
