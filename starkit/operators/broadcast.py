@@ -33,6 +33,14 @@ class SideSize:
 
 
 _measured: dict[tuple, SideSize] = {}
+_MEASURED_KEEP = 4096
+
+
+def _remember(key: tuple, size: SideSize) -> SideSize:
+    if len(_measured) >= _MEASURED_KEEP:
+        _measured.pop(next(iter(_measured)))
+    _measured[key] = size
+    return size
 
 
 def _row_bytes(df: DataFrame) -> Column:
@@ -84,17 +92,13 @@ def measure_side(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS,
     if scan and files:
         on_disk = stored_bytes(df, files)
         if on_disk > STORED_BYTES_FACTOR * max_bytes:
-            result = SideSize(-1, on_disk, False)
-            _measured[key] = result
-            return result
+            return _remember(key, SideSize(-1, on_disk, False))
     row = (df.limit(max_rows + 1)
              .agg(F.count(F.lit(1)).alias("rows"),
                   F.coalesce(F.sum(_row_bytes(df)), F.lit(0)).alias("bytes"))
              .first())
     rows, size = int(row["rows"]), int(row["bytes"])
-    result = SideSize(rows, size, rows <= max_rows and size <= max_bytes)
-    _measured[key] = result
-    return result
+    return _remember(key, SideSize(rows, size, rows <= max_rows and size <= max_bytes))
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS,

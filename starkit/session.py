@@ -22,6 +22,17 @@ RECOMMENDED_CONF = {
     "spark.sql.parquet.filterPushdown": "true",
 }
 
+# Additions for very large inputs: start shuffles wide and let AQE coalesce
+# them to ~256 MB partitions, and keep streaming state (one entry per
+# distinct customer) in RocksDB instead of the executors' heap.
+LARGE_SCALE_CONF = {
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
 
 def build_session(app_name: str = "starkit", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
