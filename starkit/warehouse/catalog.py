@@ -144,7 +144,19 @@ class Warehouse:
         return out
 
     # ------------------------------------------------------------ incremental loads
-    def append_new_rows(self, name: str, source: DataFrame, key: str) -> int:
+    def _mark_path(self, name: str) -> str:
+        return f"{self.location}/_load_marks/{_check_name(name)}"
+
+    def loaded_through(self, name: str) -> DataFrame | None:
+        """One-row frame (``high``) holding the load mark of table ``name``,
+        or None when no incremental run has completed yet."""
+        try:
+            return self.spark.read.parquet(self._mark_path(name))
+        except Exception:
+            return None
+
+    def append_new_rows(self, name: str, source: DataFrame, key: str,
+                        keys_increase: bool = False) -> int:
         """Append every source row whose ``key`` is not in the table yet, all
         copies of it; returns the rows appended.
 
@@ -152,16 +164,41 @@ class Warehouse:
         it before writing, so all copies of one key land in the same task's
         file.  A run that stops part-way therefore leaves whole keys only, and
         the next run adds exactly the keys still missing: nothing twice.
+
+        With ``keys_increase`` (the source only adds rows with keys above the
+        ones it holds, as an id sequence does) each completed run records the
+        highest key loaded as the table's load mark.  The next run compares
+        only the source and table rows above the mark, so its cost follows
+        the new rows instead of the whole table.  A stop before the mark is
+        written leaves the older mark, so the next run looks at a wider key
+        range, never a narrower one.
         """
-        loaded = self.table(name).select(key).distinct()
-        new_rows = (source.join(loaded, on=key, how="left_anti")
-                          .repartition(F.col(key)))
+        loaded = self.table(name)
+        candidates = source
+        mark = self.loaded_through(name) if keys_increase else None
+        if mark is not None:
+            above = F.col(key) > mark.scalar()
+            candidates, loaded = source.where(above), loaded.where(above)
+        new_rows = (candidates.join(loaded.select(key).distinct(), on=key, how="left_anti")
+                              .repartition(F.col(key)))
         obs = Observation(f"append_{name}_{uuid.uuid4().hex[:8]}")
         (new_rows.select(*source.columns)
                  .observe(obs, F.count(F.lit(1)).alias("rows"))
                  .write.mode("append").format("parquet")
                  .option("path", self.path(name)).saveAsTable(self.qualified(name)))
-        return int(obs.get["rows"])
+        appended = int(obs.get["rows"])
+        if keys_increase:
+            stored = self.table(name)
+            if mark is not None:
+                stored = stored.where(F.col(key) > mark.scalar())
+            high = stored.agg(F.max(F.col(key)).alias("high"))
+            if mark is not None:
+                high = high.select(F.coalesce("high", mark.scalar()).alias("high"))
+            # the new mark is computed from the old one: cut that lineage
+            # before overwriting the file it was read from
+            high = high.checkpoint(eager=True)
+            high.write.mode("overwrite").parquet(self._mark_path(name))
+        return appended
 
     def merge_by_key(self, name: str, updates: DataFrame, key: str) -> DataFrame:
         """Replace every row of each key present in ``updates`` by the update

@@ -114,3 +114,20 @@ def test_replace_with_sql_through_a_temporary_name(spark, warehouse):
     assert [t.name for t in spark.catalog.listTables() if t.isTemporary and
             t.name.startswith("tmp_")] == []
     assert as_bag(warehouse.table("discounts").collect()) == as_bag(source.collect())
+
+
+def test_incremental_append_with_a_load_mark(spark, warehouse):
+    source = load_tables(spark, data_folder("odd"))[FACT_TABLE]
+    ids = source.agg(F.percentile_approx("fact_id", [0.3, 0.6]).alias("q")).first().q
+    warehouse.replace_table(FACT_TABLE, source.where(F.col("fact_id") <= ids[0]))
+    assert warehouse.loaded_through(FACT_TABLE) is None
+    # the source grows in id order between runs
+    warehouse.append_new_rows(FACT_TABLE, source.where(F.col("fact_id") <= ids[1]), "fact_id",
+                              keys_increase=True)
+    first_mark = warehouse.loaded_through(FACT_TABLE).first().high
+    assert first_mark == source.where(F.col("fact_id") <= ids[1]).agg(F.max("fact_id")).first()[0]
+    warehouse.append_new_rows(FACT_TABLE, source, "fact_id", keys_increase=True)
+    assert warehouse.append_new_rows(FACT_TABLE, source, "fact_id", keys_increase=True) == 0
+    assert as_bag(warehouse.table(FACT_TABLE).collect()) == as_bag(source.collect())
+    plan = warehouse.table(FACT_TABLE).where(F.col("fact_id") > first_mark)
+    assert plan.count() == source.where(F.col("fact_id") > first_mark).count()
