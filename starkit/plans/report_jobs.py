@@ -77,6 +77,16 @@ def headline_kpi_text(spark: SparkSession, folder: str) -> DataFrame:
     ])
 
 
+HEADLINE_KPI_TEXT_SQL = f"""
+WITH v AS (
+  SELECT 'avg_spend_overall' AS kpi, ({kq.AVG_SPEND_OVERALL_SQL}) AS value
+  UNION ALL
+  SELECT 'conversion_overall', ({kq.CONVERSION_OVERALL_SQL})
+)
+SELECT kpi, value, CASE WHEN value IS NULL THEN NULL ELSE printf('%.2f', value) END AS text FROM v
+"""
+
+
 def kpi_report(spark: SparkSession, folder: str) -> DataFrame:
     """The eight KPI results over the source tables as one long table."""
     partials = star_partials(load_tables(spark, folder), RETAIL_STAR, list(reports.REPORT_GRAIN))

@@ -25,6 +25,22 @@ def source_schema_check(spark: SparkSession, folder: str) -> DataFrame:
     return quality.schema_check(spark, load_tables(spark, folder), RETAIL_STAR)
 
 
+def _spark_type_sql(duck_type: str) -> str:
+    """SQL mapping an engine-neutral type name to Spark's simple-string form."""
+    return (f"CASE {duck_type} WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' "
+            f"WHEN 'DOUBLE' THEN 'double' WHEN 'VARCHAR' THEN 'string' WHEN 'DATE' THEN 'date' "
+            f"WHEN 'BOOLEAN' THEN 'boolean' ELSE lower({duck_type}) END")
+
+
+SOURCE_SCHEMA_CHECK_SQL = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, v.column_name, d.column_name IS NOT NULL AS present,
+       {_spark_type_sql("d.column_type")} AS data_type
+FROM (VALUES {", ".join(f"('{c}')" for c in columns)}) v(column_name)
+LEFT JOIN (SELECT column_name, column_type FROM (DESCRIBE {table})) d
+  ON d.column_name = v.column_name"""
+    for table, columns in RETAIL_STAR.required_columns().items())
+
+
 def warehouse_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Copy the eight source tables into the warehouse; rows read per table."""
     return warehouse_for(spark, folder).refresh(load_tables(spark, folder))
@@ -64,6 +80,14 @@ def warehouse_inventory(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.inventory()
 
 
+WAREHOUSE_INVENTORY_SQL = " UNION ALL ".join(
+    [f"SELECT '{t}' AS name, 'table' AS kind, "
+     f"(SELECT list(column_name) FROM (DESCRIBE {t})) AS column_names, "
+     f"COUNT(*) AS row_count FROM {t}" for t in SOURCE_TABLES]
+    + [f"SELECT '{WIDE_VIEW_NAME}', 'view', "
+       f"{[c for c in RETAIL_STAR.wide_columns]}, COUNT(*) FROM ({wide_view_sql()}) w"])
+
+
 def stored_table_rescan(spark: SparkSession, folder: str, name: str = FACT_TABLE) -> DataFrame:
     """Refresh the warehouse, then read ``name`` back by its warehouse name
     from a separate session (its own catalog state and temporary views)."""
