@@ -4,8 +4,11 @@
 * :func:`conversion_rate` - 100 x rows / total visits, a ratio of totals.
 * :func:`revenue_per_txn` - total revenue / number of rows.
 * :func:`kpi_breakdown` and :func:`kpi_cube` - several of these in one pass.
+* :func:`star_partials` and :func:`star_kpis` - the same measures straight
+  from a star's tables, planned so the fact table is never shuffled row by
+  row to meet a large dimension.
 * :func:`entity_count` and :func:`entity_share` - distinct customers and the
-  share of them per attribute value.
+  share of them per attribute value, exact or sketched.
 
 Every row of the input counts with its multiplicity; with ``weight`` (an
 integer column, as :func:`starkit.operators.star.star_join` produces in
@@ -21,10 +24,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starkit.operators.broadcast import DEFAULT_MAX_BYTES, DEFAULT_MAX_ROWS, measure_side
-from starkit.operators.star import WEIGHT, StarSchema, star_join
 from starkit.functions.measures import (conversion_pct, exact_mean, percent_of, ratio_of,
                                         revenue_per_row, row_count, value_count, weighted_sum)
+from starkit.operators.broadcast import DEFAULT_MAX_BYTES, DEFAULT_MAX_ROWS, measure_side
+from starkit.operators.star import WEIGHT, StarSchema, star_join
 
 Cols = str | Sequence[str] | None
 

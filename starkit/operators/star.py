@@ -115,7 +115,7 @@ def star_join(tables: Mapping[str, DataFrame], schema: StarSchema,
     Unique-key dimensions without requested columns are always left out.
     Dimensions named in ``deferred`` are not joined at all; their foreign
     key is kept in the output instead, for a caller that joins them after
-    aggregating (see :func:`starkit.operators.kpis.star_kpis`).
+    aggregating (see :func:`starkit.operators.kpis.star_partials`).
     """
     if multiplicity not in MULTIPLICITY_MODES:
         raise ValueError(f"multiplicity must be one of {MULTIPLICITY_MODES}")
