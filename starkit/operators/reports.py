@@ -48,9 +48,18 @@ def yearly_series(monthly: DataFrame, value: str, year: str = "year",
 
 
 def headline_text(named_values: Sequence[tuple[str, DataFrame, str]]) -> DataFrame:
-    """(kpi, value, text) from one-row KPI frames: ``(name, frame, column)``."""
-    parts = [df.select(F.lit(name).alias("kpi"), F.col(col).cast("double").alias("value"))
-             for name, df, col in named_values]
+    """(kpi, value, text) from one-row KPI frames: ``(name, frame, column)``.
+    Values taken from the same frame are read from one row of it, so a
+    frame holding several KPIs is computed once."""
+    by_frame: dict[int, tuple[DataFrame, list[tuple[str, str]]]] = {}
+    for name, df, col in named_values:
+        by_frame.setdefault(id(df), (df, []))[1].append((name, col))
+    parts = []
+    for df, pairs in by_frame.values():
+        entries = F.array(*[F.struct(F.lit(name).alias("kpi"),
+                                     F.col(col).cast("double").alias("value"))
+                            for name, col in pairs])
+        parts.append(df.select(F.explode(entries).alias("r")).select("r.kpi", "r.value"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -124,8 +133,11 @@ def kpi_report(wide: DataFrame, key: str = "customer_key", share_by: str = "educ
                             F.col(share_by).cast("string").alias("label"),
                             none_i.alias("year"), none_i.alias("month"),
                             percent_of("_tuples", customers.scalar()).alias("value")))
-    count_row = customers.select(F.lit("customer_count").alias("kpi"), none_s.alias("label"),
-                                 none_i.alias("year"), none_i.alias("month"),
-                                 F.col("n").cast("double").alias("value"))
+    # Both uses of the customer count are the same scalar subquery, which
+    # Spark evaluates once.
+    one_row = source.sparkSession.range(1)
+    count_row = one_row.select(F.lit("customer_count").alias("kpi"), none_s.alias("label"),
+                               none_i.alias("year"), none_i.alias("month"),
+                               customers.scalar().cast("double").alias("value"))
     return overall.unionByName(measures).unionByName(count_row).unionByName(shares)
 

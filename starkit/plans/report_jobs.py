@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starkit.operators import reports
 from starkit.plans import kpi_queries as kq
-from starkit.operators.kpis import star_partials
+from starkit.operators.kpis import star_kpis, star_partials
 from starkit.plans.retail import RETAIL_STAR, distinct_wide, load_tables, with_wide
 from starkit.plans.warehouse_jobs import refreshed_wide_view
 from starkit.warehouse import warehouse_for
@@ -71,10 +71,9 @@ REPORT_EDUCATION_FILLED_SQL = (
 
 def headline_kpi_text(spark: SparkSession, folder: str) -> DataFrame:
     """The two headline KPIs with their values as two-decimal text."""
-    return reports.headline_text([
-        ("avg_spend_overall", kq.avg_spend_overall(spark, folder), "avg_spend"),
-        ("conversion_overall", kq.conversion_overall(spark, folder), "conversion_pct"),
-    ])
+    overall = star_kpis(load_tables(spark, folder), RETAIL_STAR, [])
+    return reports.headline_text([("avg_spend_overall", overall, "avg_spend"),
+                                  ("conversion_overall", overall, "conversion_pct")])
 
 
 HEADLINE_KPI_TEXT_SQL = f"""
