@@ -8,17 +8,15 @@ from pyspark.sql import functions as F
 from starkit.operators import reports
 from starkit.plans import kpi_queries as kq
 from starkit.operators.kpis import star_kpis, star_partials
-from starkit.plans.retail import RETAIL_STAR, distinct_wide, load_tables, with_wide
-from starkit.plans.warehouse_jobs import refreshed_wide_view
+from starkit.operators.star import star_join
+from starkit.plans.retail import RETAIL_STAR, SOURCE_TABLES, load_tables, with_wide
+from starkit.plans.warehouse_jobs import define_wide_view
 from starkit.warehouse import warehouse_for
 
 # Label of the unknown education level on the education chart.
 EDUCATION_FILL_LABEL = "Nepojasnjena izobrazba"
 MISSING_LABEL = "Unknown"
 
-REPORT_COLUMNS = ["discount_used", "customer_status", "year", "month", "customer_key",
-                  "education", "spend_per_txn", "visits"]
-
 
 def report_spend_by_discount(spark: SparkSession, folder: str,
                              missing_label: str = MISSING_LABEL) -> DataFrame:
@@ -86,17 +84,27 @@ SELECT kpi, value, CASE WHEN value IS NULL THEN NULL ELSE printf('%.2f', value)
 """
 
 
+def report_from_tables(tables) -> DataFrame:
+    """The eight KPI results from one set of star tables (sources or a
+    warehouse snapshot), planned by :func:`starkit.operators.kpis.star_partials`."""
+    partials = star_partials(tables, RETAIL_STAR, list(reports.REPORT_GRAIN))
+    tuples = star_join(tables, RETAIL_STAR, ["customer_key", "education"], "ignore")
+    return reports.kpi_report(tuples, partials=partials)
+
+
 def kpi_report(spark: SparkSession, folder: str) -> DataFrame:
     """The eight KPI results over the source tables as one long table."""
-    partials = star_partials(load_tables(spark, folder), RETAIL_STAR, list(reports.REPORT_GRAIN))
-    tuples = distinct_wide(spark, folder, ["customer_key", "education"])
-    return reports.kpi_report(tuples, partials=partials)
+    return report_from_tables(load_tables(spark, folder))
 
 
 def kpi_report_run(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh the warehouse, define the wide view over it, and compute the
-    eight KPI results from that one snapshot."""
-    return reports.kpi_report(refreshed_wide_view(spark, folder).select(*REPORT_COLUMNS))
+    eight KPI results from that one snapshot: the refreshed warehouse tables
+    the view reads."""
+    warehouse = warehouse_for(spark, folder)
+    warehouse.refresh(load_tables(spark, folder))
+    define_wide_view(spark, warehouse)
+    return report_from_tables({t: warehouse.table(t) for t in SOURCE_TABLES})
 
 
 KPI_REPORT_SQL = with_wide(f"""
