@@ -147,13 +147,25 @@ class Warehouse:
     def _mark_path(self, name: str) -> str:
         return f"{self.location}/_load_marks/{_check_name(name)}"
 
+    def _files_digest(self, name: str) -> str:
+        """Digest of the files table ``name`` consists of right now."""
+        self.spark.catalog.refreshTable(self.qualified(name))
+        files = sorted(self.table(name).inputFiles())
+        return hashlib.sha1("\n".join(files).encode()).hexdigest()
+
     def loaded_through(self, name: str) -> DataFrame | None:
         """One-row frame (``high``) holding the load mark of table ``name``,
-        or None when no incremental run has completed yet."""
+        or None when there is no valid mark.  A mark records the files the
+        table had when it was set, so any later write by other means (a
+        replace, an append of rows) invalidates it."""
         try:
-            return self.spark.read.parquet(self._mark_path(name))
+            mark = self.spark.read.parquet(self._mark_path(name))
+            row = mark.first()
         except Exception:
             return None
+        if row is None or row["files"] != self._files_digest(name):
+            return None
+        return mark.select("high")
 
     def append_new_rows(self, name: str, source: DataFrame, key: str,
                         keys_increase: bool = False) -> int:
@@ -196,8 +208,8 @@ class Warehouse:
                 high = high.select(F.coalesce("high", mark.scalar()).alias("high"))
             # the new mark is computed from the old one: cut that lineage
             # before overwriting the file it was read from
-            high = high.checkpoint(eager=True)
-            high.write.mode("overwrite").parquet(self._mark_path(name))
+            high = high.select("high", F.lit(self._files_digest(name)).alias("files"))
+            high.checkpoint(eager=True).write.mode("overwrite").parquet(self._mark_path(name))
         return appended
 
     def merge_by_key(self, name: str, updates: DataFrame, key: str) -> DataFrame:

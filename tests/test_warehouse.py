@@ -131,3 +131,16 @@ def test_incremental_append_with_a_load_mark(spark, warehouse):
     assert as_bag(warehouse.table(FACT_TABLE).collect()) == as_bag(source.collect())
     plan = warehouse.table(FACT_TABLE).where(F.col("fact_id") > first_mark)
     assert plan.count() == source.where(F.col("fact_id") > first_mark).count()
+
+
+def test_a_replaced_table_ignores_its_old_load_mark(spark, warehouse):
+    source = load_tables(spark, data_folder("odd"))[FACT_TABLE]
+    cut = source.agg(F.median("fact_id")).first()[0]
+    warehouse.replace_table(FACT_TABLE, source.where(F.col("fact_id") <= cut))
+    warehouse.append_new_rows(FACT_TABLE, source, "fact_id", keys_increase=True)
+    assert warehouse.loaded_through(FACT_TABLE) is not None
+    # a later full replace with fewer rows must not be trusted to be complete
+    warehouse.replace_table(FACT_TABLE, source.where(F.col("fact_id") <= cut))
+    assert warehouse.loaded_through(FACT_TABLE) is None
+    warehouse.append_new_rows(FACT_TABLE, source, "fact_id", keys_increase=True)
+    assert as_bag(warehouse.table(FACT_TABLE).collect()) == as_bag(source.collect())
