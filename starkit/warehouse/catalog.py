@@ -40,6 +40,10 @@ INVENTORY_SCHEMA = T.StructType([
 
 _NAME = re.compile(r"^[a-z_][a-z0-9_]*$")
 
+# Table properties holding an incremental load mark.
+MARK_PROPERTY = "starkit.loaded_through"
+FILES_PROPERTY = "starkit.loaded_files"
+
 
 def _check_name(name: str) -> str:
     if not _NAME.match(name):
@@ -144,28 +148,29 @@ class Warehouse:
         return out
 
     # ------------------------------------------------------------ incremental loads
-    def _mark_path(self, name: str) -> str:
-        return f"{self.location}/_load_marks/{_check_name(name)}"
-
     def _files_digest(self, name: str) -> str:
         """Digest of the files table ``name`` consists of right now."""
         self.spark.catalog.refreshTable(self.qualified(name))
         files = sorted(self.table(name).inputFiles())
         return hashlib.sha1("\n".join(files).encode()).hexdigest()
 
-    def loaded_through(self, name: str) -> DataFrame | None:
-        """One-row frame (``high``) holding the load mark of table ``name``,
-        or None when there is no valid mark.  A mark records the files the
-        table had when it was set, so any later write by other means (a
-        replace, an append of rows) invalidates it."""
-        try:
-            mark = self.spark.read.parquet(self._mark_path(name))
-            row = mark.first()
-        except Exception:
+    def loaded_through(self, name: str) -> int | None:
+        """The load mark of table ``name``: the highest key of its last
+        completed incremental run, or None.
+
+        The mark is kept in the table's catalog properties, with a digest of
+        the files the table had when it was set.  Replacing the table drops
+        its properties, and any other write changes its files, so a mark is
+        never trusted for content it does not describe; a catalog that does
+        not keep properties between sessions just means a full comparison.
+        """
+        if not self.exists(name):
             return None
-        if row is None or row["files"] != self._files_digest(name):
+        props = {r["key"]: r["value"]
+                 for r in self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)}").collect()}
+        if MARK_PROPERTY not in props or props.get(FILES_PROPERTY) != self._files_digest(name):
             return None
-        return mark.select("high")
+        return int(props[MARK_PROPERTY])
 
     def append_new_rows(self, name: str, source: DataFrame, key: str,
                         keys_increase: bool = False) -> int:
@@ -177,19 +182,20 @@ class Warehouse:
         file.  A run that stops part-way therefore leaves whole keys only, and
         the next run adds exactly the keys still missing: nothing twice.
 
-        With ``keys_increase`` (the source only adds rows with keys above the
-        ones it holds, as an id sequence does) each completed run records the
-        highest key loaded as the table's load mark.  The next run compares
-        only the source and table rows above the mark, so its cost follows
-        the new rows instead of the whole table.  A stop before the mark is
-        written leaves the older mark, so the next run looks at a wider key
-        range, never a narrower one.
+        With ``keys_increase`` (an integer key that the source only adds
+        above the keys it holds, as an id sequence does) each completed run
+        records the highest key loaded as the table's load mark.  The next
+        run compares only the source and table rows above the mark, a filter
+        the Parquet reader applies per row group, so its cost follows the
+        new rows instead of the whole table.  A stop before the mark is set
+        leaves the older mark, so the next run looks at a wider key range,
+        never a narrower one.
         """
         loaded = self.table(name)
         candidates = source
         mark = self.loaded_through(name) if keys_increase else None
         if mark is not None:
-            above = F.col(key) > mark.scalar()
+            above = F.col(key) > F.lit(mark)
             candidates, loaded = source.where(above), loaded.where(above)
         new_rows = (candidates.join(loaded.select(key).distinct(), on=key, how="left_anti")
                               .repartition(F.col(key)))
@@ -200,16 +206,17 @@ class Warehouse:
                  .option("path", self.path(name)).saveAsTable(self.qualified(name)))
         appended = int(obs.get["rows"])
         if keys_increase:
+            self.spark.catalog.refreshTable(self.qualified(name))
             stored = self.table(name)
             if mark is not None:
-                stored = stored.where(F.col(key) > mark.scalar())
-            high = stored.agg(F.max(F.col(key)).alias("high"))
-            if mark is not None:
-                high = high.select(F.coalesce("high", mark.scalar()).alias("high"))
-            # the new mark is computed from the old one: cut that lineage
-            # before overwriting the file it was read from
-            high = high.select("high", F.lit(self._files_digest(name)).alias("files"))
-            high.checkpoint(eager=True).write.mode("overwrite").parquet(self._mark_path(name))
+                stored = stored.where(F.col(key) > F.lit(mark))
+            high = stored.agg(F.max(F.col(key))).first()[0]
+            high = mark if high is None else int(high)
+            if high is not None:
+                self.spark.sql(
+                    f"ALTER TABLE {self.qualified(name)} SET TBLPROPERTIES "
+                    f"('{MARK_PROPERTY}' = '{high}', "
+                    f"'{FILES_PROPERTY}' = '{self._files_digest(name)}')")
         return appended
 
     def merge_by_key(self, name: str, updates: DataFrame, key: str) -> DataFrame:

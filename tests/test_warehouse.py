@@ -124,7 +124,7 @@ def test_incremental_append_with_a_load_mark(spark, warehouse):
     # the source grows in id order between runs
     warehouse.append_new_rows(FACT_TABLE, source.where(F.col("fact_id") <= ids[1]), "fact_id",
                               keys_increase=True)
-    first_mark = warehouse.loaded_through(FACT_TABLE).first().high
+    first_mark = warehouse.loaded_through(FACT_TABLE)
     assert first_mark == source.where(F.col("fact_id") <= ids[1]).agg(F.max("fact_id")).first()[0]
     warehouse.append_new_rows(FACT_TABLE, source, "fact_id", keys_increase=True)
     assert warehouse.append_new_rows(FACT_TABLE, source, "fact_id", keys_increase=True) == 0
