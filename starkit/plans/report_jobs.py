@@ -137,7 +137,7 @@ KPI_REPORT_RUN_SQL = KPI_REPORT_SQL
 CHART_TABLES = ("spend_by_discount", "conversion_by_year", "education_known", "education_filled")
 
 
-def chart_points(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+def _chart_points(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """(label, year, month, value) points of each chart."""
     none_s, none_i = F.lit(None).cast("string"), F.lit(None).cast("int")
     spend = report_spend_by_discount(spark, folder)
@@ -162,7 +162,7 @@ def report_tables_refresh(spark: SparkSession, folder: str) -> DataFrame:
     all chart points read back from those tables."""
     marts = warehouse_for(spark, folder, "retail_reports")
     out = None
-    for report, points in chart_points(spark, folder).items():
+    for report, points in _chart_points(spark, folder).items():
         name = f"report_{report}"
         marts.replace_table(name, points)
         stored = marts.table(name).select(F.lit(report).alias("report"), "label", "year",
