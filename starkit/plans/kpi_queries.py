@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starkit.operators import kpis
-from starkit.plans.retail import RETAIL_STAR, distinct_wide, load_tables, with_wide
+from starkit.operators.star import WEIGHT
+from starkit.plans.retail import RETAIL_STAR, distinct_wide, load_tables, weighted_wide, with_wide
 
 # SQL building blocks, written to give the same doubles as the DataFrame
 # expressions: exact sums, one cast to double, then the division.
@@ -379,3 +380,35 @@ def approx_customer_share_by_age(spark: SparkSession, folder: str) -> DataFrame:
     """Sketch estimate of the customer share per age group."""
     return kpis.approx_entity_share(
         distinct_wide(spark, folder, ["customer_key", "age_group"]), by=["age_group"])
+
+
+# ---------------------------------------------------------------- further breakdowns
+
+def conversion_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Conversion rate per product category; when the product dimension is
+    too big to broadcast it is joined after the purchases are aggregated per
+    product."""
+    return _conversion(spark, folder, ["category"], order=True)
+
+
+CONVERSION_BY_CATEGORY_SQL = _grouped_sql(CONVERSION_SQL, "conversion_pct", ["category"], True)
+
+
+def avg_spend_by_age_group(spark: SparkSession, folder: str) -> DataFrame:
+    """Average spend per transaction for each age group."""
+    return _avg(spark, folder, ["age_group"], order=True)
+
+
+AVG_SPEND_BY_AGE_GROUP_SQL = _grouped_sql(MEAN_SPEND_SQL, "avg_spend", ["age_group"], True)
+
+
+def return_rate_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean stored return rate (share of the row's goods returned) per
+    product category, over the non-null rates of the wide rows."""
+    wide = weighted_wide(spark, folder, ["category", "return_rate"])
+    return kpis.average(wide, value="return_rate", by=["category"], name="avg_return_rate",
+                        order=True, weight=WEIGHT)
+
+
+RETURN_RATE_BY_CATEGORY_SQL = _grouped_sql(
+    "SUM(return_rate) / CAST(COUNT(return_rate) AS DOUBLE)", "avg_return_rate", ["category"], True)
