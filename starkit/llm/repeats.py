@@ -136,7 +136,6 @@ def repeated_spans(docs: DataFrame, length: int = DEFAULT_LENGTH) -> DataFrame:
     differing = (shared.where("kinds > 1 or twice")
                  .select("mark", "content", "copies", "kinds", "sample.*").withColumnRenamed("doc_id", "_doc"))
     segments = (keyed.join(differing, "_row").where(F.col("doc_id").eqNullSafe(F.col("_doc")))
-                .dropDuplicates(["mark", "content"])
                 .select("mark", "content", "copies", "kinds",
                         F.substring(F.col("text").cast("binary"), F.col("first") + 1, F.col("last") - F.col("first") + length)
                         .alias("data")))
