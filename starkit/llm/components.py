@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starkit.llm.tables import stored
+
 
 def _hook(edges: DataFrame, both_ways: bool) -> DataFrame:
     """One pass over the neighbours of every node: its larger neighbours
@@ -12,7 +14,9 @@ def _hook(edges: DataFrame, both_ways: bool) -> DataFrame:
     node among them."""
     if both_ways:
         edges = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    smallest = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("low"))
+    # Read back from storage, it is joined by a shuffle of its own, of which
+    # Spark can split the partition of a node with very many neighbours.
+    smallest = stored(edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("low")), "components")
     tied = edges.join(smallest, edges["a"] == smallest["node"])
     if both_ways:
         tied = tied.where("b > a").select(F.col("b").alias("a"), F.least("a", "low").alias("b"))

@@ -42,12 +42,13 @@ def propagate_labels(groups: DataFrame, shards: int, quota: int, rounds: int = 1
     names = [f"votes_{k}" for k in range(shards)]
     for step in range(rounds):
         # Votes of a group per shard.  A fraction that depends on the group
-        # settles ties, so that all members settle them alike.
+        # settles ties, so that all members settle them alike.  The table is
+        # stored so that Spark can split the join of a very large group.
         votes = (members.join(placed, "doc_id").groupBy("group")
                  .agg(*[F.sum((F.col("shard") == k).cast("long")).alias(n) for k, n in enumerate(names)])
                  .select("group", *[(F.col(n) + F.pmod(F.xxhash64("group", F.lit(k)), F.lit(1000)) / 1001).alias(n)
                                     for k, n in enumerate(names)]))
-        wishes = (members.join(votes, "group").groupBy("doc_id").agg(*[F.sum(n).alias(n) for n in names])
+        wishes = (members.join(stored(votes, "sharding"), "group").groupBy("doc_id").agg(*[F.sum(n).alias(n) for n in names])
                   .withColumn("wish", F.array_position(F.array(*names), F.greatest(*names)).cast("int") - 1))
         asked = placed.join(wishes.select("doc_id", "wish"), "doc_id").checkpoint()
         demand = {(r["shard"], r["wish"]): r["n"]
