@@ -71,9 +71,10 @@ WIDE_VIEW_NAME = "fact_with_dim"
 SOURCE_TABLES = RETAIL_STAR.table_names
 
 
-def load_tables(spark: SparkSession, folder: str) -> Mapping[str, DataFrame]:
-    """The eight source tables in ``folder``, each opened on first use."""
-    return read_tables(spark, folder, SOURCE_TABLES)
+def load_tables(spark: SparkSession, folder: str | Mapping[str, DataFrame]) -> Mapping[str, DataFrame]:
+    """The eight source tables in ``folder``, each opened on first use.  Tables
+    that are open already, as a warehouse gives them, are taken as they are."""
+    return folder if isinstance(folder, Mapping) else read_tables(spark, folder, SOURCE_TABLES)
 
 
 def wide_view(spark: SparkSession, folder: str,

@@ -66,5 +66,6 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def warehouse_root(spark: SparkSession) -> str:
-    """Spark's own warehouse folder (``spark.sql.warehouse.dir``)."""
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    """Where warehouses live unless the caller names a place: a folder that all
+    executors share."""
+    return f"{checkpoint_root(spark)}/warehouse"

@@ -1,11 +1,11 @@
 """Warehouse tables: Parquet folders under one location, registered as
 external tables of one catalog database.
 
-* ``replace_table`` overwrites a table's folder in one Spark write, so a
-  re-run never appends; a run that stops part-way leaves at most that one
-  table incomplete, and running again replaces it whole.
+* ``replace_table`` writes each new copy of a table to a folder of its own and
+  points the table at it only once it is complete.  A write that fails leaves
+  the table as it was, and frames read earlier keep their rows.
 * ``table`` finds a table by name in this session, or registers it again
-  from its folder when the session is new (another process).
+  from its newest complete copy when the session is new (another process).
 * ``refresh`` copies whole source tables and reports the rows written,
   counted by an observation on the write itself (no second scan).
 * ``append_new_rows`` and ``merge_by_key`` keep a table equal to its source
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starkit.session import warehouse_root
+from starkit.sources.files import LazyTables, read_if_present
 
 ROW_COUNT_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType(), False),
@@ -51,43 +52,73 @@ def _check_name(name: str) -> str:
     return name
 
 
+def _quoted(text: str) -> str:
+    """``text`` as a literal of an SQL statement."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, location: str, database: str):
         self.spark = spark
         self.location = location.rstrip("/")
         self.database = _check_name(database)
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {_quoted(self.location)}")
 
     # ------------------------------------------------------------ names and paths
     def qualified(self, name: str) -> str:
         return f"{self.database}.{_check_name(name)}"
 
-    def path(self, name: str) -> str:
-        return f"{self.location}/{_check_name(name)}"
+    def new_copy(self, name: str) -> str:
+        """A folder for the next copy of table ``name``."""
+        return f"{self.location}/{_check_name(name)}/copy_{uuid.uuid4().hex}"
+
+    def _copies(self, name: str) -> str:
+        """The folder that lists the complete copies of table ``name``."""
+        return f"{self.location}/{_check_name(name)}/complete"
+
+    def _newest_copy(self, name: str) -> tuple[int, str | None]:
+        """Number and folder of the newest complete copy; 0 and None without any."""
+        listed = read_if_present(self.spark, self._copies(name))
+        newest = None if listed is None else listed.orderBy(F.desc("number"), "folder").first()
+        return (0, None) if newest is None else (newest["number"], newest["folder"])
+
+    def _point_to(self, name: str, folder: str) -> None:
+        # Dropping an external table leaves its files alone.
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+        self.spark.sql(f"CREATE TABLE {self.qualified(name)} USING parquet LOCATION {_quoted(folder)}")
 
     def exists(self, name: str) -> bool:
         return self.spark.catalog.tableExists(self.qualified(name))
 
     # ------------------------------------------------------------ tables
     def replace_table(self, name: str, df: DataFrame) -> int:
-        """Write ``df`` as table ``name``, replacing all earlier content.
-        Returns the number of rows written."""
+        """Make ``df`` the content of table ``name`` and return its row count.
+        ``df`` may read the table itself.  Earlier copies stay in the table's
+        folder until someone removes them."""
         obs = Observation(f"rows_{name}_{uuid.uuid4().hex[:8]}")
-        observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-        (observed.write.mode("overwrite").format("parquet")
-                 .option("path", self.path(name))
-                 .saveAsTable(self.qualified(name)))
+        folder = self.new_copy(name)
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(folder)
+        number = self._newest_copy(name)[0] + 1
+        listed = self.spark.range(1).select(F.lit(number).cast("long").alias("number"), F.lit(folder).alias("folder"))
+        listed.write.mode("append").parquet(self._copies(name))
+        self._point_to(name, folder)
         return int(obs.get["rows"])
 
     def table(self, name: str) -> DataFrame:
-        """A stored table by name; re-registers it from its folder when this
-        session's catalog does not know it yet."""
+        """A stored table by name.  When this session's catalog does not know it
+        yet, it is registered from its newest complete copy."""
         if not self.exists(name):
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} "
-                f"USING parquet LOCATION '{self.path(name)}'")
+            folder = self._newest_copy(name)[1]
+            if folder is None:
+                raise ValueError(f"the warehouse at {self.location} has no table {name!r}")
+            self._point_to(name, folder)
         return self.spark.table(self.qualified(name))
 
+    def tables(self, names: Sequence[str]) -> LazyTables:
+        """Stored tables by name, each opened on first use; any job that takes a
+        folder of source tables takes these instead."""
+        return LazyTables(names, self.table)
+
     def refresh(self, sources: Mapping[str, DataFrame]) -> DataFrame:
         """Copy every source table whole into the table of the same name.
 
@@ -175,7 +206,8 @@ class Warehouse:
     def append_new_rows(self, name: str, source: DataFrame, key: str,
                         keys_increase: bool = False) -> int:
         """Append every source row whose ``key`` is not in the table yet, all
-        copies of it; returns the rows appended.
+        copies of it; returns the rows appended.  A NULL key is a key like any
+        other.
 
         New rows are found by an anti-join on the key and hash-partitioned on
         it before writing, so all copies of one key land in the same task's
@@ -197,13 +229,13 @@ class Warehouse:
         if mark is not None:
             above = F.col(key) > F.lit(mark)
             candidates, loaded = source.where(above), loaded.where(above)
-        new_rows = (candidates.join(loaded.select(key).distinct(), on=key, how="left_anti")
+        known = loaded.select(F.col(key).alias("_known")).distinct()
+        new_rows = (candidates.join(known, F.col(key).eqNullSafe(F.col("_known")), "left_anti")
                               .repartition(F.col(key)))
         obs = Observation(f"append_{name}_{uuid.uuid4().hex[:8]}")
-        (new_rows.select(*source.columns)
+        (new_rows.select(*loaded.columns)
                  .observe(obs, F.count(F.lit(1)).alias("rows"))
-                 .write.mode("append").format("parquet")
-                 .option("path", self.path(name)).saveAsTable(self.qualified(name)))
+                 .write.insertInto(self.qualified(name)))
         appended = int(obs.get["rows"])
         if keys_increase:
             self.spark.catalog.refreshTable(self.qualified(name))
@@ -224,14 +256,13 @@ class Warehouse:
         rows of that key; other keys keep their rows.  Merging the same
         updates again changes nothing.
 
-        The merged rows are checkpointed (to the session's shared checkpoint
-        folder) before the table is replaced, so the write never reads the
-        files it overwrites.
+        A NULL key is a key like any other.  The merged rows form a new copy of
+        the table, so a failed merge loses nothing.
         """
         current = self.table(name)
-        changed = updates.select(key).distinct()
-        kept = current.join(changed, on=key, how="left_anti")
-        merged = kept.unionByName(updates.select(*current.columns)).checkpoint(eager=True)
+        changed = updates.select(F.col(key).alias("_changed")).distinct()
+        kept = current.join(changed, F.col(key).eqNullSafe(F.col("_changed")), "left_anti")
+        merged = kept.unionByName(updates.select(*current.columns))
         self.replace_table(name, merged)
         return self.table(name)
 
@@ -255,7 +286,7 @@ def warehouse_for(spark: SparkSession, source_folder: str, name: str = "retail",
 
     Its database is named after ``name`` and the source folder, so mirrors
     of different sources never overwrite each other; it lives under
-    ``location`` or else Spark's warehouse folder.
+    ``location`` or else a folder shared by all executors.
     """
     tag = hashlib.sha1(source_folder.rstrip("/").encode()).hexdigest()[:10]
     database = f"{name}_{tag}"

@@ -4,6 +4,7 @@ restart after a stopped refresh, incremental append and merge by key."""
 import pytest
 from pyspark.sql import functions as F
 
+from starkit.plans.report_jobs import kpi_report
 from starkit.plans.retail import FACT_TABLE, SOURCE_TABLES, WIDE_VIEW_NAME, load_tables
 from starkit.plans.warehouse_jobs import define_wide_view
 from starkit.warehouse import Warehouse
@@ -66,10 +67,10 @@ def test_restart_after_a_stopped_refresh(spark, warehouse):
     warehouse.refresh(sources)
     names = list(SOURCE_TABLES)
     warehouse.replace_table(names[0], sources[names[0]])
-    # a half-written copy lands beside the old files, as an interrupted write would leave it
+    # an interrupted write leaves half a copy, which the table never points at
     half = sources[names[1]].where(F.pmod(F.xxhash64(*sources[names[1]].columns), F.lit(2)) == 0)
-    half.write.mode("append").parquet(warehouse.path(names[1]))
-    assert warehouse.table(names[1]).count() > sources[names[1]].count()
+    half.write.parquet(warehouse.new_copy(names[1]))
+    assert warehouse.table(names[1]).count() == sources[names[1]].count()
     warehouse.refresh(sources)
     for name in names:
         assert as_bag(warehouse.table(name).collect()) == as_bag(sources[name].collect())
@@ -144,3 +145,51 @@ def test_a_replaced_table_ignores_its_old_load_mark(spark, warehouse):
     assert warehouse.loaded_through(FACT_TABLE) is None
     warehouse.append_new_rows(FACT_TABLE, source, "fact_id", keys_increase=True)
     assert as_bag(warehouse.table(FACT_TABLE).collect()) == as_bag(source.collect())
+
+
+def test_frames_outlive_later_refreshes(spark, warehouse):
+    sources = load_tables(spark, data_folder("sf0.001"))
+    warehouse.refresh(sources)
+    view, table, inventory = define_wide_view(spark, warehouse), warehouse.table("dim_demo"), warehouse.inventory()
+    warehouse.refresh({**sources, "dim_demo": sources["dim_demo"].limit(0)})
+    assert view.where("sex is not null").count() > 0
+    assert as_bag(table.collect()) == as_bag(sources["dim_demo"].collect())
+    assert inventory.count() == len(SOURCE_TABLES) + 1
+    assert warehouse.table("dim_demo").count() == 0
+
+
+def test_a_failed_replace_leaves_the_old_rows(spark, warehouse):
+    source = load_tables(spark, data_folder("sf0.001"))["dim_discount"]
+    warehouse.replace_table("dim_discount", source)
+    broken = source.withColumn("discount_key", F.raise_error(F.lit("stopped on purpose")).cast("long"))
+    with pytest.raises(Exception, match="stopped on purpose"):
+        warehouse.replace_table("dim_discount", broken)
+    assert as_bag(warehouse.table("dim_discount").collect()) == as_bag(source.collect())
+
+
+def test_a_new_catalog_finds_the_newest_complete_copy(spark, warehouse):
+    source = load_tables(spark, data_folder("sf0.001"))["dim_socio"]
+    warehouse.replace_table("dim_socio", source.limit(3))
+    warehouse.replace_table("dim_socio", source)
+    source.limit(1).write.parquet(warehouse.new_copy("dim_socio"))
+    # another database over the same folder knows none of its tables yet
+    later = Warehouse(spark, warehouse.location, f"{warehouse.database}_later")
+    assert as_bag(later.table("dim_socio").collect()) == as_bag(source.collect())
+    with pytest.raises(ValueError, match="no table 'dim_date'"):
+        later.table("dim_date")
+
+
+def test_null_keys_are_appended_and_merged_once(spark, warehouse):
+    rows = spark.createDataFrame([(1, "a"), (None, "b")], "k long, v string")
+    warehouse.replace_table("keyed", rows.limit(0))
+    assert [warehouse.append_new_rows("keyed", rows, "k") for _ in range(2)] == [2, 0]
+    for _ in range(2):
+        merged = warehouse.merge_by_key("keyed", rows.where("k is null"), "k")
+    assert as_bag(merged.collect()) == as_bag(rows.collect())
+
+
+def test_kpis_are_computed_from_a_loaded_warehouse(spark, warehouse):
+    folder = data_folder("sf0.001")
+    warehouse.refresh(load_tables(spark, folder))
+    stored = warehouse.tables(SOURCE_TABLES)
+    assert as_bag(kpi_report(spark, stored).collect()) == as_bag(kpi_report(spark, folder).collect())
