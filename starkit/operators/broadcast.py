@@ -1,13 +1,12 @@
-"""Broadcast a join side only when its size is measured to be small.
-
-The check counts the candidate side's rows and bytes over at most
-``max_rows + 1`` rows (a ``limit`` stops each task early).  For a side that
-is a plain scan of stored tables, the stored size of its input files is
-looked up first (file metadata only, nothing is read): a side whose files
-are far larger than the byte limit is refused without scanning a row, so
-the check costs little even on a huge, many-partition table.  A side over
-either limit is joined the ordinary way: Spark shuffles both sides and AQE
-splits skewed partitions at run time.
+"""Broadcast a join side only when its size is known to be small.
+
+A side that only selects from stored tables is sized by Spark's own plan
+statistics: the stored bytes of its files, as listed when the table was opened,
+with a margin for compression.  That starts no job and never outlives a
+rewritten file.  Any other side is counted, over at most ``max_rows + 1`` rows
+(a ``limit`` stops each task early).  A side over either limit is joined the
+ordinary way: Spark shuffles both sides and AQE splits skewed partitions at run
+time.
 """
 
 from __future__ import annotations
@@ -20,9 +19,8 @@ from pyspark.sql import types as T
 
 DEFAULT_MAX_ROWS = 2_000_000
 DEFAULT_MAX_BYTES = 64 * 1024 * 1024
-# Stored (compressed, all columns) bytes a scanned side may have before its
-# rows are counted at all, as a multiple of the in-memory byte limit.
-STORED_BYTES_FACTOR = 4
+# How much larger than its stored columns a table may be in memory.
+COMPRESSION_MARGIN = 4
 
 
 @dataclass(frozen=True)
@@ -32,17 +30,6 @@ class SideSize:
     bounded: bool
 
 
-_measured: dict[tuple, SideSize] = {}
-_MEASURED_KEEP = 4096
-
-
-def _remember(key: tuple, size: SideSize) -> SideSize:
-    if len(_measured) >= _MEASURED_KEEP:
-        _measured.pop(next(iter(_measured)))
-    _measured[key] = size
-    return size
-
-
 def _row_bytes(df: DataFrame) -> Column:
     """Rough in-memory size of one row: strings by their UTF-8 length,
     fixed-width types by their width."""
@@ -61,49 +48,30 @@ def _row_bytes(df: DataFrame) -> Column:
     return total.cast("long")
 
 
-def stored_bytes(df: DataFrame, files: tuple[str, ...]) -> int:
-    """Total stored size of ``files``, from file metadata alone (the
-    ``binaryFile`` source does not read contents unless asked to)."""
-    if not files:
-        return 0
-    sizes = df.sparkSession.read.format("binaryFile").load(list(files)).select("length")
-    return int(sizes.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0])
+def _planned_size(df: DataFrame, max_rows: int, max_bytes: int) -> SideSize:
+    """Size by the optimised plan's statistics; -1 rows, as none is counted."""
+    size = COMPRESSION_MARGIN * int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    # At 8 bytes a column, the fewest that a column of keys takes.
+    return SideSize(-1, size, size <= max_bytes and size <= 8 * COMPRESSION_MARGIN * len(df.columns) * max_rows)
 
 
 def measure_side(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS,
                  max_bytes: int = DEFAULT_MAX_BYTES, scan: bool = False) -> SideSize:
-    """Row count and byte size of ``df``, reading at most ``max_rows + 1`` rows.
-
-    With ``scan`` (``df`` only selects and filters stored tables) the stored
-    size of its input files is checked first, and a side whose files exceed
-    ``STORED_BYTES_FACTOR`` times ``max_bytes`` is refused unread.
-
-    Results are remembered per plan and input file list, so re-running a
-    query over unchanged inputs does not measure again; rewritten files have
-    new names and are measured afresh.
-    """
-    try:
-        files = tuple(sorted(df.inputFiles()))
-    except Exception:
-        files = ()
-    key = (df.semanticHash(), files, max_rows, max_bytes, scan)
-    if key in _measured:
-        return _measured[key]
-    if scan and files:
-        on_disk = stored_bytes(df, files)
-        if on_disk > STORED_BYTES_FACTOR * max_bytes:
-            return _remember(key, SideSize(-1, on_disk, False))
+    """Size of ``df``: planned with ``scan`` (``df`` only selects and filters
+    stored tables), else counted over at most ``max_rows + 1`` rows."""
+    if scan:
+        return _planned_size(df, max_rows, max_bytes)
     row = (df.limit(max_rows + 1)
              .agg(F.count(F.lit(1)).alias("rows"),
                   F.coalesce(F.sum(_row_bytes(df)), F.lit(0)).alias("bytes"))
              .first())
     rows, size = int(row["rows"]), int(row["bytes"])
-    return _remember(key, SideSize(rows, size, rows <= max_rows and size <= max_bytes))
+    return SideSize(rows, size, rows <= max_rows and size <= max_bytes)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS,
                        max_bytes: int = DEFAULT_MAX_BYTES, scan: bool = False) -> DataFrame:
-    """``F.broadcast(df)`` when it is measured within both limits, else ``df``."""
+    """``F.broadcast(df)`` when it is within both limits, else ``df``."""
     if measure_side(df, max_rows, max_bytes, scan).bounded:
         return F.broadcast(df)
     return df

@@ -97,9 +97,12 @@ def orphan_keys(tables: Mapping[str, DataFrame], schema: StarSchema) -> DataFram
          .cast("long").alias("null_rows"),
         F.coalesce(F.sum(F.when(orphan, F.col("rows"))), F.lit(0)).cast("long").alias("orphan_rows"),
         F.count(F.when(orphan, F.lit(1))).cast("long").alias("orphan_keys"))
-    order = F.create_map(*[x for i, d in enumerate(schema.dimensions)
-                           for x in (F.lit(d.fact_key), F.lit(i))])
-    return per_key.orderBy(order[F.col("key_column")])
+    # Every key has its row, also when there are no facts.
+    keys = F.array(*[F.lit(d.fact_key) for d in schema.dimensions])
+    every = tables[schema.fact].sparkSession.range(1).select(F.posexplode(keys).alias("_order", "key_column"))
+    counts = ("null_rows", "orphan_rows", "orphan_keys")
+    return (every.join(per_key, "key_column", "left").orderBy("_order")
+            .select("key_column", *[F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in counts]))
 
 
 def repeated_rows(fact: DataFrame, key: str = "fact_id") -> DataFrame:

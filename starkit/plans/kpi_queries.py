@@ -12,6 +12,8 @@ and compare.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -230,10 +232,11 @@ REVENUE_PER_TRANSACTION_BY_MONTH_SQL = _grouped_sql(
 BREAKDOWN_COLUMNS = ("year", "discount_used", "customer_status")
 
 
-def kpi_breakdown(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows, spend, conversion and revenue per (year, discount use, status)."""
-    by = list(BREAKDOWN_COLUMNS)
-    return kpis.star_kpis(load_tables(spark, folder), RETAIL_STAR, by)
+def kpi_breakdown(spark: SparkSession, folder: str,
+                  by: Sequence[str] = BREAKDOWN_COLUMNS) -> DataFrame:
+    """Rows, spend, conversion and revenue per value of any wide-view columns,
+    by default year, discount use and customer status."""
+    return kpis.star_kpis(load_tables(spark, folder), RETAIL_STAR, list(by))
 
 
 KPI_BREAKDOWN_SQL = with_wide(f"""

@@ -41,9 +41,11 @@ LEFT JOIN (SELECT column_name, column_type FROM (DESCRIBE {table})) d
     for table, columns in RETAIL_STAR.required_columns().items())
 
 
-def warehouse_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Copy the eight source tables into the warehouse; rows read per table."""
-    return warehouse_for(spark, folder).refresh(load_tables(spark, folder))
+def warehouse_full_refresh(spark: SparkSession, folder: str,
+                           location: str | None = None) -> DataFrame:
+    """Copy the eight source tables into the warehouse at ``location`` (see
+    :func:`warehouse_for`); rows read per table."""
+    return warehouse_for(spark, folder, location=location).refresh(load_tables(spark, folder))
 
 
 WAREHOUSE_FULL_REFRESH_SQL = " UNION ALL ".join(

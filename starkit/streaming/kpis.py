@@ -11,10 +11,9 @@ double-counts a file's rows, and rows count as often as they occur.
   not by the data, so it is written out whole (complete mode) after every
   micro-batch; every KPI is a roll-up of it, and a back-dated row simply
   updates its own month.
-* Distinct customers and distinct (customer, attribute) tuples are kept
-  as a streaming aggregation of each tuple to the time it was first seen
-  (map-side combined, so a hot key is not shuffled row by row); each
-  micro-batch writes only how many tuples it saw first.
+* Distinct customers and distinct (customer, attribute) tuples: each
+  micro-batch writes its own distinct tuples to its own folder, and the
+  folders are counted together.  Nothing depends on the time of a batch.
 
 Results are written by ``foreachBatch`` in overwrite mode: a micro-batch
 that is replayed after a failure rewrites the same result, so the sink is
@@ -31,9 +30,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starkit.functions.measures import percent_of
-from starkit.operators.kpis import ordered
+from starkit.operators.kpis import ordered, partial_measures, rolled_measures
 from starkit.operators.star import StarSchema, star_join
 from starkit.plans.retail import RETAIL_STAR
+from starkit.sources.files import read_if_present
 
 FINE_GRAIN = ("discount_used", "customer_status", "year", "month")
 
@@ -86,99 +86,55 @@ def _run_complete(aggregated: DataFrame, folders: StreamFolders, part: str) -> N
     query.awaitTermination()
 
 
-def _fine_grain_measures(wide: DataFrame) -> DataFrame:
-    return wide.groupBy(*FINE_GRAIN).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum("spend_per_txn").alias("spend_sum"),
-        F.count("spend_per_txn").alias("spend_count"),
-        F.sum("visits").alias("visits_sum"),
-        F.sum("revenue").alias("revenue_sum"))
-
-
 def _roll_up(fine: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Spend, conversion and revenue per ``by`` from the fine-grain state,
-    with the same arithmetic as the batch KPIs."""
-    exprs = [
-        F.sum("rows").alias("rows"),
-        F.try_divide(F.sum("spend_sum").cast("double"),
-                     F.sum("spend_count").cast("double")).alias("avg_spend"),
-        F.try_divide(F.lit(100.0) * F.sum("rows").cast("double"),
-                     F.sum("visits_sum").cast("double")).alias("conversion_pct"),
-        F.try_divide(F.sum("revenue_sum").cast("double"),
-                     F.sum("rows").cast("double")).alias("revenue_per_txn"),
-    ]
-    return fine.groupBy(*by).agg(*exprs) if by else fine.agg(*exprs)
+    """Spend, conversion and revenue per ``by`` from the fine-grain state."""
+    return fine.groupBy(*by).agg(*rolled_measures(with_revenue=True))
 
 
 def _update_fine_grain(stream: DataFrame, dimensions: Mapping[str, DataFrame],
                        folders: StreamFolders) -> DataFrame:
     wide = wide_stream(stream, dimensions,
                        list(FINE_GRAIN) + ["spend_per_txn", "visits", "revenue"])
-    _run_complete(_fine_grain_measures(wide), folders, "fine_grain")
+    _run_complete(partial_measures(wide, FINE_GRAIN, revenue="revenue"), folders, "fine_grain")
     return stream.sparkSession.read.parquet(folders.result("fine_grain"))
 
 
-def _run_new_key_counts(keyed: DataFrame, keys: Sequence[str], by: Sequence[str],
-                        folders: StreamFolders, part: str) -> DataFrame:
-    """Count, per ``by`` value, the ``keys`` tuples seen for the first time,
-    and return the running totals.
-
-    The stream is aggregated per tuple to the time it was first seen.  That
-    aggregation is combined map-side, so a hot key leaves each task as one
-    row, and its state holds each distinct tuple once.  Spark evaluates
-    ``current_timestamp()`` as the micro-batch's timestamp, recorded in the
-    offset log, so a tuple is new in a batch exactly when its first-seen
-    time equals that timestamp, also when the batch is replayed (batches
-    run one after another, each taking well over the timestamp's one
-    millisecond resolution, so no two share a timestamp).  Each
-    batch writes only its counts of new tuples, to its own folder in
-    overwrite mode; the totals are sums over those folders.
+def _distinct_so_far(keyed: DataFrame, folders: StreamFolders, part: str) -> DataFrame:
+    """The distinct rows of ``keyed`` since the stream began.
+
+    Each micro-batch keeps its distinct rows, combined map-side so that a hot
+    key leaves each task once, in a folder named after the batch.  A batch that
+    is replayed rewrites its folder, and rows delivered again count once.
     """
     target = folders.result(part)
-    first_seen = (keyed.select(*keys, F.current_timestamp().alias("seen"))
-                       .groupBy(*keys).agg(F.min("seen").alias("first_seen"))
-                       .withColumn("batch_time", F.current_timestamp()))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.where(F.col("first_seen") == F.col("batch_time"))
-        counts = (fresh.groupBy(*by).agg(F.count(F.lit(1)).alias("new"))
-                  if by else fresh.agg(F.count(F.lit(1)).alias("new")))
-        counts.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+        batch.distinct().write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
 
-    query = (first_seen.writeStream.outputMode("update")
-             .foreachBatch(write)
+    query = (keyed.writeStream.foreachBatch(write)
              .option("checkpointLocation", folders.checkpoint(part))
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
     spark = keyed.sparkSession
-    try:
-        found = spark.read.parquet(target)
-    except Exception:
-        return spark.createDataFrame([], "new long" if not by else
-                                     ", ".join([f"{c} string" for c in by] + ["new long"]))
-    return (found.groupBy(*by).agg(F.sum("new").alias("new")) if by
-            else found.agg(F.sum("new").alias("new")))
+    found = read_if_present(spark, target)
+    return (spark.createDataFrame([], keyed.schema) if found is None
+            else found.select(*keyed.columns).distinct())
 
 
 def _update_customer_count(stream: DataFrame, folders: StreamFolders,
                            key: str = "customer_key") -> DataFrame:
     keyed = stream.select(key).where(F.col(key).isNotNull())
-    totals = _run_new_key_counts(keyed, [key], [], folders, "customer_count")
-    return totals.select(F.col("new").alias("customers"))
+    return _distinct_so_far(keyed, folders, "customer_count").agg(F.count(F.lit(1)).alias("customers"))
 
 
 def _update_tuple_counts(stream: DataFrame, dimensions: Mapping[str, DataFrame],
                          folders: StreamFolders, by: Sequence[str],
                          key: str = "customer_key") -> DataFrame:
-    part = "tuples_by_" + "_".join(by)
-    keyed = wide_stream(stream, dimensions, [key, *by])
-    totals = _run_new_key_counts(keyed, [key, *by], list(by), folders, part)
-    return totals.select(*by, F.col("new").alias("tuples"))
-
-
-def _empty_safe_count(counts: DataFrame) -> DataFrame:
-    return counts.agg(F.coalesce(F.sum("customers"), F.lit(0)).cast("long").alias("customers"))
+    # Repeated dimension keys cannot change which tuples occur.
+    keyed = star_join({**dimensions, RETAIL_STAR.fact: stream}, RETAIL_STAR, [key, *by], "ignore")
+    tuples = _distinct_so_far(keyed, folders, "tuples_by_" + "_".join(by))
+    return tuples.groupBy(*by).agg(F.count(F.lit(1)).alias("tuples"))
 
 
 def stream_conversion_by_month(spark: SparkSession, fact_folder: str,
@@ -198,7 +154,7 @@ def stream_customer_count(spark: SparkSession, fact_folder: str, folders: Stream
     number of distinct non-NULL customer keys.  The key comes from the fact
     row, so no dimension is needed."""
     stream = fact_stream(spark, fact_folder, max_files_per_trigger=max_files_per_trigger)
-    return _empty_safe_count(_update_customer_count(stream, folders))
+    return _update_customer_count(stream, folders)
 
 
 def stream_customer_share(spark: SparkSession, fact_folder: str,
@@ -210,7 +166,7 @@ def stream_customer_share(spark: SparkSession, fact_folder: str,
     by = list(by)
     stream = fact_stream(spark, fact_folder, max_files_per_trigger=max_files_per_trigger)
     tuples = _update_tuple_counts(stream, dimensions, folders, by)
-    customers = _empty_safe_count(_update_customer_count(stream, folders))
+    customers = _update_customer_count(stream, folders)
     return ordered(tuples.select(*by, percent_of("tuples", customers.scalar()).alias("share_pct")),
                    by)
 
@@ -222,7 +178,7 @@ def stream_kpi_report(spark: SparkSession, fact_folder: str,
     eight-KPI long table (kpi, label, year, month, value)."""
     stream = fact_stream(spark, fact_folder, max_files_per_trigger=max_files_per_trigger)
     fine = _update_fine_grain(stream, dimensions, folders)
-    customers = _empty_safe_count(_update_customer_count(stream, folders))
+    customers = _update_customer_count(stream, folders)
     tuples = _update_tuple_counts(stream, dimensions, folders, ["education"])
     none_s, none_i = F.lit(None).cast("string"), F.lit(None).cast("int")
 

@@ -9,6 +9,7 @@ import pytest
 from starkit.operators.broadcast import broadcast_if_small, measure_side
 from starkit.plans import kpi_queries as kq
 from starkit.plans import report_jobs as rj
+from starkit.plans.retail import load_tables
 
 from tests.conftest import data_folder
 
@@ -129,11 +130,28 @@ def test_weights_stand_for_repeated_keys_of_large_dimensions(spark):
         as_bag(kpis.kpi_breakdown(fanned, ["year"]).collect())
 
 
-def test_large_stored_side_is_refused_without_counting_rows(spark):
-    from starkit.operators.broadcast import measure_side
-
+def test_stored_sides_are_sized_without_a_job(spark, tmp_path):
     fact = spark.read.parquet(f"{FOLDER}/fact_purchases.parquet")
     refused = measure_side(fact, max_bytes=1024, scan=True)
-    assert not refused.bounded and refused.rows == -1 and refused.bytes > 4 * 1024
-    counted = measure_side(fact.select("fact_id"), max_bytes=1 << 30, scan=True)
-    assert counted.bounded and counted.rows == fact.count()
+    assert not refused.bounded and refused.bytes > 4 * 1024
+    assert measure_side(fact.select("fact_id"), max_bytes=1 << 30, scan=True).bounded
+    spark.sparkContext.setJobGroup("sizing", "building a KPI over small dimensions")
+    try:
+        opened = load_tables(spark, FOLDER)
+        for name in opened:  # opening a Parquet table reads a footer, in a job of its own
+            opened[name]
+        before = len(spark.sparkContext.statusTracker().getJobIdsForGroup("sizing"))
+        kq.avg_spend_by_discount(spark, opened)
+        assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("sizing")) == before
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_a_rewritten_dimension_in_a_folder_with_a_space_is_sized_afresh(spark, tmp_path):
+    folder = f"{tmp_path}/my data"
+    for name, table in load_tables(spark, FOLDER).items():
+        table.write.parquet(f"{folder}/{name}.parquet")
+    assert kq.avg_spend_overall(spark, folder).count() == 1
+    small = measure_side(spark.read.parquet(f"{folder}/dim_socio.parquet"), scan=True)
+    spark.range(200_000).write.mode("overwrite").parquet(f"{folder}/dim_socio.parquet")
+    assert measure_side(spark.read.parquet(f"{folder}/dim_socio.parquet"), scan=True).bytes > 10 * small.bytes

@@ -45,3 +45,9 @@ def test_schema_check_lists_every_needed_column(spark):
     assert len(rows) == 42
     assert rows[("dim_demo", "sex")].present is False and rows[("dim_demo", "sex")].data_type is None
     assert rows[("fact_purchases", "revenue")].data_type == "decimal(12,2)"
+
+
+def test_orphan_keys_without_facts(spark):
+    tables = fixture_tables(spark, empty_fact=True)
+    found = quality.orphan_keys(tables, RETAIL_STAR).collect()
+    assert [tuple(r) for r in found] == [(d.fact_key, 0, 0, 0) for d in RETAIL_STAR.dimensions]

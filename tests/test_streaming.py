@@ -76,3 +76,23 @@ def test_nothing_arrived_twice_after_a_rerun(spark, scratch_dir, dims):
     first = stream_customer_count(spark, inp, folders).first().customers
     again = stream_customer_count(spark, inp, folders).first().customers
     assert first == again == kpis.entity_count(wide_view(spark, FOLDER, ["customer_key"])).first()[0]
+
+
+def test_purchases_delivered_again_count_once(spark, scratch_dir):
+    folders, inp = StreamFolders(f"{scratch_dir}/job"), f"{scratch_dir}/input"
+    counts = []
+    for _ in range(2):
+        deliver(spark, inp, range(PARTS))
+        counts.append(stream_customer_count(spark, inp, folders).first().customers)
+    assert counts[0] == counts[1] == kq.customer_count(spark, FOLDER).first().customers
+
+
+def test_an_unreadable_result_is_an_error(spark, scratch_dir):
+    folders, inp = StreamFolders(f"{scratch_dir}/job"), f"{scratch_dir}/input"
+    deliver(spark, inp, range(1))
+    stream_customer_count(spark, inp, folders)
+    # made up for the test: a file that is no Parquet file
+    with open(f"{folders.result('customer_count')}/batch_id=0/part-broken.parquet", "w") as broken:
+        broken.write("not parquet")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        stream_customer_count(spark, inp, folders).collect()
