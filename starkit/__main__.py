@@ -13,9 +13,11 @@ import argparse
 import inspect
 import sys
 
-from starkit.plans import attach_jobs, kpi_queries, quality_jobs, report_jobs, warehouse_jobs
+from starkit.plans import (attach_jobs, kpi_queries, quality_jobs, report_jobs, research_jobs,
+                           warehouse_jobs)
 
-JOB_MODULES = (attach_jobs, kpi_queries, quality_jobs, report_jobs, warehouse_jobs)
+JOB_MODULES = (attach_jobs, kpi_queries, quality_jobs, report_jobs, research_jobs,
+               warehouse_jobs)
 
 
 def available_jobs() -> dict:

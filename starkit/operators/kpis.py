@@ -93,13 +93,14 @@ def partial_measures(df: DataFrame, by: Sequence[str], spend: str = "spend_per_t
     """Decomposable partial aggregates per ``by`` tuple: rows, exact spend
     sum and count, visit sum (and revenue sum).  Coarser groupings are
     exact roll-ups of these."""
-    exprs = [row_count(weight).alias("rows"),
-             weighted_sum(spend, weight).alias("spend_sum"),
-             value_count(spend, weight).alias("spend_count"),
-             weighted_sum(visits, weight).alias("visits_sum")]
-    if revenue is not None:
-        exprs.append(weighted_sum(revenue, weight).alias("revenue_sum"))
-    return df.groupBy(*by).agg(*exprs)
+    sums = _measure_sums(spend, visits, revenue, weight)
+    return df.groupBy(*by).agg(*[sums[c].alias(c) for c in sums])
+
+
+def _measure_sums(spend: str, visits: str, revenue: str | None, weight: str | None) -> dict[str, Column]:
+    sums = {"rows": row_count(weight), "spend_sum": weighted_sum(spend, weight),
+            "spend_count": value_count(spend, weight), "visits_sum": weighted_sum(visits, weight)}
+    return sums if revenue is None else sums | {"revenue_sum": weighted_sum(revenue, weight)}
 
 
 def rolled_measures(with_revenue: bool = False) -> list[Column]:
@@ -131,8 +132,18 @@ def star_partials(tables: Mapping[str, DataFrame], schema: StarSchema, by: Cols,
                   max_broadcast_rows: int = DEFAULT_MAX_ROWS,
                   max_broadcast_bytes: int = DEFAULT_MAX_BYTES) -> DataFrame:
     """Partial measures of the star's wide view per ``by`` tuple (see
-    :func:`partial_measures`), planned for a fact table far larger than
-    any dimension.
+    :func:`partial_measures`), planned by :func:`star_sums`."""
+    return star_sums(tables, schema, by, [spend, visits, revenue],
+                     _measure_sums(spend, visits, revenue, WEIGHT), max_broadcast_rows, max_broadcast_bytes)
+
+
+def star_sums(tables: Mapping[str, DataFrame], schema: StarSchema, by: Cols,
+              columns: Sequence[str], sums: Mapping[str, Column],
+              max_broadcast_rows: int = DEFAULT_MAX_ROWS,
+              max_broadcast_bytes: int = DEFAULT_MAX_BYTES) -> DataFrame:
+    """Sums and counts over the star's wide view per ``by`` tuple, planned for
+    a fact table far larger than any dimension.  ``sums`` names the aggregates
+    over the wide-view ``columns``, in which a row counts ``WEIGHT`` times.
 
     Dimensions whose needed columns are measured small are broadcast into
     the fact scan.  A dimension that provides a ``by`` column but is too
@@ -153,21 +164,19 @@ def star_partials(tables: Mapping[str, DataFrame], schema: StarSchema, by: Cols,
             if not measure_side(side, max_broadcast_rows, max_broadcast_bytes, scan=True).bounded:
                 deferred.append(d)
     early = [c for c in cols if all(c not in d.columns for d in deferred)]
-    wide = star_join(tables, schema, early + [spend, visits, revenue], "weight",
+    exprs = [sums[c].alias(c) for c in sums]
+    wide = star_join(tables, schema, early + list(columns), "weight",
                      max_broadcast_rows, max_broadcast_bytes,
                      deferred=[d.name for d in deferred])
     if not deferred:
-        return partial_measures(wide, cols, spend, visits, revenue, weight=WEIGHT)
+        return wide.groupBy(*cols).agg(*exprs)
     keys = [d.fact_key for d in deferred if d.fact_key not in early]
-    partial = partial_measures(wide, early + keys, spend, visits, revenue, weight=WEIGHT)
+    partial = wide.groupBy(*early, *keys).agg(*exprs)
     for d in deferred:
         needed = [c for c in d.columns if c in cols]
         side = tables[d.name].select(F.col(d.key).alias(d.fact_key), *needed)
         partial = partial.join(side, on=d.fact_key, how="left")
-    return partial.groupBy(*cols).agg(*[F.sum(c).alias(c) for c in PARTIAL_COLUMNS])
-
-
-PARTIAL_COLUMNS = ("rows", "spend_sum", "spend_count", "visits_sum", "revenue_sum")
+    return partial.groupBy(*cols).agg(*[F.sum(c).alias(c) for c in sums])
 
 
 def kpis_of_partials(partials: DataFrame, by: Cols) -> DataFrame:

@@ -17,9 +17,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starkit.functions.measures import ratio_of, value_count, weighted_sum
 from starkit.operators import kpis
 from starkit.operators.star import WEIGHT
-from starkit.plans.retail import RETAIL_STAR, distinct_wide, load_tables, weighted_wide, with_wide
+from starkit.plans.retail import RETAIL_STAR, distinct_wide, load_tables, with_wide
 
 # SQL building blocks, written to give the same doubles as the DataFrame
 # expressions: exact sums, one cast to double, then the division.
@@ -408,9 +409,11 @@ AVG_SPEND_BY_AGE_GROUP_SQL = _grouped_sql(MEAN_SPEND_SQL, "avg_spend", ["age_gro
 def return_rate_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Mean stored return rate (share of the row's goods returned) per
     product category, over the non-null rates of the wide rows."""
-    wide = weighted_wide(spark, folder, ["category", "return_rate"])
-    return kpis.average(wide, value="return_rate", by=["category"], name="avg_return_rate",
-                        order=True, weight=WEIGHT)
+    sums = kpis.star_sums(load_tables(spark, folder), RETAIL_STAR, ["category"], ["return_rate"],
+                          {"total": weighted_sum("return_rate", WEIGHT),
+                           "rated": value_count("return_rate", WEIGHT)})
+    return kpis.ordered(sums.select("category", ratio_of("total", "rated").alias("avg_return_rate")),
+                        "category")
 
 
 RETURN_RATE_BY_CATEGORY_SQL = _grouped_sql(

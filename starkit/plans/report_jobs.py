@@ -11,7 +11,7 @@ from starkit.operators.kpis import star_kpis, star_partials
 from starkit.operators.star import star_join
 from starkit.plans.retail import RETAIL_STAR, SOURCE_TABLES, load_tables, with_wide
 from starkit.plans.warehouse_jobs import define_wide_view
-from starkit.warehouse import warehouse_for
+from starkit.warehouse import Warehouse, warehouse_for
 
 # Label of the unknown education level on the education chart.
 EDUCATION_FILL_LABEL = "Nepojasnjena izobrazba"
@@ -46,7 +46,10 @@ FROM m WHERE year IS NOT NULL GROUP BY year
 
 def report_education_known(spark: SparkSession, folder: str) -> DataFrame:
     """Customer share by education without the unknown level, not rescaled."""
-    shares = kq.customer_share_by_education(spark, folder)
+    return _known_levels(kq.customer_share_by_education(spark, folder))
+
+
+def _known_levels(shares: DataFrame) -> DataFrame:
     return shares.where(F.col("education").isNotNull() & F.col("share_pct").isNotNull())
 
 
@@ -97,6 +100,12 @@ def kpi_report(spark: SparkSession, folder: str) -> DataFrame:
     return report_from_tables(load_tables(spark, folder))
 
 
+def warehouse_kpi_report(warehouse: Warehouse) -> DataFrame:
+    """The eight KPI results over the stored tables of a warehouse that was
+    loaded earlier, from files or from a database.  The sources are not read."""
+    return report_from_tables(warehouse.tables(SOURCE_TABLES))
+
+
 def kpi_report_run(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh the warehouse, define the wide view over it, and compute the
     eight KPI results from that one snapshot: the refreshed warehouse tables
@@ -104,7 +113,7 @@ def kpi_report_run(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = warehouse_for(spark, folder)
     warehouse.refresh(load_tables(spark, folder))
     define_wide_view(spark, warehouse)
-    return report_from_tables({t: warehouse.table(t) for t in SOURCE_TABLES})
+    return warehouse_kpi_report(warehouse)
 
 
 KPI_REPORT_SQL = with_wide(f"""
@@ -137,13 +146,14 @@ KPI_REPORT_RUN_SQL = KPI_REPORT_SQL
 CHART_TABLES = ("spend_by_discount", "conversion_by_year", "education_known", "education_filled")
 
 
-def _chart_points(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """(label, year, month, value) points of each chart."""
+def _chart_points(spark: SparkSession, folder: str, shares: DataFrame) -> dict[str, DataFrame]:
+    """(label, year, month, value) points of each chart; ``shares`` are the
+    customer shares by education."""
     none_s, none_i = F.lit(None).cast("string"), F.lit(None).cast("int")
     spend = report_spend_by_discount(spark, folder)
     monthly = kq.conversion_by_month(spark, folder).where(F.col("year").isNotNull())
-    known = report_education_known(spark, folder)
-    filled = report_education_filled(spark, folder)
+    known = _known_levels(shares)
+    filled = reports.fill_label(shares, "education", EDUCATION_FILL_LABEL)
     return {
         "spend_by_discount": spend.select("label", none_i.alias("year"), none_i.alias("month"),
                                           "value"),
@@ -159,10 +169,12 @@ def _chart_points(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 def report_tables_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Write one stored table per chart (replacing earlier ones) and return
-    all chart points read back from those tables."""
+    all chart points read back from those tables.  Both education charts are
+    drawn from one stored table of shares."""
     marts = warehouse_for(spark, folder, "retail_reports")
+    marts.replace_table("education_shares", kq.customer_share_by_education(spark, folder))
     out = None
-    for report, points in _chart_points(spark, folder).items():
+    for report, points in _chart_points(spark, folder, marts.table("education_shares")).items():
         name = f"report_{report}"
         marts.replace_table(name, points)
         stored = marts.table(name).select(F.lit(report).alias("report"), "label", "year",

@@ -86,12 +86,6 @@ def wide_view(spark: SparkSession, folder: str,
     return star_join(load_tables(spark, folder), RETAIL_STAR, columns, multiplicity)
 
 
-def weighted_wide(spark: SparkSession, folder: str, columns: Iterable[str]) -> DataFrame:
-    """Wide rows for sums and counts: ``columns`` plus ``_weight``, the
-    number of view rows each row stands for."""
-    return wide_view(spark, folder, columns, "weight")
-
-
 def distinct_wide(spark: SparkSession, folder: str, columns: Iterable[str]) -> DataFrame:
     """Wide rows for distinct counts, where repeated rows make no difference."""
     return wide_view(spark, folder, columns, "ignore")

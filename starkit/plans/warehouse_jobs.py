@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starkit.operators import quality
+from starkit.operators.cleaning import agreed_values, rows_of_repeated_keys, split_copies
 from starkit.plans.retail import (FACT_TABLE, RETAIL_STAR, SOURCE_TABLES, WIDE_VIEW_NAME,
-                                  load_tables, wide_view, wide_view_sql)
+                                  load_tables, wide_view, wide_view_sql, with_wide)
 from starkit.sources.files import read_table
 from starkit.warehouse import Warehouse, warehouse_for
 
@@ -119,6 +120,60 @@ def wide_table_materialize(spark: SparkSession, folder: str) -> DataFrame:
     return marts.table("fact_with_dim_rows")
 
 
+# Exact monthly sums from which spend and conversion of any coarser grouping follow.
+MONTHLY_SALES = """
+SELECT year, month, category, country, COUNT(*) AS purchases,
+       CAST(SUM(quantity) AS BIGINT) AS quantity, SUM(revenue) AS revenue,
+       SUM(discount_amount) AS discount_amount, CAST(SUM(visits) AS BIGINT) AS visits,
+       SUM(spend_per_txn) AS spend, COUNT(spend_per_txn) AS spend_rows
+FROM {source} GROUP BY year, month, category, country
+"""
+
+
+def sql_table_build(spark: SparkSession, folder: str, name: str = "monthly_sales",
+                    statement: str = MONTHLY_SALES) -> DataFrame:
+    """Store the result of an SQL statement over the wide view, which it reads
+    as ``{source}``, as table ``name``; by default monthly sales by category
+    and country.  A re-run replaces the table."""
+    marts = warehouse_for(spark, folder, "retail_sql")
+    marts.replace_table_with_sql(name, wide_view(spark, folder), statement)
+    return marts.table(name)
+
+
+SQL_TABLE_BUILD_SQL = with_wide(MONTHLY_SALES.format(source="w"))
+
+
+def clean_warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load a warehouse in which every purchase and every dimension key occurs
+    once, and return its wide view: each purchase counts once in every KPI.
+
+    Attributes on which the rows of a repeated key disagree become NULL.
+    Surplus purchases and all rows of repeated dimension keys are stored under
+    the same table names in a warehouse of their own.
+    """
+    clean, aside = (warehouse_for(spark, folder, name) for name in ("retail_clean", "retail_set_aside"))
+    tables = load_tables(spark, folder)
+    purchases, surplus = split_copies(tables[FACT_TABLE], "fact_id")
+    clean.replace_table(FACT_TABLE, purchases)
+    aside.replace_table(FACT_TABLE, surplus)
+    for dimension in RETAIL_STAR.dimensions:
+        stored = tables[dimension.name]
+        clean.replace_table(dimension.name, agreed_values(stored, dimension.key))
+        aside.replace_table(dimension.name, rows_of_repeated_keys(stored, dimension.key))
+    return wide_view(spark, clean.tables(SOURCE_TABLES))
+
+
+def _agreed_sql(key: str, table: str, columns: tuple[str, ...]) -> str:
+    agreed = ", ".join(f"CASE WHEN COUNT({c}) = COUNT(*) AND MIN({c}) = MAX({c}) THEN MIN({c}) END AS {c}"
+                       for c in columns)
+    return f"(SELECT {key}, {agreed} FROM {table} GROUP BY {key})"
+
+
+CLEAN_WAREHOUSE_LOAD_SQL = wide_view_sql(
+    ({FACT_TABLE: f"(SELECT DISTINCT * FROM {FACT_TABLE})"}
+     | {d.name: _agreed_sql(d.key, d.name, d.columns) for d in RETAIL_STAR.dimensions}).get)
+
+
 def wide_view_preview(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     """A few rows of the wide view; which rows is left open."""
     return wide_view(spark, folder).limit(n)

@@ -29,8 +29,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starkit.functions.measures import percent_of
-from starkit.operators.kpis import ordered, partial_measures, rolled_measures
+from starkit.operators.kpis import (cube_of_partials, entity_share, ordered, partial_measures,
+                                    rolled_measures)
+from starkit.operators.reports import kpi_report
 from starkit.operators.star import StarSchema, star_join
 from starkit.plans.retail import RETAIL_STAR
 from starkit.sources.files import read_if_present
@@ -128,13 +129,12 @@ def _update_customer_count(stream: DataFrame, folders: StreamFolders,
     return _distinct_so_far(keyed, folders, "customer_count").agg(F.count(F.lit(1)).alias("customers"))
 
 
-def _update_tuple_counts(stream: DataFrame, dimensions: Mapping[str, DataFrame],
-                         folders: StreamFolders, by: Sequence[str],
-                         key: str = "customer_key") -> DataFrame:
+def _distinct_tuples(stream: DataFrame, dimensions: Mapping[str, DataFrame],
+                     folders: StreamFolders, by: Sequence[str],
+                     key: str = "customer_key") -> DataFrame:
     # Repeated dimension keys cannot change which tuples occur.
     keyed = star_join({**dimensions, RETAIL_STAR.fact: stream}, RETAIL_STAR, [key, *by], "ignore")
-    tuples = _distinct_so_far(keyed, folders, "tuples_by_" + "_".join(by))
-    return tuples.groupBy(*by).agg(F.count(F.lit(1)).alias("tuples"))
+    return _distinct_so_far(keyed, folders, "tuples_by_" + "_".join(by))
 
 
 def stream_conversion_by_month(spark: SparkSession, fact_folder: str,
@@ -165,10 +165,7 @@ def stream_customer_share(spark: SparkSession, fact_folder: str,
     customer share per ``by`` value; a tuple seen before never counts again."""
     by = list(by)
     stream = fact_stream(spark, fact_folder, max_files_per_trigger=max_files_per_trigger)
-    tuples = _update_tuple_counts(stream, dimensions, folders, by)
-    customers = _update_customer_count(stream, folders)
-    return ordered(tuples.select(*by, percent_of("tuples", customers.scalar()).alias("share_pct")),
-                   by)
+    return entity_share(_distinct_tuples(stream, dimensions, folders, by), by=by)
 
 
 def stream_kpi_report(spark: SparkSession, fact_folder: str,
@@ -178,37 +175,19 @@ def stream_kpi_report(spark: SparkSession, fact_folder: str,
     eight-KPI long table (kpi, label, year, month, value)."""
     stream = fact_stream(spark, fact_folder, max_files_per_trigger=max_files_per_trigger)
     fine = _update_fine_grain(stream, dimensions, folders)
-    customers = _update_customer_count(stream, folders)
-    tuples = _update_tuple_counts(stream, dimensions, folders, ["education"])
-    none_s, none_i = F.lit(None).cast("string"), F.lit(None).cast("int")
-
-    def rows(kpi: str, by: list[str], value: str) -> DataFrame:
-        rolled = _roll_up(fine, by)
-        label = F.col(by[0]).cast("string") if by and by[0] != "year" else none_s
-        year = F.col("year") if by[:1] == ["year"] else none_i
-        month = F.col("month") if by[:1] == ["year"] else none_i
-        return rolled.select(F.lit(kpi).alias("kpi"), label.alias("label"), year.alias("year"),
-                             month.alias("month"), F.col(value).cast("double").alias("value"))
-
-    parts = [
-        rows("avg_spend_overall", [], "avg_spend"),
-        rows("avg_spend_by_discount", ["discount_used"], "avg_spend"),
-        rows("avg_spend_by_customer_status", ["customer_status"], "avg_spend"),
-        rows("conversion_overall", [], "conversion_pct"),
-        rows("conversion_by_discount", ["discount_used"], "conversion_pct"),
-        rows("conversion_by_month", ["year", "month"], "conversion_pct"),
-        customers.select(F.lit("customer_count").alias("kpi"), none_s.alias("label"),
-                         none_i.alias("year"), none_i.alias("month"),
-                         F.col("customers").cast("double").alias("value")),
-        tuples.select(F.lit("customer_share_by_education").alias("kpi"),
-                      F.col("education").cast("string").alias("label"), none_i.alias("year"),
-                      none_i.alias("month"),
-                      percent_of("tuples", customers.scalar()).alias("value")),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    tuples = _distinct_tuples(stream, dimensions, folders, ["education"])
+    return kpi_report(tuples, partials=fine)
+
+
+def stream_kpi_cube(spark: SparkSession, fact_folder: str,
+                    dimensions: Mapping[str, DataFrame], folders: StreamFolders,
+                    dims: Sequence[str] = ("discount_used", "customer_status", "year"),
+                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """Process the newly arrived purchase files and return the current spend
+    and conversion cube over ``dims``, columns of ``FINE_GRAIN``, with every
+    subtotal."""
+    stream = fact_stream(spark, fact_folder, max_files_per_trigger=max_files_per_trigger)
+    return cube_of_partials(_update_fine_grain(stream, dimensions, folders), dims)
 
 
 def stream_wide_rows(spark: SparkSession, fact_folder: str,
