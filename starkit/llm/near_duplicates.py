@@ -8,7 +8,10 @@ for accidental register matches, and the full shingle sets decide.
 The work follows distinct shingle sets: copies are folded first.  Proposed
 documents form families, and the members of a family are compared inside the
 tasks, block by block, so that no table of pairs is ever written out: a family
-of near copies yields at most one link per document and block.
+of near copies yields at most one link per document and block.  In a family of
+more than one block every member is first compared with the one document that
+looks most like it.  Members that this links already need no comparison among
+themselves, so a large group of near copies costs about one each.
 """
 
 from __future__ import annotations
@@ -91,8 +94,8 @@ def estimated_similarity(sketch_a: str, sketch_b: str, size_a: str, size_b: str)
 
 
 def _proposed(classes: DataFrame) -> DataFrame:
-    """Edges between a document and the first one that shares a band with it,
-    where the sketches do not rule a resemblance out."""
+    """Edges between a document (b) and the first one that shares a band with
+    it (a), where the sketches do not rule a resemblance out."""
     banded = classes.select("rep", F.explode("bands").alias("band"))
     first = (banded.groupBy("band").agg(F.min("rep").alias("hub"), F.count("*").alias("n"))
              .where("n > 1").drop("n"))
@@ -101,7 +104,7 @@ def _proposed(classes: DataFrame) -> DataFrame:
     hubs = sketch.toDF("hub", "hub_sketch", "hub_shingles")
     similar = estimated_similarity("hub_sketch", "sketch", "hub_shingles", "n_shingles")
     return (pairs.join(hubs, "hub").join(sketch, "rep").where(similar >= FAMILY_SIMILARITY)
-            .select(F.col("hub").alias("a"), F.col("rep").alias("b")))
+            .select(F.col("hub").alias("a"), F.col("rep").alias("b"), similar.alias("similar")))
 
 
 def linked_within(sets: list[np.ndarray], other: np.ndarray, min_pct: int) -> np.ndarray:
@@ -140,24 +143,62 @@ def linked_within(sets: list[np.ndarray], other: np.ndarray, min_pct: int) -> np
         label = lower
 
 
-def _verified(docs: DataFrame, families: DataFrame, width: int, min_pct: int) -> DataFrame:
+def _linked_to_hubs(docs: DataFrame, edges: DataFrame, families: DataFrame, width: int, min_pct: int) -> DataFrame:
+    """Confirmed links between the members of large families and the document
+    that each resembles most among those it shares a band with."""
+    sizes = stored(families.groupBy("component").agg(F.count("*").alias("members"))
+                   .where(F.col("members") > BLOCK_ROWS), "near_duplicates")
+    large = stored(families.join(sizes, "component").select(F.col("node").alias("doc_id")), "near_duplicates")
+
+    def set_of(doc_id, text):
+        yield doc_id, shingle_set(text, width).tobytes()
+    sets = stored(map_documents(docs.join(large, "doc_id"), ["doc_id", "text"],
+                                "doc_id long, shingles binary", set_of), "near_duplicates")
+    nearest = edges.groupBy("b").agg(F.max_by("a", F.struct("similar", "a")).alias("a"))
+    pairs = nearest.join(sets.toDF("b", "own"), "b").join(sets.toDF("a", "other"), "a")
+
+    def confirmed(a, b, own, other):
+        own, other = np.frombuffer(own, np.uint64), np.frombuffer(other, np.uint64)
+        common = len(np.intersect1d(own, other, assume_unique=True))
+        if 100 * common >= min_pct * (len(own) + len(other) - common):
+            yield a, b
+    return map_documents(pairs, ["a", "b", "own", "other"], "a long, b long", confirmed)
+
+
+def _seats(families: DataFrame, linked: DataFrame) -> DataFrame:
+    """The block (``own``) of every document that has to be compared, and the
+    first one that it meets (``from_block``).  The largest group that ``linked`` (node, component) makes
+    within a family takes the first blocks, which do not meet each other."""
+    known = families.join(linked.select("node", F.col("component").alias("group")), "node", "left").withColumn(
+        "group", F.coalesce("group", "node"))
+    largest = stored(known.groupBy("component", "group").agg(F.count("*").alias("n")).groupBy("component")
+                     .agg(F.sum("n").alias("members"), F.max(F.struct("n", "group")).alias("top")), "near_duplicates")
+    several = F.col("members") > BLOCK_ROWS
+    settled = F.when(several, F.col("top.n")).otherwise(0)
+    first, last = F.col("settled_blocks"), F.col("blocks") - 1
+    return (known.join(largest, "component")
+            .withColumn("settled", several & (F.col("group") == F.col("top.group")))
+            .withColumn("settled_blocks", F.ceil(settled / BLOCK_ROWS).cast("int"))
+            .withColumn("blocks", first + F.ceil((F.col("members") - settled) / BLOCK_ROWS).cast("int"))
+            .where(~F.col("settled") | (first <= last))
+            .select(F.col("node").alias("doc_id"), "component", "blocks",
+                    F.when(F.col("settled"), F.pmod(F.hash("node"), F.greatest(first, F.lit(1))))
+                    .otherwise(first + F.pmod(F.hash("node"), F.greatest(last + 1 - first, F.lit(1)))).alias("own"),
+                    F.when(F.col("settled"), first).otherwise(0).alias("from_block")))
+
+
+def _linked_in_blocks(docs: DataFrame, seats: DataFrame, width: int, min_pct: int) -> DataFrame:
     """Links between documents of one family, confirmed on full shingle sets."""
-    sizes = families.groupBy("component").agg(F.count("*").alias("members"))
-    blocks = F.ceil(F.col("members") / BLOCK_ROWS).cast("int")
-    own = F.pmod(F.hash("node"), F.col("blocks"))
-    placed = (families.join(sizes, "component").withColumn("blocks", blocks).withColumn("own", own)
-              .select(F.col("node").alias("doc_id"), "component", "blocks", "own"))
-    texts = docs.join(placed, "doc_id").select(
-        F.struct("doc_id", "component", "blocks", "own").alias("place"), "text")
+    texts = docs.join(seats, "doc_id").select(
+        F.struct("doc_id", "component", "blocks", "own", "from_block").alias("place"), "text")
 
     def rows_of(place, text):
-        yield (place["doc_id"], place["component"], place["blocks"], place["own"],
-               shingle_set(text, width).tobytes())
-    sets = map_documents(texts, ["place", "text"],
-                         "doc_id long, component long, blocks int, own int, shingles binary", rows_of)
-    # A member meets every block of its family; small families share a group.
-    groups = max(1, families.count() // BLOCK_ROWS)
-    meets = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1),
+        yield *place.values(), shingle_set(text, width).tobytes()
+    sets = map_documents(texts, ["place", "text"], "doc_id long, component long, blocks int, own int, "
+                         "from_block int, shingles binary", rows_of)
+    # Small families share a group.
+    groups = max(1, seats.count() // BLOCK_ROWS)
+    meets = F.transform(F.sequence("from_block", F.col("blocks") - 1),
                         lambda k: F.struct(F.least(k, "own").alias("low"), F.greatest(k, "own").alias("high")))
     placed_sets = sets.select("*", F.explode(meets).alias("pair")).withColumn(
         "share", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("component"), F.lit(groups)))
@@ -191,8 +232,11 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, min_pct: int = 80) ->
                .agg(F.min("doc_id").alias("rep"), F.first("n_shingles").alias("n_shingles"),
                     F.first("sketch").alias("sketch"), F.first("bands").alias("bands")))
     classes = stored(classes, "near_duplicates")
-    families = connected_components(_proposed(classes.where("rep is not null"))).checkpoint()
-    groups = connected_components(_verified(docs, families, width, min_pct))
+    edges = stored(_proposed(classes.where("rep is not null")), "near_duplicates")
+    families = connected_components(edges.select("a", "b")).checkpoint()
+    links = stored(_linked_to_hubs(docs, edges, families, width, min_pct), "near_duplicates")
+    seats = stored(_seats(families, connected_components(links)), "near_duplicates")
+    groups = connected_components(links.unionByName(_linked_in_blocks(docs, seats, width, min_pct)))
     named = (classes.select("fingerprint", "rep").join(groups, F.col("rep") == F.col("node"), "left")
              .select("fingerprint", F.coalesce("component", "rep").alias("found")))
     component = F.coalesce("found", "doc_id")
