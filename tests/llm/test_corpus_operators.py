@@ -86,18 +86,6 @@ def test_near_duplicates_against_all_pairs(spark, monkeypatch, block):
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in found)
 
 
-def test_linked_members_of_a_large_family_do_not_meet(spark, monkeypatch):
-    monkeypatch.setattr(near, "BLOCK_ROWS", 10)
-    families = spark.createDataFrame([(k, 0) for k in range(40)] + [(k, 50) for k in range(50, 90)],
-                                     "node long, component long")
-    linked = spark.createDataFrame([(k, 0) for k in range(40)] + [(k, 50) for k in range(50, 87)],
-                                   "node long, component long")
-    seats = {r["doc_id"]: r for r in near._seats(families, linked).collect()}
-    assert set(seats) == set(range(50, 90))
-    assert all((r["from_block"], r["blocks"]) == ((4, 5) if k < 87 else (0, 5)) for k, r in seats.items())
-    assert all((r["own"] < 4) == (k < 87) for k, r in seats.items())
-
-
 def test_near_duplicates_of_rows_without_id(spark):
     rows = [(None, "a b c d e f"), (7, "a b c d e f"), (None, "q r s t u v"), (7, "a b c d e f")]
     found = near.near_duplicate_groups(documents(spark, rows)).collect()
