@@ -57,7 +57,8 @@ for _terms, _name in _CC_TERMS.items():
 _NOTICE = (r"^(this \w+ is |it is |all \w+ is )?(dual )?(licensed|licenced|released|distributed|published|"
            r"available|made available|free software released) under (the terms of )?(the |an |a )?")
 
-# Sentences of licence texts and headers, by identifier.
+# Sentences of licence texts and headers, by identifier.  Each is one piece
+# between two sentence ends.
 LICENCE_SENTENCES = {
     "reserved": "All rights reserved.",
     "grant-mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
@@ -84,9 +85,10 @@ LICENCE_SENTENCES = {
     "grant-gpl2": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU "
                   "General Public License as published by the Free Software Foundation; either version 2 of the "
                   "License, or (at your option) any later version.",
-    "grant-gpl3": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-                  "General Public License as published by the Free Software Foundation, either version 3 of the "
-                  "License, or (at your option) any later version.",
+    "free-gpl3": "This program is free software:",
+    "grant-gpl3": "you can redistribute it and/or modify it under the terms of the GNU General Public License as "
+                  "published by the Free Software Foundation, either version 3 of the License, or (at your option) "
+                  "any later version.",
     "grant-mpl": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     "grant-unlicense": "This is free and unencumbered software released into the public domain.",
 }
@@ -99,7 +101,7 @@ LICENCE_RULES = (
     ("ISC", ("grant-isc",)),
     ("Apache-2.0", ("grant-apache",)),
     ("GPL-2.0-or-later", ("grant-gpl2",)),
-    ("GPL-3.0-or-later", ("grant-gpl3",)),
+    ("GPL-3.0-or-later", ("free-gpl3", "grant-gpl3")),
     ("MPL-2.0", ("grant-mpl",)),
     ("Unlicense", ("grant-unlicense",)),
     *((licence, (licence,)) for licence in dict.fromkeys(LICENCE_NAMES.values())),
@@ -110,7 +112,8 @@ LICENCE_RULES = (
 # may be a capital, or all of them.
 CUES = ("licens", "licenc", "rights reserved", "permission", "redistribut", "copyright notice",
         "public domain", "free software", "source code form")
-_SENTENCE_END = r"(?<=[.:!?])\s+|\n\s*\n"
+# The stop in "v. 2.0" ends no sentence.
+_SENTENCE_END = r"(?<=[.:!?])(?!(?<=\b[vV]\.)\s+\d)\s+|\n\s*\n"
 
 
 def _has_cue(text: Column) -> Column:

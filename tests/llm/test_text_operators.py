@@ -6,7 +6,7 @@ from collections import Counter
 
 from starkit.llm.contamination import find_contamination
 from starkit.llm.languages import identify_languages
-from starkit.llm.licences import LICENCE_SENTENCES, recognised_licences
+from starkit.llm.licences import LICENCE_NAMES, LICENCE_RULES, LICENCE_SENTENCES, recognised_licences
 from starkit.llm.quality import quality_verdicts, repeated_trigram_words, text_statistics
 from starkit.llm.toxicity import toxicity_scores
 
@@ -144,6 +144,20 @@ def test_licences_by_sentence_rules(spark):
     assert found[5]["n_unknown"] == 1
 
 
+def test_every_licence_is_found_in_its_own_text(spark):
+    cases = [(" ".join(LICENCE_SENTENCES[part] for part in parts), licence)
+             for licence, parts in LICENCE_RULES if parts[0] in LICENCE_SENTENCES]
+    cases += [(f"Licensed under the {name}.", licence) for name, licence in LICENCE_NAMES.items()]
+    assert {licence for _, licence in cases} == {licence for licence, _ in LICENCE_RULES}
+    cases += [("# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU "
+               "General Public License as published by\n# the Free Software Foundation, either version 3 of the License, "
+               "or\n# (at your option) any later version.", "GPL-3.0-or-later"),
+              ("/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of "
+               "the MPL was not distributed with this\n * file, You can obtain one. */", "MPL-2.0")]
+    found = by_id(recognised_licences(documents(spark, [(i, t, None) for i, (t, _) in enumerate(cases)])))
+    assert [(t, found[i]["licences"]) for i, (t, _) in enumerate(cases)] == [(t, [licence]) for t, licence in cases]
+
+
 # ------------------------------------------------------------------ toxicity
 def test_toxicity_learns_a_pair_of_words(spark):
     """Made-up labels: only "grumble" next to "zorp" is toxic, neither alone."""
