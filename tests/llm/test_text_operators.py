@@ -42,6 +42,23 @@ def test_quality_separates_noise_from_prose(spark, tokenizer):
     assert not any(kept[k] for k in range(100, 105))
 
 
+def test_quality_judges_a_rare_language_by_its_script(spark, tokenizer):
+    """Made-up Polish, Greek, Hindi and Korean texts of shuffled everyday words."""
+    words = {"pl": "wczoraj poszliśmy nad rzekę gdzie dzieci bawiły się z psem a potem wróciliśmy do domu na ciepłą kolację",
+             "el": "χθες πήγαμε στο ποτάμι όπου τα παιδιά έπαιζαν με τον σκύλο και μετά γυρίσαμε σπίτι για φαγητό",
+             "hi": "कल हम नदी के किनारे गए जहाँ बच्चे कुत्ते के साथ खेल रहे थे और फिर शाम को घर लौट आए",
+             "ko": "어제 우리는 강가에 갔는데 아이들이 개와 함께 놀고 있었고 저녁에 집으로 돌아와 따뜻한 밥을 먹었다"}
+    rows = [(k, prose(k), "en") for k in range(60)]
+    for k, (lang, text) in enumerate(words.items()):
+        shuffled = [w for seed in range(6) for w in random.Random(seed).sample(text.split(), len(text.split()))]
+        rows.append((100 + k, " ".join(shuffled), lang))
+    noise = random.Random(1)
+    rows.append((200, " ".join("".join(noise.choices("#%$&|<>*~^=", k=3)) for _ in range(90)), "pl"))
+    kept = {i: r["kept"] for i, r in by_id(quality_verdicts(documents(spark, rows), tokenizer)).items()}
+    assert all(kept[100 + k] for k in range(len(words)))
+    assert not kept[200]
+
+
 def test_quality_of_an_empty_table(spark, tokenizer):
     assert quality_verdicts(documents(spark, []), tokenizer).count() == 0
 
