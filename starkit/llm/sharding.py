@@ -3,8 +3,9 @@ together, by balanced label propagation.
 
 Documents are linked through groups they belong to.  In every round a linked
 document looks at the shards of its groups' members and asks to move to the
-most common one; a shard takes no more than fits its quota.  Documents without
-links then fill the shards up, so counts differ by one row at most.
+most common one; a shard takes no more than fits its quota.  Groups that no shard
+can hold then fill up one shard after another, and documents without links the
+places left, so counts differ by one row at most.
 """
 
 from __future__ import annotations
@@ -33,11 +34,21 @@ def _pick(shard: Column, values: list) -> Column:
     return F.element_at(F.array(*[F.lit(v).cast("long") for v in values]), shard.cast("int") + 1)
 
 
-def propagate_labels(groups: DataFrame, shards: int, quota: int, rounds: int = 10) -> DataFrame:
-    """``(doc_id, shard)`` of the linked documents after at most ``rounds``
-    rounds; it ends early once no document moves."""
-    members = groups.distinct().checkpoint()
-    placed = (members.groupBy("doc_id").agg(F.min("group").alias("lead"))
+def sized_groups(groups: DataFrame) -> DataFrame:
+    """Distinct links of ``groups`` with the ``rows`` each stands for and the
+    ``group_rows`` of its group."""
+    links = stored(groups.groupBy("doc_id", "group").agg(F.count("*").alias("rows")), "sharding")
+    sizes = links.groupBy("group").agg(F.sum("rows").alias("group_rows"))
+    return stored(links.join(stored(sizes, "sharding"), "group"), "sharding")
+
+
+def propagate_labels(links: DataFrame, shards: int, quota: int, rounds: int = 10) -> DataFrame:
+    """``(doc_id, lead, group_rows, shard)`` of the documents in ``links``, a
+    result of ``sized_groups``, after at most ``rounds`` rounds; it ends early
+    once no document moves.  ``lead`` is one of a document's groups."""
+    members = links.select("doc_id", "group")
+    placed = (links.groupBy("doc_id").agg(F.min("group").alias("lead"), F.max("rows").alias("rows"),
+                                          F.max("group_rows").alias("group_rows"))
               .withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int")).checkpoint())
     names = [f"votes_{k}" for k in range(shards)]
     for step in range(rounds):
@@ -52,7 +63,7 @@ def propagate_labels(groups: DataFrame, shards: int, quota: int, rounds: int = 1
                   .withColumn("wish", F.array_position(F.array(*names), F.greatest(*names)).cast("int") - 1))
         asked = placed.join(wishes.select("doc_id", "wish"), "doc_id").checkpoint()
         demand = {(r["shard"], r["wish"]): r["n"]
-                  for r in asked.groupBy("shard", "wish").agg(F.count("*").alias("n")).collect()}
+                  for r in asked.groupBy("shard", "wish").agg(F.sum("rows").alias("n")).collect()}
         load = [sum(n for (shard, _), n in demand.items() if shard == k) for k in range(shards)]
         wanted = [sum(n for (shard, wish), n in demand.items() if wish == k != shard) for k in range(shards)]
         if not any(wanted):
@@ -60,20 +71,24 @@ def propagate_labels(groups: DataFrame, shards: int, quota: int, rounds: int = 1
         # Whole groups are let in or turned away by a hash drawn for the round.
         share = [min(1_000_000, 1_000_000 * max(0, quota - load[k]) // max(1, wanted[k])) for k in range(shards)]
         draw = F.pmod(F.xxhash64("lead", F.lit(step)), F.lit(1_000_000))
-        placed = asked.select("doc_id", "lead", F.when(draw < _pick(F.col("wish"), share), F.col("wish"))
+        placed = asked.select("doc_id", "lead", "rows", "group_rows", F.when(draw < _pick(F.col("wish"), share), F.col("wish"))
                               .otherwise(F.col("shard")).alias("shard"))
-    return placed.select("doc_id", "shard")
+    return placed.select("doc_id", "lead", "group_rows", "shard")
 
 
 def _ranked(rows: DataFrame, kind: str, total: int) -> DataFrame:
     """Number the rows of each ``kind`` from 0 as ``rank``, without gaps and
-    without bringing all of them to one task."""
+    without bringing all of them to one task.  Small groups come first, and the
+    rows of a group follow each other."""
     parts = max(32, total // ORDERED_ROWS)
-    dealt = rows.withColumn("part", F.pmod(F.xxhash64("doc_id", "size", "text_crc32"), F.lit(parts)))
+    own = F.xxhash64("doc_id", "size", "text_crc32")
+    together = F.when(F.col("group_rows") <= ORDERED_ROWS, F.xxhash64("lead")).otherwise(own)
+    size_class = F.coalesce(F.floor(F.log2("group_rows")), F.lit(0))
+    dealt = rows.withColumn("part", size_class * parts + F.pmod(F.coalesce(together, own), F.lit(parts)))
     counts = dealt.groupBy(kind, "part").agg(F.count("*").alias("n"))
     before = Window.partitionBy(kind).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select(kind, "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
-    within = Window.partitionBy(kind, "part").orderBy("doc_id", "text_crc32", "size")
+    within = Window.partitionBy(kind, "part").orderBy("lead", "doc_id", "text_crc32", "size")
     return (dealt.withColumn("place", F.row_number().over(within)).join(starts, [kind, "part"])
             .withColumn("rank", F.col("start") + F.col("place") - 1).drop("part", "place", "start"))
 
@@ -92,18 +107,29 @@ def balanced_shards(docs: DataFrame, shards: int = 8, groups: DataFrame | None =
     rows = docs.select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
                        F.crc32(text).alias("text_crc32"))
     total = docs.count()
-    linked = propagate_labels(equal_text_groups(docs) if groups is None else groups, shards,
-                              -(-total // shards))
+    quota = -(-total // shards)
+    links = sized_groups(equal_text_groups(docs) if groups is None else groups)
+    linked = propagate_labels(links.where(F.col("group_rows") <= quota), shards, quota)
+    # Groups that no shard can hold get the wishes -2, -3 and so on.
+    large = links.where(F.col("group_rows") > quota)
+    names = [r["group"] for r in large.select("group").distinct().orderBy("group").collect()]
+    if names:
+        number = F.array_position(F.array(*map(F.lit, names)), F.col("group")).cast("int")
+        large = large.groupBy("doc_id").agg(F.max(-1 - number).alias("shard"))
+        linked = linked.unionByName(large.join(linked, "doc_id", "left_anti"), allowMissingColumns=True)
     found = stored(rows.join(linked, "doc_id", "left")
                    .withColumn("wish", F.coalesce("shard", F.lit(-1))).drop("shard"), "sharding")
     counts = {r["wish"]: r["n"] for r in found.groupBy("wish").agg(F.count("*").alias("n")).collect()}
     room = [total // shards + (k < total % shards) for k in range(shards)]
     taken = [min(room[k], counts.get(k, 0)) for k in range(shards)]
     over = [counts.get(k, 0) - taken[k] for k in range(shards)]
-    # Rows beyond a shard's room, then rows without links, queue for free slots.
-    queue = (F.when(F.col("wish") < 0, F.col("rank") + sum(over))
-             .otherwise(F.col("rank") + _pick(F.greatest("wish", F.lit(0)),
-                                              [sum(over[:k]) - taken[k] for k in range(shards)])))
+    # Rows beyond a shard's room, then large groups, then rows without links
+    # queue for free slots.
+    start, starts = sum(over), {k: sum(over[:k]) - taken[k] for k in range(shards)}
+    for kind in [*range(-2, -2 - len(names), -1), -1]:
+        starts[kind] = start
+        start += counts.get(kind, 0)
+    queue = F.col("rank") + _pick(F.col("wish") + len(names) + 1, [starts[k] for k in sorted(starts)])
     stays = (F.col("wish") >= 0) & (F.col("rank") < _pick(F.greatest("wish", F.lit(0)), taken))
     free = [sum(room[:k]) - sum(taken[:k]) for k in range(shards)]
     target = reduce(lambda found, k: F.when(F.col("queue") >= free[k], k).otherwise(found), range(shards), F.lit(0))

@@ -176,6 +176,17 @@ def test_shards_with_one_text_on_most_rows(spark):
     assert balanced_shards(documents(spark, [])).count() == 0
 
 
+def test_a_text_too_frequent_for_one_shard_tears_no_other_group(spark):
+    rows = [(i, "same") for i in range(800)] + [(1000 + i, f"twin {i // 2}") for i in range(480)] + [
+        (2000 + i, f"text {i}") for i in range(1120)]
+    found = balanced_shards(documents(spark, rows), shards=8).collect()
+    assert set(Counter(r["shard"] for r in found).values()) == {300}
+    homes = {}
+    for r in found:
+        homes.setdefault(r["text_crc32"], set()).add(r["shard"])
+    assert Counter(map(len, homes.values())).keys() <= {1, 3, 4, 5}
+
+
 # ------------------------------------------------------------------ chat
 def test_chat_round_trip(spark):
     """Made-up turns, some of which imitate the template's marks."""
