@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starkit.llm.contamination import find_contamination
-from starkit.llm.mixing import mixed_documents, mixing_rates
+from starkit.llm.mixing import further_copies, mixed_documents, mixing_rates
 from starkit.llm.near_duplicates import near_duplicate_groups
 from starkit.llm.quality import quality_verdicts
 from starkit.llm.sharding import balanced_shards
@@ -36,9 +36,10 @@ def uncontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def mixed_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """A draw in which rare languages have gained weight."""
+    """Rare languages gain weight: their documents may come more than once."""
     labelled = docs.select("doc_id", "text", F.col("lang").alias("domain"))
-    return mixed_documents(docs, stored(mixing_rates(docs, labelled), "mixing"))
+    rates = stored(mixing_rates(docs, labelled), "mixing")
+    return mixed_documents(docs, rates).unionByName(further_copies(docs, rates))
 
 
 def sharded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starkit.llm.tables import map_documents, stored
+from starkit.llm.tables import map_documents, row_key, stored
 from starkit.llm.training import TERM_BITS, fit_on_sample, labelled_sample, word_terms
 
 # Words that are classified together; a text in two languages belongs to both.
@@ -64,7 +64,7 @@ def soft_memberships(docs: DataFrame, labelled: DataFrame, per_domain: int = 2_0
         likely /= likely.sum(axis=1, keepdims=True)
         lengths = np.diff(np.append(starts, len(words)))
         yield doc_id, row, len(words), (lengths @ likely / len(words)).tolist()
-    keyed = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("_row"), "text")
+    keyed = docs.select("doc_id", row_key().alias("_row"), "text")
     return map_documents(keyed, ["doc_id", "_row", "text"],
                          "doc_id long, _row long, n_tokens long, membership array<double>", rows_of), names
 
@@ -112,7 +112,7 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, weights: Mapping[str, flo
     alike; without any labelled text every rate is 1.
     """
     if labelled.where("domain is not null").isEmpty():
-        return docs.select("doc_id", F.xxhash64("doc_id", "text").alias("_row"), F.lit(0).cast("long").alias("n_tokens"),
+        return docs.select("doc_id", row_key().alias("_row"), F.lit(0).cast("long").alias("n_tokens"),
                            F.create_map().cast("map<string,double>").alias("memberships"), F.lit(1.0).alias("rate"))
     members, names = soft_memberships(docs, labelled, per_domain)
     members = stored(members, "mixing")
@@ -125,12 +125,24 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, weights: Mapping[str, flo
         "doc_id", "_row", "n_tokens", F.map_from_arrays(F.array(*map(F.lit, names)), "membership").alias("memberships"), "rate")
 
 
+def _draw() -> Column:
+    """A fraction that depends on the row alone."""
+    return F.pmod(F.xxhash64("_row", F.lit("draw")), F.lit(1_000_000)) / 1_000_000
+
+
 def mixed_documents(docs: DataFrame, rates: DataFrame) -> DataFrame:
-    """The rows of ``docs`` drawn in proportion to their rates, the highest
-    rate always: every domain keeps its target share, and no text is repeated.
-    The draw depends on the row alone."""
-    highest = rates.agg(F.max("rate")).first()[0] or 1.0
-    draw = F.pmod(F.xxhash64("_row", F.lit("draw")), F.lit(1_000_000)) / 1_000_000
-    dropped = rates.where(draw >= F.col("rate") / highest).select("_row").distinct()
-    return (docs.withColumn("_row", F.xxhash64("doc_id", "text"))
-            .join(dropped, "_row", "left_anti").select(*docs.columns))
+    """The rows of ``docs``, each kept with its rate as probability, and always
+    from a rate of 1.  No domain's rate has a say in what is kept of another.
+    What rates ask for above 1 is given by ``further_copies``."""
+    dropped = rates.where(_draw() >= F.col("rate")).select("_row").distinct()
+    return docs.withColumn("_row", row_key()).join(dropped, "_row", "left_anti").select(*docs.columns)
+
+
+def further_copies(docs: DataFrame, rates: DataFrame) -> DataFrame:
+    """The rows of ``docs`` to see more than once, as often as their rates
+    exceed 1: a rate of 3.2 gives two copies, and a third with probability 0.2.
+    Together with ``mixed_documents`` every domain gets its target tokens."""
+    copies = (rates.where("rate > 1").groupBy("_row").agg(F.max("rate").alias("rate"))
+              .select("_row", F.floor(F.col("rate") - 1 + _draw()).cast("int").alias("_copies")).where("_copies > 0"))
+    return (docs.withColumn("_row", row_key()).join(copies, "_row")
+            .select(*docs.columns, F.explode(F.sequence(F.lit(1), "_copies")).alias("_copy")).select(*docs.columns))

@@ -6,7 +6,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starkit.session import new_work_folder
 
@@ -37,6 +38,12 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def row_key() -> Column:
+    """A key of a row's doc_id and text that is never null.  Only repeated rows
+    share it."""
+    return F.xxhash64("doc_id", "text")
+
+
 def without_ids(docs: DataFrame, removed: DataFrame) -> DataFrame:
     """``docs`` without the rows whose doc_id occurs in ``removed``.  Rows that
     share a doc_id go together; rows without one stay."""

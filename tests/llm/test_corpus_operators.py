@@ -11,7 +11,7 @@ import starkit.llm.near_duplicates as near
 import starkit.llm.repeats as repeats
 from starkit.llm.chat import conversation_digests, format_conversations
 from starkit.llm.components import connected_components
-from starkit.llm.mixing import mixed_documents, mixing_rates
+from starkit.llm.mixing import further_copies, mixed_documents, mixing_rates
 from starkit.llm.sharding import balanced_shards
 from starkit.llm.suffix_arrays import repeated_starts, suffix_array
 
@@ -228,3 +228,15 @@ def test_mixing_without_labels_changes_nothing(spark):
     rates = mixing_rates(docs, docs.selectExpr("doc_id", "text", "cast(null as string) domain"))
     assert [r["rate"] for r in rates.collect()] == [1.0, 1.0]
     assert mixed_documents(docs, rates).count() == 2
+
+
+def test_a_rare_domain_takes_nothing_from_the_others(spark):
+    texts = {"en": "the old town with their friends", "de": "die alte stadt mit ihren freunden"}
+    rows = [(i, f"{texts['de' if i < 4 else 'en']} {i}", "de" if i < 4 else "en") for i in range(800)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, domain string")
+    docs = documents(spark, [(i, t) for i, t, _ in rows])
+    rates = mixing_rates(docs, labelled)
+    drawn = Counter(r["doc_id"] for r in mixed_documents(docs, rates).collect())
+    assert sum(i >= 4 for i in drawn) > 0.95 * 796
+    drawn += Counter(r["doc_id"] for r in further_copies(docs, rates).collect())
+    assert all(drawn[i] >= 3 for i in range(4))
