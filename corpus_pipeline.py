@@ -16,23 +16,23 @@ from starkit.llm.mixing import further_copies, mixed_documents, mixing_rates
 from starkit.llm.near_duplicates import near_duplicate_groups
 from starkit.llm.quality import quality_verdicts
 from starkit.llm.sharding import balanced_shards
-from starkit.llm.tables import read_corpus_table, stored, without_ids
+from starkit.llm.tables import first_rows, keyed_by_row, read_corpus_table, stored, without_rows
 
 
 def sound_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return without_ids(docs, quality_verdicts(docs).where("not kept"))
+    return without_rows(docs, quality_verdicts(keyed_by_row(docs)).where("not kept"))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of every group of near duplicates."""
-    return without_ids(docs, near_duplicate_groups(docs).where("not kept"))
+    return first_rows(docs, near_duplicate_groups(keyed_by_row(docs)))
 
 
 def uncontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that do not repeat benchmark items."""
     benchmark = read_corpus_table(spark, folder, "benchmark")
-    return without_ids(docs, find_contamination(docs, benchmark).where("contaminated"))
+    return without_rows(docs, find_contamination(keyed_by_row(docs), benchmark).where("contaminated"))
 
 
 def mixed_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

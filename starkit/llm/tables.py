@@ -44,7 +44,26 @@ def row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
-def without_ids(docs: DataFrame, removed: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose doc_id occurs in ``removed``.  Rows that
-    share a doc_id go together; rows without one stay."""
-    return docs.join(removed.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+def keyed_by_row(docs: DataFrame) -> DataFrame:
+    """``docs`` with the key of each row as its doc_id, so that results can be
+    traced to rows whose own doc_id is missing or not unique."""
+    return docs.withColumn("doc_id", row_key())
+
+
+def without_rows(docs: DataFrame, removed: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose key is a doc_id of ``removed``, a result
+    for ``keyed_by_row(docs)``."""
+    gone = removed.select(F.col("doc_id").alias("_row")).distinct()
+    return docs.withColumn("_row", row_key()).join(gone, "_row", "left_anti").select(*docs.columns)
+
+
+def first_rows(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """One row of ``docs`` for every ``component_id`` of ``groups``, a result for
+    ``keyed_by_row(docs)``: the one with the smallest doc_id, and of repeated
+    rows a single one."""
+    keyed = docs.withColumn("_row", row_key())
+    members = groups.select(F.col("doc_id").alias("_row"), "component_id").distinct()
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    first = (keyed.select("_row", "doc_id").distinct().join(members, "_row")
+             .groupBy("component_id").agg(F.min(order).alias("first")).select("first._row"))
+    return keyed.dropDuplicates(["_row"]).join(first, "_row", "left_semi").select(*docs.columns)

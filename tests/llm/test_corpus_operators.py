@@ -14,6 +14,7 @@ from starkit.llm.components import connected_components
 from starkit.llm.mixing import further_copies, mixed_documents, mixing_rates
 from starkit.llm.sharding import balanced_shards
 from starkit.llm.suffix_arrays import repeated_starts, suffix_array
+from starkit.llm.tables import first_rows, keyed_by_row, without_rows
 
 DOCS = "doc_id long, text string, kept string, shard string, rate string"
 
@@ -240,3 +241,19 @@ def test_a_rare_domain_takes_nothing_from_the_others(spark):
     assert sum(i >= 4 for i in drawn) > 0.95 * 796
     drawn += Counter(r["doc_id"] for r in further_copies(docs, rates).collect())
     assert all(drawn[i] >= 3 for i in range(4))
+
+
+# ------------------------------------------------------------------ rows without a unique doc_id
+def test_rows_are_removed_one_by_one(spark):
+    docs = documents(spark, [(1, "bad"), (1, "good"), (None, "bad"), (None, "good"), (2, None), (None, None)])
+    left = without_rows(docs, keyed_by_row(docs).where("text = 'bad' or text is null"))
+    assert left.columns == docs.columns
+    assert sorted((str(r["doc_id"]), r["text"]) for r in left.collect()) == [("1", "good"), ("None", "good")]
+
+
+def test_one_row_stays_of_each_group(spark):
+    docs = documents(spark, [(7, "a b c d e f"), (7, "a b c d e f"), (3, "a b c d e f"), (3, "a b c d e f"),
+                             (None, "a b c d e f"), (None, "q r s t u v"), (None, "q r s t u v"), (3, "k l m n o p")])
+    left = first_rows(docs, near.near_duplicate_groups(keyed_by_row(docs)))
+    assert sorted((str(r["doc_id"]), r["text"]) for r in left.collect()) == [
+        ("3", "a b c d e f"), ("3", "k l m n o p"), ("None", "q r s t u v")]
