@@ -27,7 +27,7 @@ _WORD_BYTES = bytes(b for b in range(256) if b >= 0x80 or chr(b).isalnum())
 _NORMAL = bytes(ord(chr(b).lower()) if b < 0x80 and b in _WORD_BYTES else b if b in _WORD_BYTES else 32
                 for b in range(256))
 
-FOUND = ("doc_id long, n_words long, hit_runs array<long>, items array<string>, "
+FOUND = ("doc_id string, n_words long, hit_runs array<long>, items array<string>, "
          "spans array<struct<start:long,end:long>>")
 
 
@@ -109,7 +109,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = WINDO
                              F.coalesce("text", F.lit("")).alias("text")).distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + size // AUTOMATON_BYTES
-    found = docs.select("doc_id", "text", F.array().cast("array<long>").alias("hit_runs"),
+    # As text, long ids stay exact beside nulls in the batches of Python.
+    found = docs.select(F.col("doc_id").cast("string"), "text", F.array().cast("array<long>").alias("hit_runs"),
                         F.array().cast("array<string>").alias("items"))
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block)
@@ -122,7 +123,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = WINDO
     n_hit = F.aggregate("hit_runs", F.lit(0).cast("long"), lambda total, edge: edge - total)
     return (found.withColumn("n_hit", n_hit)
             .withColumn("contaminated", (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words")))
-            .select("doc_id", "n_words", "n_hit", "items", "spans", "contaminated"))
+            .select(F.col("doc_id").cast("long"), "n_words", "n_hit", "items", "spans", "contaminated"))
 
 
 def _scan(docs: DataFrame, items: tuple, width: int, keep_text: bool) -> DataFrame:

@@ -13,6 +13,7 @@ from starkit.llm.near_duplicates import near_duplicate_groups
 from starkit.llm.quality import quality_verdicts
 from starkit.llm.repeats import without_repeats
 from starkit.llm.sharding import balanced_shards
+from starkit.llm.simhash_duplicates import similar_fingerprint_groups
 from starkit.llm.tables import read_corpus_table
 from starkit.llm.toxicity import toxicity_scores
 from starkit.llm.training import fold
@@ -76,3 +77,10 @@ def language_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How often to see every document for rare languages to gain weight."""
     docs = read_corpus_table(spark, folder, "documents")
     return mixing_rates(docs, docs.select("doc_id", "text", F.col("lang").alias("domain"))).drop("_row")
+
+
+def similar_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """The SimHash fingerprint of every document, in hexadecimal digits, and the
+    group of documents with similar ones."""
+    groups = similar_fingerprint_groups(read_corpus_table(spark, folder, "documents"))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))

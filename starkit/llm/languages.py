@@ -14,6 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starkit.llm.training import fit_on_sample, labelled_sample
 
@@ -182,5 +183,7 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, per_language: int =
                 found = pd.DataFrame(list(_label(list(part["text"]), model)), columns=["lang_pred", "score", "spans"])
                 found.insert(0, "doc_id", part["doc_id"].to_numpy())
                 yield found
-    return docs.select("doc_id", "text").mapInPandas(
-        run, "doc_id long, lang_pred string, score double, spans array<struct<start:long,end:long,lang:string>>")
+    # As text, long ids stay exact beside nulls.
+    return docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(
+        run, "doc_id string, lang_pred string, score double, spans array<struct<start:long,end:long,lang:string>>"
+    ).withColumn("doc_id", F.col("doc_id").cast("long"))

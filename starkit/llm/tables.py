@@ -5,9 +5,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from starkit.session import new_work_folder
 
@@ -20,14 +22,17 @@ def map_documents(docs: DataFrame, columns: list[str], schema: str,
                   rows_of: Callable[..., Iterator[tuple]]) -> DataFrame:
     """Apply ``rows_of(*values)`` to every document, where ``values`` are its
     ``columns``, and return all the tuples it yields under ``schema``."""
-    names = [part.split()[0] for part in schema.split(", ")]
+    fields = to_arrow_schema(T.StructType.fromDDL(schema))
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    # As Arrow values, integers stay exact beside nulls; pandas would turn them
+    # into floating-point numbers.
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [row for values in zip(*(batch[c] for c in columns)) for row in rows_of(*values)]
-            yield pd.DataFrame(rows, columns=names)
+            rows = [row for values in zip(*(batch.column(c).to_pylist() for c in columns)) for row in rows_of(*values)]
+            found = zip(*rows) if rows else [()] * len(fields)
+            yield pa.RecordBatch.from_arrays([pa.array(v, f.type) for v, f in zip(found, fields)], schema=fields)
 
-    return docs.select(*columns).mapInPandas(run, schema)
+    return docs.select(*columns).mapInArrow(run, schema)
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
