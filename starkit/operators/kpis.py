@@ -93,11 +93,12 @@ def partial_measures(df: DataFrame, by: Sequence[str], spend: str = "spend_per_t
     """Decomposable partial aggregates per ``by`` tuple: rows, exact spend
     sum and count, visit sum (and revenue sum).  Coarser groupings are
     exact roll-ups of these."""
-    sums = _measure_sums(spend, visits, revenue, weight)
+    sums = measure_sums(spend, visits, revenue, weight)
     return df.groupBy(*by).agg(*[sums[c].alias(c) for c in sums])
 
 
-def _measure_sums(spend: str, visits: str, revenue: str | None, weight: str | None) -> dict[str, Column]:
+def measure_sums(spend: str, visits: str, revenue: str | None, weight: str | Column | None) -> dict[str, Column]:
+    """The aggregates of :func:`partial_measures` by name."""
     sums = {"rows": row_count(weight), "spend_sum": weighted_sum(spend, weight),
             "spend_count": value_count(spend, weight), "visits_sum": weighted_sum(visits, weight)}
     return sums if revenue is None else sums | {"revenue_sum": weighted_sum(revenue, weight)}
@@ -134,7 +135,7 @@ def star_partials(tables: Mapping[str, DataFrame], schema: StarSchema, by: Cols,
     """Partial measures of the star's wide view per ``by`` tuple (see
     :func:`partial_measures`), planned by :func:`star_sums`."""
     return star_sums(tables, schema, by, [spend, visits, revenue],
-                     _measure_sums(spend, visits, revenue, WEIGHT), max_broadcast_rows, max_broadcast_bytes)
+                     measure_sums(spend, visits, revenue, WEIGHT), max_broadcast_rows, max_broadcast_bytes)
 
 
 def star_sums(tables: Mapping[str, DataFrame], schema: StarSchema, by: Cols,

@@ -31,3 +31,14 @@ def snapshot_changes(earlier: DataFrame, later: DataFrame, key: str) -> DataFram
             .where(F.col("change").isNotNull())
             .select(key, "change",
                     F.when(F.col("change") == "changed", F.col("_differing")).alias("changed_columns")))
+
+
+def row_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Every distinct row that the two snapshots do not hold equally often, with
+    ``more``: how many more times the later one holds it, negative for fewer.
+
+    A corrected row appears twice: as it was, and as it is.  Rows are counted
+    map-side, so one that is held very often leaves each task once.
+    """
+    both = earlier.withColumn("more", F.lit(-1)).unionByName(later.withColumn("more", F.lit(1)))
+    return both.groupBy(*earlier.columns).agg(F.sum("more").alias("more")).where("more != 0")

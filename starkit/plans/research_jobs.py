@@ -1,13 +1,17 @@
-"""Questions about customers: do they come back, and do discounts and loyalty
-change what they spend beyond chance?"""
+"""Questions about customers: do they come back, do discounts and loyalty change
+what they spend beyond chance, what moves the conversion rate, and what do
+typical and exceptional purchases amount to?"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starkit.functions.measures import percent_of, ratio_of, row_count, value_count, weighted_sum
-from starkit.operators.kpis import star_sums
+from starkit.operators.kpis import star_partials, star_sums
+from starkit.operators.percentiles import leading_digits, value_percentiles
 from starkit.operators.star import WEIGHT
 from starkit.plans.kpi_queries import CONVERSION_SQL, MEAN_SPEND_SQL
 from starkit.plans.retail import RETAIL_STAR, distinct_wide, load_tables, with_wide
@@ -124,3 +128,95 @@ SELECT kpi, by_column AS "grouping", value_a, value_b, difference, std_error,
        difference - {NORMAL_95} * std_error AS low, difference + {NORMAL_95} * std_error AS high
 FROM compared
 """)
+
+
+def conversion_change_drivers(spark: SparkSession, folder: str, by: str = "discount_used") -> DataFrame:
+    """What each ``by`` group contributed to a month's change in conversion: by
+    its share of the visits (``mix_effect``) and by its own rate (``rate_effect``).
+
+    Both effects of all groups add up to the change.  Months are compared with
+    the calendar month before, if it had visits.  A group without visits in
+    either month has no rate, and counts as a shift of visits.
+    """
+    month = F.col("year") * 12 + F.col("month") - 1
+    now = (star_partials(load_tables(spark, folder), RETAIL_STAR, ["year", "month", by]).where("year IS NOT NULL")
+           .select(month.alias("at"), by, F.col("rows").alias("n"), F.coalesce("visits_sum", F.lit(0)).alias("v")))
+    # Each group appears in its own month and, as the state before, in the next.
+    sides = now.select("at", by, "n", "v", F.lit(0).alias("n0"), F.lit(0).alias("v0"), F.lit(1).alias("seen"), F.lit(0).alias("seen0"))
+    before = now.select(F.col("at") + 1, by, F.lit(0), F.lit(0), "n", "v", F.lit(0), F.lit(1))
+    names = ["n", "v", "n0", "v0", "seen", "seen0"]
+    groups = sides.union(before).groupBy("at", by).agg(*[F.sum(c).cast("double").alias(c) for c in names])
+    all_groups = Window.partitionBy("at")
+    totals = {total: F.sum(c).over(all_groups) for total, c in
+              (("total", "v"), ("total0", "v0"), ("months", "seen"), ("months0", "seen0"))}
+    known = groups.withColumns(totals).where("months > 0 AND months0 > 0 AND total != 0 AND total0 != 0")
+    share, share0 = F.col("v") / F.col("total"), F.col("v0") / F.col("total0")
+    rate, rate0 = (F.try_divide(100 * F.col(n), F.col(v)) for n, v in (("n", "v"), ("n0", "v0")))
+    has_rates = (F.col("v") != 0) & (F.col("v0") != 0)
+    moved = 100 * F.col("n") / F.col("total") - 100 * F.col("n0") / F.col("total0")
+    return known.select(
+        F.floor(F.col("at") / 12).cast("int").alias("year"), (F.col("at") % 12 + 1).cast("int").alias("month"), by,
+        F.when(has_rates, (share - share0) * (rate + rate0) / 2).otherwise(moved).alias("mix_effect"),
+        F.when(has_rates, (rate - rate0) * (share + share0) / 2).otherwise(0.0).alias("rate_effect"))
+
+
+CONVERSION_CHANGE_DRIVERS_SQL = with_wide("""
+, cells AS (
+  SELECT year * 12 + month - 1 AS mon, discount_used, COUNT(*) AS n, COALESCE(SUM(visits), 0) AS v
+  FROM w WHERE year IS NOT NULL GROUP BY ALL),
+totals AS (SELECT mon, SUM(v) AS total FROM cells GROUP BY mon),
+pairs AS (
+  SELECT t.mon, t.total, b.total AS total0 FROM totals t JOIN totals b ON b.mon = t.mon - 1
+  WHERE t.total != 0 AND b.total != 0),
+labels AS (SELECT DISTINCT p.mon, c.discount_used FROM pairs p JOIN cells c ON c.mon IN (p.mon, p.mon - 1)),
+both_months AS (
+  SELECT l.mon, l.discount_used, total, total0, CAST(COALESCE(c.n, 0) AS DOUBLE) AS n, CAST(COALESCE(c.v, 0) AS DOUBLE) AS v,
+         CAST(COALESCE(b.n, 0) AS DOUBLE) AS n0, CAST(COALESCE(b.v, 0) AS DOUBLE) AS v0
+  FROM labels l JOIN pairs p USING (mon)
+  LEFT JOIN cells c ON c.mon = l.mon AND c.discount_used IS NOT DISTINCT FROM l.discount_used
+  LEFT JOIN cells b ON b.mon = l.mon - 1 AND b.discount_used IS NOT DISTINCT FROM l.discount_used)
+SELECT CAST(mon // 12 AS INTEGER) AS year, CAST(mon % 12 + 1 AS INTEGER) AS month, discount_used,
+       CASE WHEN v != 0 AND v0 != 0 THEN (v / total - v0 / total0) * (100 * n / v + 100 * n0 / v0) / 2
+            ELSE 100 * n / total - 100 * n0 / total0 END AS mix_effect,
+       CASE WHEN v != 0 AND v0 != 0 THEN (100 * n / v - 100 * n0 / v0) * (v / total + v0 / total0) / 2
+            ELSE 0 END AS rate_effect
+FROM both_months
+""")
+
+
+# Values that share three leading digits lie within half a percent of their rounded value.
+PERCENTILE_DIGITS = 3
+PERCENTILES = (10, 50, 90, 99)
+
+
+def spend_percentiles(spark: SparkSession, folder: str,
+                      by: Sequence[str] = ("year", "discount_used", "customer_status")) -> DataFrame:
+    """Typical and extreme spend per transaction of every ``by`` tuple, each
+    percentile within half a percent of the exact one.
+
+    Spend is first rounded to three leading digits.  A group then has a few
+    thousand different values at most, however many purchases, and its counts
+    per value are combined map-side, merge like sums and are ranked exactly.
+    """
+    by, tables = list(by), load_tables(spark, folder)
+    purchases = tables[RETAIL_STAR.fact]
+    rounded = purchases.withColumn("spend_per_txn", leading_digits("spend_per_txn", PERCENTILE_DIGITS))
+    counts = star_sums({**tables, RETAIL_STAR.fact: rounded}, RETAIL_STAR, [*by, "spend_per_txn"], [],
+                       {"rows": row_count(WEIGHT)})
+    return value_percentiles(counts, by, "spend_per_txn", "rows", PERCENTILES, "spend_rows")
+
+
+# The exact percentiles: the smallest value with at least p percent of all at or below it.
+SPEND_PERCENTILES_SQL = with_wide(f"""
+, groups AS (SELECT DISTINCT year, discount_used, customer_status FROM w),
+ranked AS (
+  SELECT year, discount_used, customer_status, spend_per_txn,
+         ROW_NUMBER() OVER (PARTITION BY year, discount_used, customer_status ORDER BY spend_per_txn) AS k,
+         COUNT(*) OVER (PARTITION BY year, discount_used, customer_status) AS n
+  FROM w WHERE spend_per_txn IS NOT NULL)
+SELECT g.year, g.discount_used, g.customer_status, COUNT(spend_per_txn) AS spend_rows,
+       {", ".join(f"CAST(MIN(CASE WHEN 100 * k >= {p} * n THEN spend_per_txn END) AS DOUBLE) AS p{p}" for p in PERCENTILES)}
+FROM groups g LEFT JOIN ranked r ON g.year IS NOT DISTINCT FROM r.year
+  AND g.discount_used IS NOT DISTINCT FROM r.discount_used AND g.customer_status IS NOT DISTINCT FROM r.customer_status
+GROUP BY ALL
+""")

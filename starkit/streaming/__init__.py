@@ -12,7 +12,8 @@ from starkit.streaming.kpis import (
     stream_wide_rows,
     wide_stream,
 )
+from starkit.streaming.profiles import stream_customer_profiles
 
 __all__ = ["StreamFolders", "fact_stream", "wide_stream", "stream_conversion_by_month",
-           "stream_customer_count", "stream_customer_share", "stream_kpi_cube", "stream_kpi_report",
+           "stream_customer_count", "stream_customer_profiles", "stream_customer_share", "stream_kpi_cube", "stream_kpi_report",
            "stream_wide_rows"]

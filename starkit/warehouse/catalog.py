@@ -90,6 +90,10 @@ class Warehouse:
     def exists(self, name: str) -> bool:
         return self.spark.catalog.tableExists(self.qualified(name))
 
+    def has_copy(self, name: str) -> bool:
+        """Whether table ``name`` was ever stored, by this session or another."""
+        return self.exists(name) or self._newest_copy(name)[1] is not None
+
     # ------------------------------------------------------------ tables
     def replace_table(self, name: str, df: DataFrame) -> int:
         """Make ``df`` the content of table ``name`` and return its row count.

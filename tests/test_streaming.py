@@ -9,7 +9,8 @@ from starkit.plans import kpi_queries as kq
 from starkit.plans import report_jobs as rj
 from starkit.plans.retail import FACT_TABLE, SOURCE_TABLES, load_tables, wide_view
 from starkit.streaming import (StreamFolders, stream_conversion_by_month, stream_customer_count,
-                               stream_customer_share, stream_kpi_report, stream_wide_rows)
+                               stream_customer_profiles, stream_customer_share, stream_kpi_report, stream_wide_rows)
+from starkit.streaming.profiles import customer_profiles
 
 from tests.conftest import as_bag, data_folder, normalized
 
@@ -96,3 +97,18 @@ def test_an_unreadable_result_is_an_error(spark, scratch_dir):
         broken.write("not parquet")
     with pytest.raises(Exception, match="(?i)parquet"):
         stream_customer_count(spark, inp, folders).collect()
+
+
+def test_customer_profiles_follow_new_purchases_only(spark, scratch_dir, dims):
+    folders, inp = StreamFolders(f"{scratch_dir}/job"), f"{scratch_dir}/input"
+
+    def run():
+        return stream_customer_profiles(spark, inp, dims, folders, max_files_per_trigger=1)
+    expected = as_bag(customer_profiles(load_tables(spark, FOLDER)[FACT_TABLE], dims["dim_date"]).collect())
+    assert as_bag(two_waves(spark, scratch_dir, lambda _: run()).collect()) == expected
+    # Everything is delivered once more: no customer changes, so nothing is written.
+    batches = spark.read.parquet(folders.result("customer_profiles")).count()
+    deliver(spark, inp, range(PARTS))
+    assert as_bag(run().collect()) == expected
+    assert spark.read.parquet(folders.result("customer_profiles")).count() == batches
+    assert len(expected) == kq.customer_count(spark, FOLDER).first().customers
