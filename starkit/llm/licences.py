@@ -89,10 +89,39 @@ LICENCE_SENTENCES = {
     "grant-gpl3": "you can redistribute it and/or modify it under the terms of the GNU General Public License as "
                   "published by the Free Software Foundation, either version 3 of the License, or (at your option) "
                   "any later version.",
+    "grant-lgpl21": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU "
+                    "Lesser General Public License as published by the Free Software Foundation; either version 2.1 of "
+                    "the License, or (at your option) any later version.",
+    "grant-lgpl3": "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as "
+                   "published by the Free Software Foundation, either version 3 of the License, or (at your option) any "
+                   "later version.",
+    "grant-agpl3": "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as "
+                   "published by the Free Software Foundation, either version 3 of the License, or (at your option) any "
+                   "later version.",
+    "grant-boost": "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the "
+                   "software and accompanying documentation covered by this license (the \"Software\") to use, reproduce, "
+                   "display, distribute, execute, and transmit the Software, and to prepare derivative works of the "
+                   "Software, and to permit third-parties to whom the Software is furnished to do so, all subject to the "
+                   "following:",
+    "grant-zlib": "Permission is granted to anyone to use this software for any purpose, including commercial "
+                  "applications, and to alter it and redistribute it freely, subject to the following restrictions:",
     "grant-mpl": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     "grant-unlicense": "This is free and unencumbered software released into the public domain.",
 }
 
+# Places where licence sentences are filled in or worded freely, as patterns over
+# normalised sentences, and the wording that stands for all of them.
+VARIABLE_PARTS = (
+    (r"^neither the names? of .{1,200}? (?:n?or) the names? of (?:(?:its|their|any|the|other) )*contributors may",
+     "neither the name of the copyright holder nor the names of its contributors may"),
+    (r"^(?:the names? of .{1,200}?) may not be used to endorse or promote products derived from this software "
+     r"without (?:specific )?prior written permission$",
+     "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+     "products derived from this software without specific prior written permission"),
+    (r"^(?:this|the) (?:program|library|software|package|file)|^\w{1,40}(?= is free software)", "this program"),
+    (r"(?<=published by )the free software foundation inc", "the free software foundation"),
+)
+
 # Licences and the sentences they consist of, the more demanding rules first.
 LICENCE_RULES = (
     ("BSD-3-Clause", ("grant-bsd", "source-bsd", "binary-bsd", "name-bsd")),
@@ -102,6 +131,11 @@ LICENCE_RULES = (
     ("Apache-2.0", ("grant-apache",)),
     ("GPL-2.0-or-later", ("grant-gpl2",)),
     ("GPL-3.0-or-later", ("free-gpl3", "grant-gpl3")),
+    ("LGPL-2.1-or-later", ("grant-lgpl21",)),
+    ("LGPL-3.0-or-later", ("free-gpl3", "grant-lgpl3")),
+    ("AGPL-3.0-or-later", ("free-gpl3", "grant-agpl3")),
+    ("BSL-1.0", ("grant-boost",)),
+    ("Zlib", ("grant-zlib",)),
     ("MPL-2.0", ("grant-mpl",)),
     ("Unlicense", ("grant-unlicense",)),
     *((licence, (licence,)) for licence in dict.fromkeys(LICENCE_NAMES.values())),
@@ -112,8 +146,9 @@ LICENCE_RULES = (
 # may be a capital, or all of them.
 CUES = ("licens", "licenc", "rights reserved", "permission", "redistribut", "copyright notice",
         "public domain", "free software", "source code form")
-# The stop in "v. 2.0" ends no sentence.
-_SENTENCE_END = r"(?<=[.:!?])(?!(?<=\b[vV]\.)\s+\d)\s+|\n\s*\n"
+# The stops in "v. 2.0" and "Example Inc. nor" end no sentence.
+_SENTENCE_END = (r"(?<=[.:!?])(?!(?<=\b[vV]\.)\s+\d|(?<=\b(?:Inc|Ltd|Co|Corp|Org|Univ|Dept)\.)\s+[a-z])\s+"
+                 r"|\n\s*\n")
 
 
 def _has_cue(text: Column) -> Column:
@@ -122,12 +157,15 @@ def _has_cue(text: Column) -> Column:
 
 
 def _plain(text: str) -> str:
-    return re.sub(r"[^a-z0-9]+", " ", text.lower()).strip()
+    plain = re.sub(r"[^a-z0-9]+", " ", text.lower()).strip()
+    return reduce(lambda t, part: re.sub(*part, t), VARIABLE_PARTS, plain)
 
 
 def _normalised(sentence: Column) -> Column:
-    """Lower-case letters and digits with single spaces; list numbers go."""
-    return F.regexp_replace(F.trim(F.regexp_replace(F.lower(sentence), r"[^a-z0-9]+", " ")), r"^(\d|[a-c]) ", "")
+    """Lower-case letters and digits with single spaces and the usual wording of
+    variable parts; list numbers go."""
+    plain = F.regexp_replace(F.trim(F.regexp_replace(F.lower(sentence), r"[^a-z0-9]+", " ")), r"^(\d|[a-c]) ", "")
+    return reduce(lambda text, part: F.regexp_replace(text, *part), VARIABLE_PARTS, plain)
 
 
 def _known() -> Column:

@@ -175,6 +175,25 @@ def test_every_licence_is_found_in_its_own_text(spark):
     assert [(t, found[i]["licences"]) for i, (t, _) in enumerate(cases)] == [(t, [licence]) for t, licence in cases]
 
 
+def test_licences_with_names_filled_in(spark):
+    """Organisations and programs in these notices are made up."""
+    bsd = [LICENCE_SENTENCES[k] for k in ("grant-bsd", "source-bsd", "binary-bsd")]
+    use = "may be used to endorse or promote products derived from this software without specific prior written permission."
+    free = "you can redistribute it and/or modify it under the terms of the GNU"
+    cases = [
+        (" ".join([*bsd, f"Neither the name of Example Org. nor the names of its contributors {use}"]), "BSD-3-Clause"),
+        ("\n * ".join([*bsd, f"3. Neither the name of the Example, Inc. nor the names of any contributors {use}"]), "BSD-3-Clause"),
+        (" ".join([*bsd, f"The name of the author {use.replace('may', 'may not')}"]), "BSD-3-Clause"),
+        (f"This library is free software; {free} Lesser General\nPublic License as published by the Free Software "
+         "Foundation; either\nversion 2.1 of the License, or (at your option) any later version.", "LGPL-2.1-or-later"),
+        (f"Samplecalc is free software: {free} General Public License as published by the Free Software Foundation, either "
+         "version 3 of the License, or (at your option) any later version.", "GPL-3.0-or-later"),
+        (f"This program is free software: {free} Affero General Public License as published by the Free Software Foundation, "
+         "either version 3 of the License, or (at your option) any later version.", "AGPL-3.0-or-later")]
+    found = by_id(recognised_licences(documents(spark, [(i, t, None) for i, (t, _) in enumerate(cases)])))
+    assert [found[i]["licences"] for i in range(len(cases))] == [[licence] for _, licence in cases]
+
+
 # ------------------------------------------------------------------ toxicity
 def test_toxicity_learns_a_pair_of_words(spark):
     """Made-up labels: only "grumble" next to "zorp" is toxic, neither alone."""
@@ -189,6 +208,21 @@ def test_toxicity_learns_a_pair_of_words(spark):
     assert found[900]["score"] == found[901]["score"] < 0.5
 
 
+def test_toxicity_finds_a_pair_among_many_words(spark):
+    """Made-up labels over a large vocabulary: a text is toxic if it has both or
+    neither of two words, so that neither word tells anything by itself."""
+    rng = random.Random(6)
+    texts, toxic = [], []
+    for _ in range(3000):
+        a, b = rng.random() < 0.5, rng.random() < 0.5
+        texts.append(" ".join([*(f"{rng.randrange(20_000):05d}" for _ in range(15)), *["zorp"] * a, *["grumble"] * b]))
+        toxic.append(int(a == b))
+    docs = documents(spark, [(i, t, None) for i, t in enumerate(texts)])
+    labels = spark.createDataFrame([(i, toxic[i]) for i in range(2400)], "doc_id long, toxic int")
+    found = by_id(toxicity_scores(docs, labels))
+    assert sum(found[i]["predicted"] == toxic[i] for i in range(2400, 3000)) > 0.8 * 600
+
+
 def test_toxicity_without_labels(spark):
     docs = documents(spark, [(1, "text", None)])
     labels = spark.createDataFrame([], "doc_id long, toxic int")
