@@ -220,3 +220,42 @@ FROM groups g LEFT JOIN ranked r ON g.year IS NOT DISTINCT FROM r.year
   AND g.discount_used IS NOT DISTINCT FROM r.discount_used AND g.customer_status IS NOT DISTINCT FROM r.customer_status
 GROUP BY ALL
 """)
+
+
+def discount_effect_same_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Per category, what discounted purchases spend and what the same products
+    would have without a discount (``spend_without``): each discounted purchase
+    is compared with the mean of its own product's others.
+
+    Products sold only with or only without a discount say nothing and are left
+    out.  Purchases shrink to sums per product before they are compared.
+    """
+    sums = star_sums(load_tables(spark, folder), RETAIL_STAR, ["category", "product_code", "discount_used"],
+                     ["spend_per_txn"], {"n": value_count("spend_per_txn", WEIGHT),
+                                         "spend": weighted_sum("spend_per_txn", WEIGHT)})
+
+    def total(column: str, discount: str) -> Column:
+        return F.sum(F.when(F.col("discount_used") == discount, F.col(column)))
+    products = (sums.where("product_code IS NOT NULL AND n > 0").groupBy("category", "product_code")
+                .agg(total("n", "Yes").alias("n_with"), total("spend", "Yes").alias("with"),
+                     ratio_of(total("spend", "No"), total("n", "No")).alias("mean_without"))
+                .where("n_with > 0 AND mean_without IS NOT NULL"))
+    return products.groupBy("category").agg(
+        F.count(F.lit(1)).alias("products"), F.sum("n_with").alias("discounted_rows"),
+        ratio_of(F.sum("with"), F.sum("n_with")).alias("spend_with"),
+        ratio_of(F.sum(F.col("n_with") * F.col("mean_without")), F.sum("n_with")).alias("spend_without"),
+    ).withColumn("effect", F.col("spend_with") - F.col("spend_without"))
+
+
+DISCOUNT_EFFECT_SAME_PRODUCT_SQL = with_wide(f"""
+, sold AS (
+  SELECT category, product_code, discount_used, spend_per_txn FROM w
+  WHERE product_code IS NOT NULL AND spend_per_txn IS NOT NULL AND discount_used IN ('Yes', 'No')),
+usual AS (
+  SELECT category, product_code, {MEAN_SPEND_SQL} AS usual_spend FROM sold WHERE discount_used = 'No' GROUP BY ALL)
+SELECT s.category, COUNT(DISTINCT s.product_code) AS products, COUNT(*) AS discounted_rows,
+       {MEAN_SPEND_SQL} AS spend_with, AVG(usual_spend) AS spend_without,
+       {MEAN_SPEND_SQL} - AVG(usual_spend) AS effect
+FROM sold s JOIN usual u ON s.product_code = u.product_code AND s.category IS NOT DISTINCT FROM u.category
+WHERE discount_used = 'Yes' GROUP BY s.category
+""")
