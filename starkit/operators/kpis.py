@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starkit.functions.measures import (conversion_pct, exact_mean, percent_of, ratio_of,
@@ -234,13 +234,17 @@ def entity_share(df: DataFrame, key: str = "customer_key",
     an entity seen under several values counts in each, shares may add up to
     more than 100, and a NULL key adds to a numerator but never to the total.
     Ordered by ``by`` ascending, NULLs last.
+
+    Tuples and keys are made distinct in one pass over ``df``, combined map-side.
     """
     cols = _names(by)
-    tuples = distinct_tuples(df, key, cols)
-    counts = tuples.groupBy(*cols).agg(F.count(F.lit(1)).alias("_tuples"))
-    total = tuples.agg(F.count_distinct(F.col(key)))
-    return ordered(
-        counts.select(*cols, percent_of("_tuples", total.scalar()).alias(name)), cols)
+    distinct = df.groupingSets([[F.col(c) for c in (key, *cols)], [F.col(key)]], key, *cols).agg(
+        F.grouping_id(key, *cols).alias("_keys_only"))
+    counts = distinct.groupBy(*cols, "_keys_only").agg(F.count(F.lit(1)).alias("_tuples"), F.count(key).alias("_keys"))
+    # One row per group is left, and one that counts all keys.
+    total = F.max(F.when(F.col("_keys_only") > 0, F.col("_keys"))).over(Window.partitionBy())
+    return ordered(counts.select(*cols, "_keys_only", percent_of("_tuples", total).alias(name))
+                   .where("_keys_only = 0").select(*cols, name), cols)
 
 
 def approx_entity_count(df: DataFrame, key: str = "customer_key",

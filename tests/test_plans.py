@@ -155,3 +155,8 @@ def test_a_rewritten_dimension_in_a_folder_with_a_space_is_sized_afresh(spark, t
     small = measure_side(spark.read.parquet(f"{folder}/dim_socio.parquet"), scan=True)
     spark.range(200_000).write.mode("overwrite").parquet(f"{folder}/dim_socio.parquet")
     assert measure_side(spark.read.parquet(f"{folder}/dim_socio.parquet"), scan=True).bytes > 10 * small.bytes
+
+
+def test_customer_share_reads_the_facts_once(spark):
+    plan = plan_text(kq.customer_share_by_education(spark, FOLDER))
+    assert len([line for line in plan.splitlines() if "FileScan parquet" in line and "fact_purchases" in line]) == 1
