@@ -68,9 +68,10 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What remains of every document without passages of 400 bytes or more
-    that occur elsewhere, as a digest."""
+    that occur elsewhere, as a digest, and whether it had any."""
     return (without_repeats(read_corpus_table(spark, folder, "documents"))
-            .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")))
+            .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+                    (F.col("n_removed") > 0).alias("has_repeats")))
 
 
 def language_mix(spark: SparkSession, folder: str) -> DataFrame:
