@@ -72,7 +72,8 @@ REPORT_GRAIN = ("discount_used", "customer_status", "year", "month")
 def kpi_report(wide: DataFrame, key: str = "customer_key", share_by: str = "education",
                spend: str = "spend_per_txn", visits: str = "visits",
                weight: str | None = None, distinct_rows: DataFrame | None = None,
-               partials: DataFrame | None = None) -> DataFrame:
+               partials: DataFrame | None = None, customers: DataFrame | None = None,
+               tuple_counts: DataFrame | None = None) -> DataFrame:
     """The eight KPI results as one long table (kpi, label, year, month, value).
 
     Spend and conversion are aggregated once to partial measures per
@@ -80,7 +81,9 @@ def kpi_report(wide: DataFrame, key: str = "customer_key", share_by: str = "educ
     and conversion results are roll-ups of those few rows over grouping
     sets.  The customer count and share come from the distinct (customer,
     ``share_by``) tuples of ``distinct_rows`` (default: ``wide``).  Partial
-    measures already at the report grain may be passed as ``partials``.
+    measures already at the report grain may be passed as ``partials``, and
+    finished counts as ``customers`` (one number) and ``tuple_counts``
+    (``share_by``, number of distinct tuples).
     """
     grain = list(REPORT_GRAIN)
     if partials is None:
@@ -126,9 +129,11 @@ def kpi_report(wide: DataFrame, key: str = "customer_key", share_by: str = "educ
              none_i.alias("month"), F.col("r.value").alias("value"))
 
     source = wide if distinct_rows is None else distinct_rows
-    tuples = source.select(key, share_by).distinct()
-    customers = tuples.agg(F.count_distinct(F.col(key)).alias("n"))
-    shares = (tuples.groupBy(share_by).agg(F.count(F.lit(1)).alias("_tuples"))
+    if customers is None or tuple_counts is None:
+        tuples = source.select(key, share_by).distinct()
+        customers = tuples.agg(F.count_distinct(F.col(key)).alias("n"))
+        tuple_counts = tuples.groupBy(share_by).agg(F.count(F.lit(1)).alias("_tuples"))
+    shares = (tuple_counts.toDF(share_by, "_tuples")
                     .select(F.lit(f"customer_share_by_{share_by}").alias("kpi"),
                             F.col(share_by).cast("string").alias("label"),
                             none_i.alias("year"), none_i.alias("month"),

@@ -11,9 +11,9 @@ double-counts a file's rows, and rows count as often as they occur.
   not by the data, so it is written out whole (complete mode) after every
   micro-batch; every KPI is a roll-up of it, and a back-dated row simply
   updates its own month.
-* Distinct customers and distinct (customer, attribute) tuples: each
-  micro-batch writes its own distinct tuples to its own folder, and the
-  folders are counted together.  Nothing depends on the time of a batch.
+* Distinct customers and distinct (customer, attribute) tuples are kept in the
+  state store, and each micro-batch adds those it sees for the first time to
+  stored totals.  A run costs what its new rows cost, however long the stream.
 
 Results are written by ``foreachBatch`` in overwrite mode: a micro-batch
 that is replayed after a failure rewrites the same result, so the sink is
@@ -29,8 +29,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starkit.operators.kpis import (cube_of_partials, entity_share, ordered, partial_measures,
-                                    rolled_measures)
+from starkit.functions.measures import percent_of
+from starkit.operators.kpis import cube_of_partials, ordered, partial_measures, rolled_measures
 from starkit.operators.reports import kpi_report
 from starkit.operators.star import StarSchema, star_join
 from starkit.plans.retail import RETAIL_STAR
@@ -100,41 +100,62 @@ def _update_fine_grain(stream: DataFrame, dimensions: Mapping[str, DataFrame],
     return stream.sparkSession.read.parquet(folders.result("fine_grain"))
 
 
-def _distinct_so_far(keyed: DataFrame, folders: StreamFolders, part: str) -> DataFrame:
-    """The distinct rows of ``keyed`` since the stream began.
+def _counts_so_far(keyed: DataFrame, folders: StreamFolders, part: str, key: str = "customer_key") -> DataFrame:
+    """How many distinct rows of ``keyed`` (``key`` and grouping columns) the
+    stream has brought: (*by, keys_only, number), where the row with
+    ``keys_only`` counts distinct non-NULL keys whatever their group.
 
-    Each micro-batch keeps its distinct rows, combined map-side so that a hot
-    key leaves each task once, in a folder named after the batch.  A batch that
-    is replayed rewrites its folder, and rows delivered again count once.
+    The state store knows each row and key with the times of the micro-batches
+    that saw it first and last, combined map-side, so a hot key leaves each task
+    once.  What a batch sees for the first time is added to the totals of the
+    batch before.  These few rows alternate between two folders: a batch that is
+    replayed finds the totals before it untouched and writes the same result.
     """
-    target = folders.result(part)
+    by = [c for c in keyed.columns if c != key]
+    counted = [F.struct(F.lit(False).alias("keys_only"), key, *by),
+               F.struct(F.lit(True).alias("keys_only"), key,
+                        *[F.lit(None).cast(keyed.schema[c].dataType).alias(c) for c in by])]
+    seen = (keyed.select(F.explode(F.array(*counted) if by else F.array(counted[1])).alias("seen"))
+            .select("seen.*", F.current_timestamp().alias("batch_time")).where(f"{key} IS NOT NULL OR NOT keys_only")
+            .groupBy(key, *by, "keys_only")
+            .agg(F.min("batch_time").alias("first_seen"), F.max("batch_time").alias("last_seen")))
+
+    def totals(batch_id: int) -> str:
+        return f"{folders.result(part)}/{'odd' if batch_id % 2 else 'even'}"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.distinct().write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
-
-    query = (keyed.writeStream.foreachBatch(write)
+        found = (batch.where("first_seen = last_seen").groupBy(*by, "keys_only")
+                 .agg(F.count(F.lit(1)).alias("number")))
+        before = read_if_present(batch.sparkSession, totals(batch_id - 1)) if batch_id else None
+        if before is not None:
+            found = (found.unionByName(before.drop("up_to")).groupBy(*by, "keys_only")
+                     .agg(F.sum("number").alias("number")))
+        found.withColumn("up_to", F.lit(batch_id)).coalesce(1).write.mode("overwrite").parquet(totals(batch_id))
+
+    query = (seen.writeStream.outputMode("update").foreachBatch(write)
              .option("checkpointLocation", folders.checkpoint(part))
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
     spark = keyed.sparkSession
-    found = read_if_present(spark, target)
-    return (spark.createDataFrame([], keyed.schema) if found is None
-            else found.select(*keyed.columns).distinct())
+    found = [t for t in (read_if_present(spark, totals(k)) for k in (0, 1)) if t is not None]
+    if not found:
+        return spark.createDataFrame([], seen.select(*by, "keys_only", F.lit(0).cast("long").alias("number")).schema)
+    # The folder written last has the current totals.
+    latest = max(found, key=lambda t: t.agg(F.max("up_to")).first()[0] or 0)
+    return latest.drop("up_to")
 
 
-def _update_customer_count(stream: DataFrame, folders: StreamFolders,
-                           key: str = "customer_key") -> DataFrame:
-    keyed = stream.select(key).where(F.col(key).isNotNull())
-    return _distinct_so_far(keyed, folders, "customer_count").agg(F.count(F.lit(1)).alias("customers"))
+def _customers(counts: DataFrame) -> DataFrame:
+    return counts.where("keys_only").agg(F.coalesce(F.sum("number"), F.lit(0)).alias("customers"))
 
 
-def _distinct_tuples(stream: DataFrame, dimensions: Mapping[str, DataFrame],
-                     folders: StreamFolders, by: Sequence[str],
-                     key: str = "customer_key") -> DataFrame:
+def _count_tuples(stream: DataFrame, dimensions: Mapping[str, DataFrame],
+                  folders: StreamFolders, by: Sequence[str],
+                  key: str = "customer_key") -> DataFrame:
     # Repeated dimension keys cannot change which tuples occur.
     keyed = star_join({**dimensions, RETAIL_STAR.fact: stream}, RETAIL_STAR, [key, *by], "ignore")
-    return _distinct_so_far(keyed, folders, "tuples_by_" + "_".join(by))
+    return _counts_so_far(keyed.select(key, *by), folders, "customers_by_" + "_".join(by), key)
 
 
 def stream_conversion_by_month(spark: SparkSession, fact_folder: str,
@@ -154,7 +175,7 @@ def stream_customer_count(spark: SparkSession, fact_folder: str, folders: Stream
     number of distinct non-NULL customer keys.  The key comes from the fact
     row, so no dimension is needed."""
     stream = fact_stream(spark, fact_folder, max_files_per_trigger=max_files_per_trigger)
-    return _update_customer_count(stream, folders)
+    return _customers(_counts_so_far(stream.select("customer_key"), folders, "customer_count"))
 
 
 def stream_customer_share(spark: SparkSession, fact_folder: str,
@@ -165,7 +186,9 @@ def stream_customer_share(spark: SparkSession, fact_folder: str,
     customer share per ``by`` value; a tuple seen before never counts again."""
     by = list(by)
     stream = fact_stream(spark, fact_folder, max_files_per_trigger=max_files_per_trigger)
-    return entity_share(_distinct_tuples(stream, dimensions, folders, by), by=by)
+    counts = _count_tuples(stream, dimensions, folders, by)
+    share = percent_of("number", _customers(counts).scalar()).alias("share_pct")
+    return ordered(counts.where("NOT keys_only").select(*by, share), by)
 
 
 def stream_kpi_report(spark: SparkSession, fact_folder: str,
@@ -175,8 +198,9 @@ def stream_kpi_report(spark: SparkSession, fact_folder: str,
     eight-KPI long table (kpi, label, year, month, value)."""
     stream = fact_stream(spark, fact_folder, max_files_per_trigger=max_files_per_trigger)
     fine = _update_fine_grain(stream, dimensions, folders)
-    tuples = _distinct_tuples(stream, dimensions, folders, ["education"])
-    return kpi_report(tuples, partials=fine)
+    counts = _count_tuples(stream, dimensions, folders, ["education"])
+    return kpi_report(fine, partials=fine, customers=_customers(counts),
+                      tuple_counts=counts.where("NOT keys_only").select("education", "number"))
 
 
 def stream_kpi_cube(spark: SparkSession, fact_folder: str,

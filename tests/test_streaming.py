@@ -1,6 +1,8 @@
 """Streaming KPIs: rows arrive as files in two waves with a stop and a
 restart in between; the result equals the batch KPI over all rows."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -88,12 +90,39 @@ def test_purchases_delivered_again_count_once(spark, scratch_dir):
     assert counts[0] == counts[1] == kq.customer_count(spark, FOLDER).first().customers
 
 
+def test_a_replayed_batch_counts_once(spark, scratch_dir, dims):
+    folders, inp = StreamFolders(f"{scratch_dir}/job"), f"{scratch_dir}/input"
+    for wave in range(PARTS):
+        deliver(spark, inp, [wave])
+        stream_customer_share(spark, inp, dims, folders, max_files_per_trigger=1)
+        # As after a failure between the result and its commit: the batch runs once more.
+        commits = Path(folders.checkpoint("customers_by_education"), "commits")
+        for log in (f"{wave}", f".{wave}.crc"):
+            (commits / log).unlink(missing_ok=True)
+    share = stream_customer_share(spark, inp, dims, folders, max_files_per_trigger=1).collect()
+    assert normalized(share) == normalized(kq.customer_share_by_education(spark, FOLDER).collect())
+
+
+def test_stored_totals_stay_small(spark, scratch_dir, dims):
+    folders, inp = StreamFolders(f"{scratch_dir}/job"), f"{scratch_dir}/input"
+    deliver(spark, inp, range(PARTS))
+    groups = stream_customer_share(spark, inp, dims, folders, max_files_per_trigger=1).count()
+    stored = spark.read.parquet(*[f"{folders.result('customers_by_education')}/{k}" for k in ("even", "odd")])
+    assert stored.count() <= 2 * (groups + 1)
+
+
+def test_an_empty_stream_has_no_customers(spark, scratch_dir):
+    folders, inp = StreamFolders(f"{scratch_dir}/job"), f"{scratch_dir}/input"
+    load_tables(spark, FOLDER)[FACT_TABLE].limit(0).write.parquet(inp)
+    assert stream_customer_count(spark, inp, folders).first().customers == 0
+
+
 def test_an_unreadable_result_is_an_error(spark, scratch_dir):
     folders, inp = StreamFolders(f"{scratch_dir}/job"), f"{scratch_dir}/input"
     deliver(spark, inp, range(1))
     stream_customer_count(spark, inp, folders)
     # made up for the test: a file that is no Parquet file
-    with open(f"{folders.result('customer_count')}/batch_id=0/part-broken.parquet", "w") as broken:
+    with open(f"{folders.result('customer_count')}/even/part-broken.parquet", "w") as broken:
         broken.write("not parquet")
     with pytest.raises(Exception, match="(?i)parquet"):
         stream_customer_count(spark, inp, folders).collect()
