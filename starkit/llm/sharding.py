@@ -12,11 +12,13 @@ from __future__ import annotations
 
 from functools import reduce
 
+import numpy as np
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from starkit.llm.tables import stored
+from starkit.llm.tables import map_documents, stored
 
 # Rows that are put in order together; more rows make more such parts.
 ORDERED_ROWS = 20_000
@@ -29,6 +31,35 @@ def equal_text_groups(docs: DataFrame) -> DataFrame:
     return keyed.join(repeated, "group").select("doc_id", "group")
 
 
+def passage_marks(text: str | None, words: int) -> np.ndarray:
+    """Hashes that mark the passages of a text: of every ``words`` words in a row,
+    the lowest hash among the runs of half as many words within them.  Texts that
+    share such a passage share a mark, wherever it stands."""
+    found = (text or "").encode().split()
+    if len(found) < words:
+        return np.empty(0, np.int64)
+    run = max(1, words // 2)
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, found), np.uint64, len(found))
+    runs = np.zeros(len(found) - run + 1, np.uint64)
+    for k in range(run):
+        runs = (runs ^ hashes[k:k + len(runs)]) * np.uint64(0x9E3779B97F4A7C15)
+        runs ^= runs >> np.uint64(32)
+    return np.unique(np.lib.stride_tricks.sliding_window_view(runs, words - run + 1).min(axis=1)).view(np.int64)
+
+
+def shared_passage_groups(docs: DataFrame, words: int = 50) -> DataFrame:
+    """``(doc_id, group)`` for documents that share a passage of at least ``words``
+    words.  Passages found in the same documents make one group.  Shorter and
+    null texts and rows without a doc_id have none."""
+    marks = stored(map_documents(docs.where("doc_id is not null"), ["doc_id", "text"], "doc_id long, group long",
+                                 lambda doc_id, text: ((doc_id, mark) for mark in passage_marks(text, words).tolist())),
+                   "sharding")
+    owners = [F.count("*").alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("owners"), F.min("doc_id").alias("first")]
+    shared = (marks.groupBy("group").agg(*owners).where("n > 1")
+              .groupBy("n", "owners", "first").agg(F.min("group").alias("group")))
+    return marks.join(shared.select("group"), "group", "left_semi").select("doc_id", "group")
+
+
 def _pick(shard: Column, values: list) -> Column:
     """The value of ``values`` at position ``shard``."""
     return F.element_at(F.array(*[F.lit(v).cast("long") for v in values]), shard.cast("int") + 1)

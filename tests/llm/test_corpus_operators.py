@@ -12,7 +12,7 @@ import starkit.llm.repeats as repeats
 from starkit.llm.chat import conversation_digests, format_conversations
 from starkit.llm.components import connected_components
 from starkit.llm.mixing import further_copies, mixed_documents, mixing_rates
-from starkit.llm.sharding import balanced_shards
+from starkit.llm.sharding import balanced_shards, equal_text_groups, shared_passage_groups
 from starkit.llm.suffix_arrays import repeated_starts, suffix_array
 from starkit.llm.tables import first_rows, keyed_by_row, without_rows
 
@@ -188,6 +188,34 @@ def test_a_text_too_frequent_for_one_shard_tears_no_other_group(spark):
     assert Counter(map(len, homes.values())).keys() <= {1, 3, 4, 5}
 
 
+def test_passages_that_documents_share(spark):
+    rng = random.Random(5)
+
+    def words(n):
+        return " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    passages = {k: words(50) for k in range(20)}
+    rows = [(10 * k + i, f"{words(rng.randrange(90))} {passages[k]} {words(rng.randrange(90))}")
+            for k in range(20) for i in range(3)]
+    rows += [(500 + k, words(200)) for k in range(20)] + [(600, None), (601, ""), (602, "short"), (603, "short"), (None, rows[0][1])]
+    together = {}
+    for r in shared_passage_groups(documents(spark, rows), 50).collect():
+        together.setdefault(r["group"], set()).add(r["doc_id"])
+    sharing = [{10 * k + i for i in range(3)} for k in range(20)]
+    assert all(whole in together.values() for whole in sharing)
+    assert all(any(group <= whole for whole in sharing) for group in together.values())
+
+
+def test_shards_keep_documents_with_a_common_passage_together(spark):
+    rng = random.Random(6)
+    passages = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(60)) for _ in range(40)]
+    rows = [(3 * k + i, f"text {k} {i} {passage}") for k, passage in enumerate(passages) for i in range(3)]
+    docs = documents(spark, rows + [(1000 + k, f"alone {k}") for k in range(120)])
+    groups = equal_text_groups(docs).unionByName(shared_passage_groups(docs))
+    shard = {r["doc_id"]: r["shard"] for r in balanced_shards(docs, 8, groups).collect()}
+    assert set(Counter(shard.values()).values()) == {30}
+    assert sum(len({shard[3 * k + i] for i in range(3)}) == 1 for k in range(40)) >= 36
+
+
 # ------------------------------------------------------------------ chat
 def test_chat_round_trip(spark):
     """Made-up turns, some of which imitate the template's marks."""
