@@ -15,7 +15,7 @@ from starkit.llm.contamination import find_contamination
 from starkit.llm.mixing import further_copies, mixed_documents, mixing_rates
 from starkit.llm.near_duplicates import near_duplicate_groups
 from starkit.llm.quality import quality_verdicts
-from starkit.llm.sharding import balanced_shards
+from starkit.llm.sharding import balanced_shards, equal_text_groups, shared_passage_groups
 from starkit.llm.tables import first_rows, keyed_by_row, read_corpus_table, stored, without_rows
 
 
@@ -43,8 +43,9 @@ def mixed_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def sharded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The shard and slot of every document that is left."""
-    return balanced_shards(docs)
+    """The shard and slot of every document that is left.  Copies and documents
+    that share a long passage go to the same shard where it has room."""
+    return balanced_shards(docs, groups=equal_text_groups(docs).unionByName(shared_passage_groups(docs)))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
