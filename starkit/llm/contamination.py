@@ -1,9 +1,13 @@
 """Finds passages of benchmark questions and answers inside documents.
 
-Texts are normalised to lower-case words of letters and digits.  Every run of
-13 words of an item (or the whole item, if it is shorter) becomes a pattern of
-one Aho-Corasick automaton, which reads each document once.  Matches are mapped
-back to character offsets of the original text.
+Texts are normalised to lower-case words of letters and digits.  A document word
+is hit if it stands in a run of 13 words that an item has too (or in the whole
+item, if that is shorter).  Items are cut into tiles of 7 words, of which every
+such run holds a whole one.  One Aho-Corasick automaton over the numbered words
+of all tiles reads each document once, and the words around a matching tile tell
+whether it is part of a run.  An item's word thus takes one place in the
+automaton, not one for each run that it belongs to.  Hits are mapped back to
+character offsets of the original text.
 """
 
 from __future__ import annotations
@@ -19,9 +23,13 @@ from pyspark.sql import functions as F
 from starkit.llm.tables import stored
 
 WINDOW_WORDS = 13
-# Texts of benchmark items that one automaton takes; its size in memory is a
-# few hundred times that.
-AUTOMATON_BYTES = 1_000_000
+# Text of benchmark items that one automaton takes.  Each Python worker needs about
+# 25 times that in memory.
+AUTOMATON_BYTES = 16_000_000
+
+# Words are numbered, and each number becomes two characters, as automata are slow
+# where very many characters may follow each other.
+_PAGE, _SECOND = 512, 0x10000
 
 _WORD_BYTES = bytes(b for b in range(256) if b >= 0x80 or chr(b).isalnum())
 _NORMAL = bytes(ord(chr(b).lower()) if b < 0x80 and b in _WORD_BYTES else b if b in _WORD_BYTES else 32
@@ -31,28 +39,61 @@ FOUND = ("doc_id string, n_words long, hit_runs array<long>, items array<string>
          "spans array<struct<start:long,end:long>>")
 
 
-def _patterns(item: str, width: int) -> Iterator[tuple[bytes, int]]:
-    words = item.encode().translate(_NORMAL).split()
-    for first in range(max(1, len(words) - width + 1) if words else 0):
-        window = words[first:first + width]
-        yield b" %s " % b" ".join(window), len(window)
+def _spelt(numbers: Iterable[int]) -> str:
+    return "".join([chr(n // _PAGE) + chr(_SECOND + n % _PAGE) for n in numbers])
+
+
+class Passages:
+    """The tiles of benchmark items, ready to be found in documents."""
+
+    def __init__(self, items: Iterable[tuple[str, str]], width: int):
+        import ahocorasick
+
+        self.width, self.tile = width, (width + 1) // 2
+        self.numbers: dict[bytes, int] = {}
+        self.items: list[tuple[str, tuple[int, ...]]] = []
+        places: dict[tuple[int, ...], list[tuple[int, int]]] = {}
+        for item_id, text in items:
+            words = tuple(self.numbers.setdefault(w, len(self.numbers) + 1)
+                          for w in text.encode().translate(_NORMAL).split())
+            length = self.tile if len(words) >= width else len(words)
+            for first in range(0, len(words) - length + 1, length) if words else ():
+                places.setdefault(words[first:first + length], []).append((len(self.items), first))
+            self.items.append((item_id, words))
+        self.automaton = ahocorasick.Automaton()
+        for tile, found in places.items():
+            self.automaton.add_word(_spelt(tile), (len(tile), found))
+        self.automaton.make_automaton()
+
+    def find(self, words: list[bytes]) -> Iterator[tuple[int, int, str]]:
+        """(first, one past the last, item_id) of stretches of ``words`` that an
+        item has too; together they cover all hit words."""
+        if not words or not len(self.automaton):
+            return
+        text = tuple(self.numbers.get(w, 0) for w in words)
+        around = self.width - self.tile
+        for end, (length, places) in self.automaton.iter(_spelt(text)):
+            last = end // 2
+            first = last + 1 - length
+            for item, place in places:
+                item_id, own = self.items[item]
+                if len(own) < self.width:
+                    if length == len(own):
+                        yield first, last + 1, item_id
+                    continue
+                left, most = 0, min(around, place, first)
+                while left < most and own[place - left - 1] == text[first - left - 1]:
+                    left += 1
+                right, most = 0, min(around, len(own) - place - length, len(text) - last - 1)
+                while right < most and own[place + length + right] == text[last + 1 + right]:
+                    right += 1
+                if left + length + right >= self.width:
+                    yield first - left, last + 1 + right, item_id
 
 
 @lru_cache(maxsize=1)
-def _automaton(items: tuple[tuple[str, str], ...], width: int):
-    """Automaton over the windows of ``items``; a match gives the number of
-    words in the window and the ids of the items that contain it."""
-    import ahocorasick
-
-    owners: dict[tuple[bytes, int], set[str]] = {}
-    for item_id, text in items:
-        for pattern in _patterns(text, width):
-            owners.setdefault(pattern, set()).add(item_id)
-    automaton = ahocorasick.Automaton()
-    for (pattern, n_words), ids in owners.items():
-        automaton.add_word(pattern.decode("latin-1"), (n_words, tuple(ids)))
-    automaton.make_automaton()
-    return automaton
+def _passages(items: tuple[tuple[str, str], ...], width: int) -> Passages:
+    return Passages(items, width)
 
 
 def _runs(covered: np.ndarray) -> np.ndarray:
@@ -60,29 +101,22 @@ def _runs(covered: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(np.concatenate([[False], covered, [False]]).astype(np.int8)))
 
 
-def scan_text(text: str | None, automaton, hit_runs: Iterable[int] = (),
+def scan_text(text: str | None, passages: Passages, hit_runs: Iterable[int] = (),
               items: Iterable[str] = ()) -> tuple[int, list[int], list[str], list[tuple[int, int]]]:
     """Word count, runs of hit words, ids of the items found and character
     spans of the runs; ``hit_runs`` and ``items`` are earlier findings."""
     data = (text or "").encode()
     normal = data.translate(_NORMAL)
     words = normal.split()
-    found, matches = set(items), []
-    if words and len(automaton):
-        for end, (n_words, ids) in automaton.iter((b" %s " % b" ".join(words)).decode("latin-1")):
-            matches.append((end, n_words))
-            found.update(ids)
+    found = set(items)
     covered_change = np.zeros(len(words) + 1, np.int64)
     runs = np.asarray(list(hit_runs), np.int64)
     np.add.at(covered_change, runs[::2], 1)
     np.add.at(covered_change, runs[1::2], -1)
-    if matches:
-        ends, lengths = np.array(matches).T
-        # In the joined text, the space after word k ends the match whose last word is k.
-        spaces = np.cumsum([len(w) + 1 for w in words])
-        after = np.searchsorted(spaces, ends) + 1
-        np.add.at(covered_change, after - lengths, 1)
-        np.add.at(covered_change, after, -1)
+    for first, end, item_id in passages.find(words):
+        covered_change[first] += 1
+        covered_change[end] -= 1
+        found.add(item_id)
     runs = _runs(np.cumsum(covered_change)[:-1] > 0)
     spans: list[tuple[int, int]] = []
     if len(runs):
@@ -93,7 +127,8 @@ def scan_text(text: str | None, automaton, hit_runs: Iterable[int] = (),
     return len(words), runs.tolist(), sorted(found), spans
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
+def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS,
+                       automaton_bytes: int = AUTOMATON_BYTES) -> DataFrame:
     """Per document: ``n_words``, ``n_hit`` (words inside any window of an
     item), ``items`` (ids of the items found, sorted as text), ``spans`` of the
     hits in the original text, and ``contaminated``: at least a twentieth of the
@@ -102,13 +137,14 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = WINDO
     ``docs`` needs doc_id and text, ``benchmark`` item_id and text; other
     columns are ignored.  Null texts have no words, an item without an id is
     known by the empty string, and items that share an id count as one.  An
-    empty benchmark finds nothing.  Items beyond ``AUTOMATON_BYTES`` of text are
-    dealt over several automata, which read the documents one after another.
+    empty benchmark finds nothing.  Items beyond ``automaton_bytes`` of text are
+    dealt over several automata, which read the documents one after another;
+    workers with more memory can take larger benchmarks in one pass.
     """
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"),
                              F.coalesce("text", F.lit("")).alias("text")).distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = 1 + size // AUTOMATON_BYTES
+    blocks = 1 + size // automaton_bytes
     # As text, long ids stay exact beside nulls in the batches of Python.
     found = docs.select(F.col("doc_id").cast("string"), "text", F.array().cast("array<long>").alias("hit_runs"),
                         F.array().cast("array<string>").alias("items"))
@@ -128,9 +164,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = WINDO
 
 def _scan(docs: DataFrame, items: tuple, width: int, keep_text: bool) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        automaton = _automaton(items, width)
+        passages = _passages(items, width)
         for batch in batches:
-            rows = [scan_text(*row) for row in zip(batch["text"], [automaton] * len(batch),
+            rows = [scan_text(*row) for row in zip(batch["text"], [passages] * len(batch),
                                                    batch["hit_runs"], batch["items"])]
             out = pd.DataFrame(rows, columns=["n_words", "hit_runs", "items", "spans"])
             out.insert(0, "doc_id", batch["doc_id"].values)

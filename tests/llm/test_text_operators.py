@@ -4,7 +4,7 @@ import random
 import re
 from collections import Counter
 
-from starkit.llm.contamination import find_contamination
+from starkit.llm.contamination import Passages, find_contamination, scan_text
 from starkit.llm.languages import identify_languages
 from starkit.llm.licences import LICENCE_NAMES, LICENCE_RULES, LICENCE_SENTENCES, recognised_licences
 from starkit.llm.quality import quality_verdicts, repeated_trigram_words, text_statistics
@@ -110,14 +110,27 @@ def test_contamination_against_search(spark):
     assert texts[1][start:end] == question.lower().replace(" ", "; ")
 
 
-def test_contamination_in_several_blocks(spark, monkeypatch):
-    import starkit.llm.contamination as contamination
+def test_random_passages_against_search():
+    """Made-up items and texts of few different words, so that tiles match at many places."""
+    rng = random.Random(8)
+    for width in (1, 2, 5, 13):
+        items = [(str(i), " ".join(rng.choices("ab", k=rng.randrange(3 * width + 2)))) for i in range(4)]
+        passages = Passages(items, width)
+        for _ in range(40):
+            text = " ".join(rng.choices("aabbc", k=rng.randrange(60)))
+            if rng.random() < 0.5:
+                text += " " + rng.choice(items)[1] + " c"
+            n_words, runs, found, _ = scan_text(text, passages)
+            n_hit = sum(runs[1::2]) - sum(runs[::2])
+            assert (n_words, n_hit, found) == hits_by_search(text, items, width), (text, items)
+
+
+def test_contamination_in_several_blocks(spark):
     items = [(i, " ".join(f"w{i}x{k}" for k in range(15))) for i in range(6)]
     docs = documents(spark, [(i, f"x {t} y", None) for i, t in items] + [(9, items[0][1] + " " + items[5][1], None)])
     benchmark = spark.createDataFrame(items, "item_id long, text string")
-    whole = sorted(map(tuple, contamination.find_contamination(docs, benchmark).collect()))
-    monkeypatch.setattr(contamination, "AUTOMATON_BYTES", 200)
-    assert sorted(map(tuple, contamination.find_contamination(docs, benchmark).collect())) == whole
+    whole = sorted(map(tuple, find_contamination(docs, benchmark).collect()))
+    assert sorted(map(tuple, find_contamination(docs, benchmark, automaton_bytes=200).collect())) == whole
     assert find_contamination(docs, benchmark.limit(0)).where("n_hit > 0").count() == 0
 
 
