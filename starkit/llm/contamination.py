@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -39,8 +40,12 @@ FOUND = ("doc_id string, n_words long, hit_runs array<long>, items array<string>
          "spans array<struct<start:long,end:long>>")
 
 
-def _spelt(numbers: Iterable[int]) -> str:
-    return "".join([chr(n // _PAGE) + chr(_SECOND + n % _PAGE) for n in numbers])
+def _spelt(number: int) -> str:
+    return chr(number // _PAGE) + chr(_SECOND + number % _PAGE)
+
+
+def _word(spelt: str, k: int) -> str:
+    return spelt[2 * k:2 * k + 2]
 
 
 class Passages:
@@ -50,19 +55,19 @@ class Passages:
         import ahocorasick
 
         self.width, self.tile = width, (width + 1) // 2
-        self.numbers: dict[bytes, int] = {}
-        self.items: list[tuple[str, tuple[int, ...]]] = []
-        places: dict[tuple[int, ...], list[tuple[int, int]]] = {}
+        self.spelling: dict[bytes, str] = {}
+        self.items: list[tuple[str, str]] = []
+        places: dict[str, list[tuple[int, int]]] = {}
         for item_id, text in items:
-            words = tuple(self.numbers.setdefault(w, len(self.numbers) + 1)
-                          for w in text.encode().translate(_NORMAL).split())
+            words = text.encode().translate(_NORMAL).split()
+            own = "".join([self.spelling.setdefault(w, _spelt(len(self.spelling) + 1)) for w in words])
             length = self.tile if len(words) >= width else len(words)
             for first in range(0, len(words) - length + 1, length) if words else ():
-                places.setdefault(words[first:first + length], []).append((len(self.items), first))
-            self.items.append((item_id, words))
+                places.setdefault(own[2 * first:2 * (first + length)], []).append((len(self.items), first))
+            self.items.append((item_id, own))
         self.automaton = ahocorasick.Automaton()
         for tile, found in places.items():
-            self.automaton.add_word(_spelt(tile), (len(tile), found))
+            self.automaton.add_word(tile, (len(tile) // 2, found))
         self.automaton.make_automaton()
 
     def find(self, words: list[bytes]) -> Iterator[tuple[int, int, str]]:
@@ -70,25 +75,26 @@ class Passages:
         item has too; together they cover all hit words."""
         if not words or not len(self.automaton):
             return
-        text = tuple(self.numbers.get(w, 0) for w in words)
+        text = "".join(map(self.spelling.get, words, repeat(_spelt(0))))
         around = self.width - self.tile
-        for end, (length, places) in self.automaton.iter(_spelt(text)):
-            last = end // 2
-            first = last + 1 - length
+        for last, (length, places) in self.automaton.iter(text):
+            end = (last + 1) // 2
+            first = end - length
             for item, place in places:
                 item_id, own = self.items[item]
-                if len(own) < self.width:
-                    if length == len(own):
-                        yield first, last + 1, item_id
+                n_own = len(own) // 2
+                if n_own < self.width:
+                    if length == n_own:
+                        yield first, end, item_id
                     continue
                 left, most = 0, min(around, place, first)
-                while left < most and own[place - left - 1] == text[first - left - 1]:
+                while left < most and _word(own, place - left - 1) == _word(text, first - left - 1):
                     left += 1
-                right, most = 0, min(around, len(own) - place - length, len(text) - last - 1)
-                while right < most and own[place + length + right] == text[last + 1 + right]:
+                right, most = 0, min(around, n_own - place - length, len(words) - end)
+                while right < most and _word(own, place + length + right) == _word(text, end + right):
                     right += 1
                 if left + length + right >= self.width:
-                    yield first - left, last + 1 + right, item_id
+                    yield first - left, end + right, item_id
 
 
 @lru_cache(maxsize=1)
