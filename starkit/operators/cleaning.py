@@ -5,17 +5,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starkit.operators.broadcast import measure_side
+
 
 def split_copies(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """One row per ``key``, and the surplus copies, for a table whose rows of
-    one key are identical.  Copies are counted map-side, so a row delivered
-    very often leaves each task once."""
+    one key are identical.
+
+    Keys alone are counted first.  While those with copies are few, all other rows
+    stay where they are, and only the copies are shuffled.  Copies are counted
+    map-side, so a row delivered very often leaves each task once.
+    """
     others = [c for c in df.columns if c != key]
-    counted = df.groupBy(key).agg(*[F.first(c).alias(c) for c in others],
-                                  F.count(F.lit(1)).alias("_copies"))
+    repeated = repeated_keys(df, key).persist()
+    once, copied = None, df
+    if measure_side(repeated).bounded:
+        is_repeated = F.col(key).eqNullSafe(F.col("_repeated"))
+        once, copied = (df.join(F.broadcast(repeated), is_repeated, how) for how in ("left_anti", "left_semi"))
+    counted = copied.groupBy(key).agg(*[F.first(c).alias(c) for c in others],
+                                      F.count(F.lit(1)).alias("_copies"))
     surplus = (counted.where(F.col("_copies") > 1)
                .withColumn("_copies", F.explode(F.sequence(F.lit(2), F.col("_copies")))))
-    return counted.select(*df.columns), surplus.select(*df.columns)
+    kept = counted.select(*df.columns)
+    return kept if once is None else once.unionByName(kept), surplus.select(*df.columns)
+
+
+def repeated_keys(df: DataFrame, key: str) -> DataFrame:
+    """(_repeated): each ``key`` that is stored more than once."""
+    return (df.groupBy(F.col(key).alias("_repeated")).agg(F.count(F.lit(1)).alias("_copies"))
+            .where(F.col("_copies") > 1).select("_repeated"))
 
 
 def agreed_values(df: DataFrame, key: str) -> DataFrame:
@@ -29,6 +47,4 @@ def agreed_values(df: DataFrame, key: str) -> DataFrame:
 
 def rows_of_repeated_keys(df: DataFrame, key: str) -> DataFrame:
     """Every row of each ``key`` that is stored more than once."""
-    repeated = (df.groupBy(F.col(key).alias("_repeated")).agg(F.count(F.lit(1)).alias("_copies"))
-                .where(F.col("_copies") > 1))
-    return df.join(repeated, F.col(key).eqNullSafe(F.col("_repeated")), "left_semi")
+    return df.join(repeated_keys(df, key), F.col(key).eqNullSafe(F.col("_repeated")), "left_semi")

@@ -127,6 +127,7 @@ def star_join(tables: Mapping[str, DataFrame], schema: StarSchema,
     out = tables[schema.fact]
     weight = None
     kept_keys = []
+    shuffled, broadcast = [], []
     for i, dimension in enumerate(schema.dimensions):
         if dimension.name in deferred:
             kept_keys.append(dimension.fact_key)
@@ -140,21 +141,24 @@ def star_join(tables: Mapping[str, DataFrame], schema: StarSchema,
             if measure_side(keys, max_broadcast_rows, max_broadcast_bytes, scan=True).bounded:
                 # The key column alone is small: joining it reproduces the
                 # repeated rows directly, with no aggregation stage.
-                out = out.join(F.broadcast(keys), on=dimension.fact_key, how="left")
+                broadcast.append((F.broadcast(keys), dimension.fact_key))
                 continue
             copies = f"_copies_{i}"
             side = (dim.where(F.col(dimension.key).isNotNull())
                        .groupBy(F.col(dimension.key).alias(dimension.fact_key))
                        .agg(F.count(F.lit(1)).alias(copies))
                        .where(F.col(copies) > 1))
-            side = broadcast_if_small(side, max_broadcast_rows, max_broadcast_bytes)
-            out = out.join(side, on=dimension.fact_key, how="left")
+            bounded = measure_side(side, max_broadcast_rows, max_broadcast_bytes).bounded
+            (broadcast if bounded else shuffled).append((F.broadcast(side) if bounded else side, dimension.fact_key))
             factor = F.coalesce(F.col(copies), F.lit(1)).cast("long")
             weight = factor if weight is None else weight * factor
             continue
         side = dim.select(F.col(dimension.key).alias(dimension.fact_key), *needed)
-        side = broadcast_if_small(side, max_broadcast_rows, max_broadcast_bytes, scan=True)
-        out = out.join(side, on=dimension.fact_key, how="left")
+        bounded = measure_side(side, max_broadcast_rows, max_broadcast_bytes, scan=True).bounded
+        (broadcast if bounded else shuffled).append((F.broadcast(side) if bounded else side, dimension.fact_key))
+    # Rows are shuffled while they are narrow: before the attributes of small dimensions join them.
+    for side, fact_key in shuffled + broadcast:
+        out = out.join(side, on=fact_key, how="left")
     keys = [k for k in kept_keys if k not in wanted]
     if multiplicity == "weight":
         return out.select(*wanted, *keys,

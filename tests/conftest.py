@@ -68,6 +68,11 @@ def as_bag(rows):
     return sorted(normalized(rows), key=repr)
 
 
+def plan_text(df):
+    """The physical plan of ``df``, last step first."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 # ---------------------------------------------------------------- hand-checked star
 # Seven purchase rows and tiny dimensions whose KPIs are worked out by hand.
 FACT_SCHEMA = T.StructType([

@@ -7,11 +7,12 @@ import re
 import pytest
 
 from starkit.operators.broadcast import broadcast_if_small, measure_side
+from starkit.operators.star import star_join
 from starkit.plans import kpi_queries as kq
 from starkit.plans import report_jobs as rj
-from starkit.plans.retail import load_tables
+from starkit.plans.retail import load_tables, RETAIL_STAR, wide_view
 
-from tests.conftest import data_folder
+from tests.conftest import as_bag, data_folder, plan_text
 
 FOLDER = data_folder("sf0.01")
 
@@ -31,10 +32,6 @@ def spark_conf(spark, settings):
                 spark.conf.set(k, v)
 
 
-def plan_text(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
-
-
 def fact_read_schema(df) -> set[str]:
     """Columns read from the fact table, over all its scans in the plan."""
     text = df._jdf.queryExecution().executedPlan().toString()
@@ -160,3 +157,13 @@ def test_a_rewritten_dimension_in_a_folder_with_a_space_is_sized_afresh(spark, t
 def test_customer_share_reads_the_facts_once(spark):
     plan = plan_text(kq.customer_share_by_education(spark, FOLDER))
     assert len([line for line in plan.splitlines() if "FileScan parquet" in line and "fact_purchases" in line]) == 1
+
+
+def test_rows_are_shuffled_before_small_dimensions_widen_them(spark):
+    tables, columns = load_tables(spark, FOLDER), ["fact_id", "country", "customer_status"]
+    limit = measure_side(tables["dim_location"].select("location_key", "country"), scan=True).bytes
+    wide = star_join(tables, RETAIL_STAR, columns, max_broadcast_bytes=limit)
+    with spark_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        text = plan_text(wide)
+    assert text.index("BroadcastHashJoin") < text.index("SortMergeJoin")
+    assert as_bag(wide.collect()) == as_bag(wide_view(spark, FOLDER, columns).collect())

@@ -1,6 +1,10 @@
 """Snapshot comparison, tables with unique keys, and streaming and stored
 versions of the KPI report."""
 
+import pytest
+
+from starkit.operators import cleaning
+from starkit.operators.broadcast import SideSize
 from starkit.operators.cleaning import agreed_values, rows_of_repeated_keys, split_copies
 from starkit.operators.snapshots import snapshot_changes
 from starkit.plans import kpi_queries as kq
@@ -9,7 +13,7 @@ from starkit.plans.retail import FACT_TABLE, SOURCE_TABLES, load_tables
 from starkit.streaming import StreamFolders, stream_kpi_cube
 from starkit.warehouse import warehouse_for
 
-from tests.conftest import as_bag, data_folder
+from tests.conftest import as_bag, data_folder, plan_text
 
 SCHEMA = "id long, name string, size long"
 
@@ -55,3 +59,13 @@ def test_streaming_cube(spark, scratch_dir):
         tables[FACT_TABLE].where(f"pmod(hash(fact_id), 2) = {wave}").write.mode("append").parquet(f"{scratch_dir}/in")
         cube = stream_kpi_cube(spark, f"{scratch_dir}/in", dims, StreamFolders(f"{scratch_dir}/job"))
     assert as_bag(cube.collect()) == as_bag(kq.kpi_cube(spark, tables).collect())
+
+
+@pytest.mark.parametrize("few", [True, False])
+def test_only_copies_are_shuffled_while_they_are_few(spark, monkeypatch, few):
+    monkeypatch.setattr(cleaning, "measure_side", lambda df: SideSize(0, 0, few))
+    rows = [(1, "a")] * 3 + [(2, None), (3, "c"), (None, "n"), (None, "n")]
+    kept, surplus = split_copies(spark.createDataFrame(rows, "id long, name string"), "id")
+    assert ("LeftAnti" in plan_text(kept)) == few
+    assert as_bag(kept.collect()) == as_bag([(1, "a"), (2, None), (3, "c"), (None, "n")])
+    assert as_bag(surplus.collect()) == as_bag([(1, "a")] * 2 + [(None, "n")])
