@@ -11,14 +11,15 @@ def snapshot_changes(earlier: DataFrame, later: DataFrame, key: str) -> DataFram
 
     ``change`` is 'added', 'removed' or 'changed'; for 'changed' the differing
     columns are listed in table order.  NULL equals NULL and differs from any
-    value.  Identical copies of a row count once.  Both snapshots meet in one
-    aggregation by key, which combines copies map-side.
+    value.  Identical copies of a row count once.  Rows are dealt out by key before
+    both snapshots meet in one aggregation: nearly every key is on its own, so that
+    combining rows any earlier would only fill the memory of the tasks that read them.
     """
     columns = [c for c in earlier.columns if c != key]
     both = (earlier.withColumn("_later", F.lit(False))
             .unionByName(later.withColumn("_later", F.lit(True))))
     is_later = F.col("_later")
-    sides = both.groupBy(key).agg(
+    sides = both.repartition(key).groupBy(key).agg(
         F.bool_or(~is_later).alias("_in_earlier"), F.bool_or(is_later).alias("_in_later"),
         *[F.max(F.when(~is_later, F.col(c))).alias(f"_old_{i}") for i, c in enumerate(columns)],
         *[F.max(F.when(is_later, F.col(c))).alias(f"_new_{i}") for i, c in enumerate(columns)])

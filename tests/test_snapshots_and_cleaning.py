@@ -69,3 +69,10 @@ def test_only_copies_are_shuffled_while_they_are_few(spark, monkeypatch, few):
     assert ("LeftAnti" in plan_text(kept)) == few
     assert as_bag(kept.collect()) == as_bag([(1, "a"), (2, None), (3, "c"), (None, "n")])
     assert as_bag(surplus.collect()) == as_bag([(1, "a")] * 2 + [(None, "n")])
+
+
+def test_snapshots_are_combined_after_the_shuffle_only(spark):
+    rows = [(1, "a", 1), (2, "b", None), (2, "b", None)]
+    earlier = spark.createDataFrame(rows, "id long, name string, size long")
+    text = plan_text(snapshot_changes(earlier, earlier, "id"))
+    assert text.rindex("Aggregate") < text.index("Exchange")
