@@ -30,6 +30,7 @@ from starkit.operators.broadcast import DEFAULT_MAX_BYTES, DEFAULT_MAX_ROWS, mea
 from starkit.operators.star import WEIGHT, StarSchema, star_join
 
 Cols = str | Sequence[str] | None
+ROWS_PER_TASK = 500_000
 
 
 def _names(by: Cols) -> list[str]:
@@ -131,17 +132,18 @@ def star_partials(tables: Mapping[str, DataFrame], schema: StarSchema, by: Cols,
                   spend: str = "spend_per_txn", visits: str = "visits",
                   revenue: str = "revenue",
                   max_broadcast_rows: int = DEFAULT_MAX_ROWS,
-                  max_broadcast_bytes: int = DEFAULT_MAX_BYTES) -> DataFrame:
+                  max_broadcast_bytes: int = DEFAULT_MAX_BYTES, many_groups: bool = False) -> DataFrame:
     """Partial measures of the star's wide view per ``by`` tuple (see
     :func:`partial_measures`), planned by :func:`star_sums`."""
     return star_sums(tables, schema, by, [spend, visits, revenue],
-                     measure_sums(spend, visits, revenue, WEIGHT), max_broadcast_rows, max_broadcast_bytes)
+                     measure_sums(spend, visits, revenue, WEIGHT), max_broadcast_rows, max_broadcast_bytes,
+                     many_groups)
 
 
 def star_sums(tables: Mapping[str, DataFrame], schema: StarSchema, by: Cols,
               columns: Sequence[str], sums: Mapping[str, Column],
               max_broadcast_rows: int = DEFAULT_MAX_ROWS,
-              max_broadcast_bytes: int = DEFAULT_MAX_BYTES) -> DataFrame:
+              max_broadcast_bytes: int = DEFAULT_MAX_BYTES, many_groups: bool = False) -> DataFrame:
     """Sums and counts over the star's wide view per ``by`` tuple, planned for
     a fact table far larger than any dimension.  ``sums`` names the aggregates
     over the wide-view ``columns``, in which a row counts ``WEIGHT`` times.
@@ -155,6 +157,10 @@ def star_sums(tables: Mapping[str, DataFrame], schema: StarSchema, by: Cols,
     are shuffled to the join and summed up afterwards.  The measures are
     sums and counts, so the result is exact, a repeated dimension key
     multiplying its partials just as it multiplies rows.
+
+    With ``many_groups``, about as many as there are rows, combining map-side would
+    only fill the memory of the tasks that read the facts.  Rows are then dealt out
+    by group first, to more tasks the more facts there are.
     """
     cols = _names(by)
     deferred = []
@@ -169,9 +175,11 @@ def star_sums(tables: Mapping[str, DataFrame], schema: StarSchema, by: Cols,
     wide = star_join(tables, schema, early + list(columns), "weight",
                      max_broadcast_rows, max_broadcast_bytes,
                      deferred=[d.name for d in deferred])
+    keys = [d.fact_key for d in deferred if d.fact_key not in early]
+    if many_groups:
+        wide = wide.repartition(1 + tables[schema.fact].count() // ROWS_PER_TASK, *early, *keys)
     if not deferred:
         return wide.groupBy(*cols).agg(*exprs)
-    keys = [d.fact_key for d in deferred if d.fact_key not in early]
     partial = wide.groupBy(*early, *keys).agg(*exprs)
     for d in deferred:
         needed = [c for c in d.columns if c in cols]

@@ -36,11 +36,11 @@ def monthly_summaries(tables: Mapping[str, DataFrame], schema: StarSchema, by: S
     """One summary per month (``month_number``: 12 x year + month - 1) and ``by``
     tuple of the star's wide view.  Rows without a year or month are left out.
 
-    The fact table is read once and shrinks to one row per customer, month and
-    group before anything else happens, map-side first.
+    The fact table shrinks to one row per customer, month and group before anything
+    else happens.
     """
     by = list(by)
-    active = (star_partials(tables, schema, [key, "year", "month", *by])
+    active = (star_partials(tables, schema, [key, "year", "month", *by], many_groups=True)
               .withColumn("month_number", F.col("year") * 12 + F.col("month") - 1)
               .where("month_number IS NOT NULL"))
     last_bought = F.lag("month_number").over(Window.partitionBy(key, *by).orderBy("month_number"))

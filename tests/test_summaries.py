@@ -7,14 +7,15 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from starkit.operators import kpis
 from starkit.operators.bitmaps import key_bitmaps, merged_counts
 from starkit.operators.percentiles import leading_digits, value_percentiles
 from starkit.operators.summaries import monthly_summaries, period_kpis
 from starkit.plans import research_jobs as sj
 from starkit.plans import summary_jobs as mj
-from starkit.plans.retail import RETAIL_STAR, distinct_wide
+from starkit.plans.retail import RETAIL_STAR, distinct_wide, load_tables
 
-from tests.conftest import data_folder, duck_over, fixture_tables
+from tests.conftest import as_bag, data_folder, duck_over, fixture_tables, plan_text
 
 FOLDER = data_folder("odd")
 
@@ -85,3 +86,12 @@ def test_percentiles_of_few_values(spark):
                                    "label string, v double, n long")
     found = {r["label"]: tuple(r)[1:] for r in value_percentiles(counts, ["label"], "v", "n", [50, 51]).collect()}
     assert found == {"a": (2, 1.0, 2.0), "b": (0, None, None), None: (3, 7.0, 7.0)}
+
+
+def test_many_groups_give_the_same_sums(spark, monkeypatch):
+    monkeypatch.setattr(kpis, "ROWS_PER_TASK", 1_000)
+    tables, by = load_tables(spark, FOLDER), ["customer_key", "year", "education"]
+    spread = kpis.star_partials(tables, RETAIL_STAR, by, many_groups=True)
+    text = plan_text(spread)
+    assert text.rindex("HashAggregate") < text.index("Exchange hashpartitioning")
+    assert as_bag(spread.collect()) == as_bag(kpis.star_partials(tables, RETAIL_STAR, by).collect())
