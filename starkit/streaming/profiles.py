@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from starkit.operators.star import attach
 from starkit.plans.retail import RETAIL_STAR
+from starkit.session import growing_state
 from starkit.sources.files import read_if_present
 from starkit.streaming.kpis import StreamFolders, fact_stream
 
@@ -48,11 +49,12 @@ def stream_customer_profiles(spark: SparkSession, fact_folder: str, dimensions:
         batch.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
 
     stream = fact_stream(spark, fact_folder, max_files_per_trigger=max_files_per_trigger)
-    query = (customer_profiles(stream, dimensions["dim_date"]).writeStream.outputMode("update")
-             .foreachBatch(write)
-             .option("checkpointLocation", folders.checkpoint("customer_profiles"))
-             .trigger(availableNow=True)
-             .start())
+    with growing_state(spark):
+        query = (customer_profiles(stream, dimensions["dim_date"]).writeStream.outputMode("update")
+                 .foreachBatch(write)
+                 .option("checkpointLocation", folders.checkpoint("customer_profiles"))
+                 .trigger(availableNow=True)
+                 .start())
     query.awaitTermination()
     found = read_if_present(spark, target)
     if found is None:

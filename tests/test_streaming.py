@@ -10,6 +10,7 @@ from starkit.operators import kpis
 from starkit.plans import kpi_queries as kq
 from starkit.plans import report_jobs as rj
 from starkit.plans.retail import FACT_TABLE, SOURCE_TABLES, load_tables, wide_view
+from starkit.session import GROWING_STATE_CONF
 from starkit.streaming import (StreamFolders, stream_conversion_by_month, stream_customer_count,
                                stream_customer_profiles, stream_customer_share, stream_kpi_report, stream_wide_rows)
 from starkit.streaming.profiles import customer_profiles
@@ -141,3 +142,13 @@ def test_customer_profiles_follow_new_purchases_only(spark, scratch_dir, dims):
     assert as_bag(run().collect()) == expected
     assert spark.read.parquet(folders.result("customer_profiles")).count() == batches
     assert len(expected) == kq.customer_count(spark, FOLDER).first().customers
+
+
+def test_state_that_grows_with_the_stream_is_kept_on_disk(spark, scratch_dir, dims):
+    folders, inp = StreamFolders(f"{scratch_dir}/job"), f"{scratch_dir}/input"
+    deliver(spark, inp, range(PARTS))
+    before = {k: spark.conf.get(k, None) for k in GROWING_STATE_CONF}
+    stream_customer_profiles(spark, inp, dims, folders)
+    for part in ("customer_profiles",):
+        assert "RocksDBStateStoreProvider" in Path(folders.checkpoint(part), "offsets", "0").read_text()
+    assert before == {k: spark.conf.get(k, None) for k in GROWING_STATE_CONF}
