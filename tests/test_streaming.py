@@ -148,7 +148,8 @@ def test_state_that_grows_with_the_stream_is_kept_on_disk(spark, scratch_dir, di
     folders, inp = StreamFolders(f"{scratch_dir}/job"), f"{scratch_dir}/input"
     deliver(spark, inp, range(PARTS))
     before = {k: spark.conf.get(k, None) for k in GROWING_STATE_CONF}
+    stream_customer_count(spark, inp, folders)
     stream_customer_profiles(spark, inp, dims, folders)
-    for part in ("customer_profiles",):
+    for part in ("customer_count", "customer_profiles"):
         assert "RocksDBStateStoreProvider" in Path(folders.checkpoint(part), "offsets", "0").read_text()
     assert before == {k: spark.conf.get(k, None) for k in GROWING_STATE_CONF}
