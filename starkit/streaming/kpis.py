@@ -34,11 +34,15 @@ from starkit.operators.kpis import cube_of_partials, ordered, partial_measures,
 from starkit.operators.reports import kpi_report
 from starkit.operators.star import StarSchema, star_join
 from starkit.plans.retail import RETAIL_STAR
-from starkit.session import growing_state
+from starkit.session import added_settings, growing_state
 from starkit.sources.files import read_if_present
 
 FINE_GRAIN = ("discount_used", "customer_status", "year", "month")
 
+# Tasks per core that write wide rows after a shuffle.  With one each, all cores wait for
+# the task that has the busiest customer.
+WRITERS_PER_CORE = 4
+
 
 @dataclass(frozen=True)
 class StreamFolders:
@@ -228,11 +232,13 @@ def stream_wide_rows(spark: SparkSession, fact_folder: str,
     leaves no row missing or doubled.
     """
     stream = fact_stream(spark, fact_folder, max_files_per_trigger=max_files_per_trigger)
-    query = (wide_stream(stream, dimensions).writeStream.format("parquet")
-             .outputMode("append")
-             .option("path", output_folder)
-             .option("checkpointLocation", checkpoint_folder)
-             .trigger(availableNow=True)
-             .start())
+    writers = WRITERS_PER_CORE * spark.sparkContext.defaultParallelism
+    with added_settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionNum": str(writers)}):
+        query = (wide_stream(stream, dimensions).writeStream.format("parquet")
+                 .outputMode("append")
+                 .option("path", output_folder)
+                 .option("checkpointLocation", checkpoint_folder)
+                 .trigger(availableNow=True)
+                 .start())
     query.awaitTermination()
     return spark.read.parquet(output_folder)

@@ -73,6 +73,27 @@ def test_wide_rows_sink(spark, scratch_dir, dims):
     assert as_bag(got.collect()) == as_bag(wide_view(spark, FOLDER).collect())
 
 
+def test_shuffled_wide_rows_are_written_by_several_tasks_a_core(spark, scratch_dir, dims):
+    cores = spark.sparkContext.defaultParallelism
+    fact = load_tables(spark, FOLDER)[FACT_TABLE]
+    many = fact.limit(1).crossJoin(spark.range(200 * cores)).withColumn("customer_key", F.col("id")).drop("id")
+    many.coalesce(1).write.parquet(f"{scratch_dir}/input")
+    # Spark does not know the size of such a table, so it is not broadcast.
+    unsized = {**dims, "dim_customer": spark.createDataFrame(dims["dim_customer"].rdd, dims["dim_customer"].schema)}
+    changed = {"spark.sql.shuffle.partitions": str(8 * cores),
+               "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
+    before = {key: spark.conf.get(key) for key in changed}
+    for key, value in changed.items():
+        spark.conf.set(key, value)
+    try:
+        wide = stream_wide_rows(spark, f"{scratch_dir}/input", unsized, f"{scratch_dir}/wide", f"{scratch_dir}/checkpoint")
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert wide.count() == 200 * cores
+    assert len(wide.inputFiles()) > 2 * cores
+
+
 def test_nothing_arrived_twice_after_a_rerun(spark, scratch_dir, dims):
     folders = StreamFolders(f"{scratch_dir}/job")
     inp = f"{scratch_dir}/input"
